@@ -23,13 +23,18 @@ def distinct_queries(queries: DataFrame) -> DataFrame:
     return queries.dropDuplicates(["query_id"])
 
 
-def routed(queries: DataFrame) -> DataFrame:
-    """Non-blank distinct queries with keyword scores, domain and confidence."""
+def route_rows(queries: DataFrame) -> DataFrame:
+    """Non-blank queries with keyword scores, domain and confidence (no de-duplication)."""
     m, d, domain, conf = routing.route_keywords(F.col("query"))
-    return (distinct_queries(queries).where(~routing.is_blank(F.col("query")))
+    return (queries.where(~routing.is_blank(F.col("query")))
             .withColumns({"mental_score": m, "medical_score": d, "domain": domain, "confidence": conf}))
 
 
+def routed(queries: DataFrame) -> DataFrame:
+    """Non-blank distinct queries with keyword scores, domain and confidence."""
+    return route_rows(distinct_queries(queries))
+
+
 def outputs_with_queries(outputs: DataFrame, queries: DataFrame) -> DataFrame:
     """Outputs with non-null raw text, the completion and their query's text, domain and crisis flag."""
     q = routed(queries).select("query_id", "query", "domain", "confidence",
@@ -157,7 +162,12 @@ def latest_outputs(outputs: DataFrame) -> DataFrame:
 
 def answered(queries: DataFrame, outputs: DataFrame) -> DataFrame:
     """Every non-blank distinct query with its prompt and guarded latest response (or nulls)."""
-    r = routed(queries).withColumn("query_is_crisis", guard.detect_crisis(F.col("query")))
+    return answer_rows(distinct_queries(queries), outputs)
+
+
+def answer_rows(unique_queries: DataFrame, outputs: DataFrame) -> DataFrame:
+    """Routes, prompts and guards already de-duplicated queries; works on streams too."""
+    r = route_rows(unique_queries).withColumn("query_is_crisis", guard.detect_crisis(F.col("query")))
     r = r.withColumn("prompt", guard.inference_prompt(F.col("query"), F.col("domain")))
     latest = latest_outputs(outputs).select("query_id", "output_id", "raw_text")
     j = r.join(latest, "query_id", "left")
