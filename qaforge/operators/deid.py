@@ -304,7 +304,7 @@ def gazetteer_spans(text: Column, gmap: dict[str, list[tuple[str, int, str]]]) -
 
     def step(acc, x):
         start = acc["pos"] + x["gl"]
-        hit = F.array_contains(F.map_keys(lookup), x["w"])
+        hit = x["w"].isin(*keys)
         return F.struct((start + F.length(x["w"])).alias("pos"),
                         F.when(hit, F.array_append(acc["out"], F.struct(start.cast("int").alias("start"), x["w"].alias("w"))))
                         .otherwise(acc["out"]).alias("out"))
@@ -314,7 +314,7 @@ def gazetteer_spans(text: Column, gmap: dict[str, list[tuple[str, int, str]]]) -
         F.element_at(lookup, ws["w"]),
         lambda t: _span(ws["start"], ws["start"] + F.length(t["term"]), t["label"], F.lit(ENTITY_RANK), t["term"], t["term_id"]))))
     found = F.filter(cands, lambda s: (text.substr(s["start"] + 1, F.length(s["text"])) == s["text"])
-                     & ~F.coalesce(text.substr(s["end"] + 1, 1).rlike("^" + WORD), F.lit(False)))
+                     & ~F.coalesce(text.substr(s["end"] + 1, F.lit(1)).rlike("^" + WORD), F.lit(False)))
     # occurrences of one term left to right without overlap
     by_term = F.array_sort(found, lambda a, b: F.when(a["term_id"] < b["term_id"], -1).when(a["term_id"] > b["term_id"], 1)
                            .when(a["start"] < b["start"], -1).when(a["start"] > b["start"], 1).otherwise(0))
@@ -441,23 +441,62 @@ def should_redact(span: Column, window: Column, context_class: Column, pattern_l
             .otherwise(False))
 
 
-def decide_spans(text: Column, spans: Column, protos: dict, pattern_labels: tuple[str, ...],
-                 threshold: float = 0.4, dim: int = 256, seed: int = 42, width: int = 200) -> Column:
-    """Each resolved span with its window, context class and decision (in-row, no shuffle)."""
-    med = protos.get("medical", [])
-    per = protos.get("personal", [])
+def window_buckets(window: Column, dim: int = 256, seed: int = 42) -> Column:
+    """Hash buckets of a window's lower-cased word tokens (a sparse form of :func:`hashed_vector`)."""
+    tokens = F.regexp_extract_all(F.lower(window), F.lit(WORD + "+"), F.lit(0))
+    return F.transform(tokens, lambda t: F.pmod(F.xxhash64(F.lit(seed), t), F.lit(dim)).cast("int"))
+
+
+def bucket_cosine(buckets: Column, proto: list[float]) -> Column:
+    """Cosine between the count vector of ``buckets`` and a dense prototype; null for an empty window."""
+    p = F.array(*[F.lit(float(x)) for x in proto])
+    pn = sum(float(x) * float(x) for x in proto) ** 0.5
+    dot = F.aggregate(buckets, F.lit(0.0), lambda acc, b: acc + F.element_at(p, b + 1))
+    norm2 = F.aggregate(buckets, F.lit(0).cast("long"), lambda acc, b: acc + F.size(F.filter(buckets, lambda x: x == b)))
+    return F.when((norm2 > 0) & F.lit(pn > 0), dot / (F.sqrt(norm2.cast("double")) * F.lit(pn if pn > 0 else 1.0)))
 
-    def one(s):
-        window = context_window(text, s["start"], s["end"], width)
-        vec = hashed_vector(window, dim, seed)
-        m = best_cosine(vec, med)
-        p = best_cosine(vec, per)
-        needs_context = ~s["label"].isin(*pattern_labels)
-        ctx = F.when(needs_context & F.lit(bool(med) and bool(per)), classify_by_similarity(m, p, threshold)).otherwise(F.lit("neutral"))
-        return F.struct(s.alias("span"), window.alias("window"), ctx.alias("context_class"),
-                        should_redact(s, window, ctx, pattern_labels).alias("redact"))
 
-    return F.transform(spans, one)
+def _best(buckets: Column, protos: list[list[float]]) -> Column:
+    if not protos:
+        return F.lit(None).cast("double")
+    sims = [bucket_cosine(buckets, p) for p in protos]
+    return sims[0] if len(sims) == 1 else F.greatest(*sims)
+
+
+def decide_spans(df: DataFrame, text_col: str, spans_col: str, out_col: str, protos: dict,
+                 pattern_labels: tuple[str, ...], threshold: float = 0.4, dim: int = 256, seed: int = 42,
+                 width: int = 200) -> DataFrame:
+    """Adds ``out_col``: each resolved span with its window, context class and decision.
+
+    Each stage is bound to its own column so no lambda recomputes another's
+    result; only person, organisation, place and work/product/event spans
+    that are not protected get a context class, since no other decision
+    depends on it.
+    """
+    med = protos.get("medical", [])
+    per = protos.get("personal", [])
+    text = F.col(text_col)
+    w1, w2, w3 = f"_{out_col}_w", f"_{out_col}_mp", f"_{out_col}_c"
+    df = df.withColumn(w1, F.transform(F.col(spans_col), lambda s: F.struct(
+        s.alias("span"), context_window(text, s["start"], s["end"], width).alias("window"))))
+
+    def sims(x):
+        label = x["span"]["label"]
+        context_labels = PERSON_LABELS + ORG_LABELS + PLACE_LABELS + CONTEXTUAL_LABELS
+        needs = (label.isin(*context_labels) & ~label.isin(*pattern_labels)
+                 & ~is_protected_term(x["span"]["text"]) & F.lit(bool(med) and bool(per)))
+        b = window_buckets(x["window"], dim, seed)
+        return F.struct(x["span"].alias("span"), x["window"].alias("window"), needs.alias("needs"),
+                        F.when(needs, _best(b, med)).alias("m"), F.when(needs, _best(b, per)).alias("p"))
+
+    df = df.withColumn(w2, F.transform(F.col(w1), sims))
+    df = df.withColumn(w3, F.transform(F.col(w2), lambda x: F.struct(
+        x["span"].alias("span"), x["window"].alias("window"),
+        F.when(x["needs"], classify_by_similarity(x["m"], x["p"], threshold)).otherwise(F.lit("neutral")).alias("context_class"))))
+    df = df.withColumn(out_col, F.transform(F.col(w3), lambda x: F.struct(
+        x["span"].alias("span"), x["window"].alias("window"), x["context_class"].alias("context_class"),
+        should_redact(x["span"], x["window"], x["context_class"], pattern_labels).alias("redact"))))
+    return df.drop(w1, w2, w3)
 
 
 def redact_with_entities(df: DataFrame, gmap: dict, protos: dict, fields=("question", "answer"),
@@ -473,7 +512,7 @@ def redact_with_entities(df: DataFrame, gmap: dict, protos: dict, fields=("quest
     for f in fields:
         all_spans = F.concat(pattern_spans(F.col(f), pats), gazetteer_spans(F.col(f), gmap))
         out = out.withColumn(f"_{f}_kept", resolve_spans(all_spans, medical_override=True))
-        out = out.withColumn(f"{f}_decisions", decide_spans(F.col(f), F.col(f"_{f}_kept"), protos, labels, threshold))
+        out = decide_spans(out, f, f"_{f}_kept", f"{f}_decisions", protos, labels, threshold)
         out = out.withColumn(f"{f}_spans", F.transform(F.filter(F.col(f"{f}_decisions"), lambda d: d["redact"]), lambda d: d["span"]))
         out = out.withColumn(f"{f}_redacted", apply_redactions(F.col(f), F.col(f"{f}_spans"), labels))
         out = out.withColumn(f"{f}_ok", spans_consistent(F.col(f), F.col(f"{f}_spans")))
