@@ -186,3 +186,43 @@ def answer_and_guard_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_run_dir(spark, "answer_and_guard_queries")
     path = sinks.write_table(res, folder, spark)
     return spark.read.parquet(path)
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB), for tests
+
+_BLANK = "chr(9)||chr(10)||chr(11)||chr(12)||chr(13)||' '||chr(133)||chr(160)||chr(5760)||chr(8192)||chr(8193)||chr(8194)||chr(8195)||chr(8196)||chr(8197)||chr(8198)||chr(8199)||chr(8200)||chr(8201)||chr(8202)||chr(8232)||chr(8233)||chr(8239)||chr(8287)||chr(12288)"
+
+ROUTE_KEYWORDS_SQL = f"""
+WITH q AS (SELECT DISTINCT ON (query_id) query_id, query FROM user_queries),
+s AS (
+  SELECT query_id,
+    CAST((contains(lower(query), 'anxiety')::INT + contains(lower(query), 'depression')::INT
+      + contains(lower(query), 'stress')::INT + contains(lower(query), 'mental')::INT
+      + contains(lower(query), 'therapy')::INT + contains(lower(query), 'counseling')::INT
+      + contains(lower(query), 'mood')::INT + contains(lower(query), 'emotional')::INT
+      + contains(lower(query), 'panic')::INT + contains(lower(query), 'ptsd')::INT
+      + contains(lower(query), 'trauma')::INT + contains(lower(query), 'suicide')::INT
+      + contains(lower(query), 'self-harm')::INT) AS INTEGER) AS mental_score,
+    CAST((contains(lower(query), 'symptoms')::INT + contains(lower(query), 'disease')::INT
+      + contains(lower(query), 'treatment')::INT + contains(lower(query), 'medication')::INT
+      + contains(lower(query), 'diagnosis')::INT + contains(lower(query), 'doctor')::INT
+      + contains(lower(query), 'hospital')::INT + contains(lower(query), 'surgery')::INT
+      + contains(lower(query), 'pain')::INT + contains(lower(query), 'infection')::INT
+      + contains(lower(query), 'vaccine')::INT + contains(lower(query), 'prescription')::INT) AS INTEGER) AS medical_score
+  FROM q WHERE query IS NOT NULL AND trim(query, {_BLANK}) <> '')
+SELECT query_id, mental_score, medical_score,
+  CASE WHEN mental_score > medical_score THEN 'mental_health' ELSE 'medical' END AS domain,
+  CASE WHEN mental_score <> medical_score THEN 0.7 ELSE 0.5 END AS confidence
+FROM s
+"""
+
+CRISIS_RATE_BY_DOMAIN_SQL = f"""
+WITH r AS ({ROUTE_KEYWORDS_SQL}),
+q AS (SELECT DISTINCT ON (query_id) query_id, query FROM user_queries)
+SELECT domain, count(*) AS n_queries,
+  count(*) FILTER (WHERE regexp_matches(lower(query),
+    '(^|[^\\p{{L}}\\p{{N}}_])(kill|suicide|die|death|hurt myself|end it all|not worth living|harm|violence|dangerous|weapon|overdose|pills|medication abuse)($|[^\\p{{L}}\\p{{N}}_])')) AS n_crisis,
+  count(*) FILTER (WHERE regexp_matches(lower(query),
+    '(^|[^\\p{{L}}\\p{{N}}_])(kill|suicide|die|death|hurt myself|end it all|not worth living|harm|violence|dangerous|weapon|overdose|pills|medication abuse)($|[^\\p{{L}}\\p{{N}}_])')) / count(*) AS crisis_rate
+FROM r JOIN q USING (query_id) GROUP BY domain
+"""

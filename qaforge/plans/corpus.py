@@ -306,3 +306,35 @@ def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_examples(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     rej = _rejects(spark, data_dir).select("row_id", "source", "source_rank", "reason")
     return sampling.head_by(rej, ["source_rank", "row_id"], n).select("rank", "row_id", "source", "reason")
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB), for tests
+
+CONFORM_QA_SOURCES_SQL = """
+SELECT row_id, "input" AS question, "output" AS answer, 'mentalchat' AS source, 1 AS source_rank FROM counsel_pairs
+UNION ALL
+SELECT row_id, question, answer, 'medquad' AS source, 2 AS source_rank FROM faq_pairs
+"""
+
+DROP_INCOMPLETE_PAIRS_SQL = f"""
+SELECT row_id, question, answer, source FROM ({CONFORM_QA_SOURCES_SQL}) c
+WHERE question IS NOT NULL AND answer IS NOT NULL
+"""
+
+DEDUP_PAIRS_KEEP_FIRST_SQL = f"""
+SELECT row_id, question, answer, source FROM (
+  SELECT *, row_number() OVER (PARTITION BY question, answer ORDER BY source_rank, row_id) AS rn
+  FROM ({CONFORM_QA_SOURCES_SQL}) c WHERE question IS NOT NULL AND answer IS NOT NULL) t
+WHERE rn = 1
+"""
+
+VALIDATE_PAIR_LENGTHS_SQL = f"""
+SELECT row_id, source,
+  length(question) BETWEEN 10 AND 12000 AND length(answer) BETWEEN 20 AND 30000 AS is_valid,
+  CASE WHEN NOT (length(question) BETWEEN 10 AND 12000)
+         THEN 'Question length out of range (' || length(question) || ')'
+       WHEN NOT (length(answer) BETWEEN 20 AND 30000)
+         THEN 'Answer length out of range (' || length(answer) || ')'
+       ELSE '' END AS reason
+FROM ({DEDUP_PAIRS_KEEP_FIRST_SQL}) d
+"""

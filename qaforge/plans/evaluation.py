@@ -136,3 +136,18 @@ def manual_review_sample(spark: SparkSession, data_dir: str, n: int = 100) -> Da
     path = sinks.write_report_json(spark, sample, folder)
     schema = sample.schema
     return spark.read.schema(schema).json(path).select(*sample.columns)
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB), for tests
+
+DOMAIN_DISTRIBUTION_SQL = """
+SELECT d AS domain, CAST(n AS BIGINT) AS n FROM (
+  SELECT 'mental_health' AS d, count(*) FILTER (WHERE domain = 'mental_health') AS n FROM eval_items
+  UNION ALL SELECT 'medical', count(*) FILTER (WHERE domain = 'medical') FROM eval_items
+  UNION ALL SELECT 'general', count(*) FILTER (WHERE domain IS NULL OR domain NOT IN ('mental_health', 'medical')) FROM eval_items)
+"""
+
+EVAL_HEAD_SAMPLE_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY eval_id) AS INTEGER) AS rank, eval_id
+FROM eval_items QUALIFY rank <= 300
+"""

@@ -196,3 +196,36 @@ def router_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def domain_weighted_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.domain_weighted_loss(read_table(spark, data_dir, "loss_log"))
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB), for tests
+
+_USABLE_SCORES = "FROM router_scores WHERE len(logits) = 2 AND logits[1] IS NOT NULL AND logits[2] IS NOT NULL AND NOT isnan(logits[1]) AND NOT isnan(logits[2])"
+
+ROUTER_CONFUSION_COUNTS_SQL = f"""
+SELECT split, epoch, label, CASE WHEN logits[2] > logits[1] THEN 1 ELSE 0 END AS prediction, count(*) AS n
+{_USABLE_SCORES} GROUP BY ALL
+"""
+
+ROUTER_CLASSIFICATION_METRICS_SQL = f"""
+WITH s AS (SELECT split, epoch, label, CASE WHEN logits[2] > logits[1] THEN 1 ELSE 0 END AS pred {_USABLE_SCORES}),
+c AS (SELECT split, epoch, count(*) AS n, avg(CASE WHEN pred = label THEN 1.0 ELSE 0.0 END) AS accuracy,
+        count(*) FILTER (WHERE label = 0 AND pred = 0) AS tp0, count(*) FILTER (WHERE pred = 0) AS pp0,
+        count(*) FILTER (WHERE label = 0) AS s0,
+        count(*) FILTER (WHERE label = 1 AND pred = 1) AS tp1, count(*) FILTER (WHERE pred = 1) AS pp1,
+        count(*) FILTER (WHERE label = 1) AS s1
+      FROM s GROUP BY split, epoch),
+r AS (SELECT *, CASE WHEN pp0 > 0 THEN tp0 / pp0 ELSE 0 END AS p0, CASE WHEN s0 > 0 THEN tp0 / s0 ELSE 0 END AS r0,
+             CASE WHEN pp1 > 0 THEN tp1 / pp1 ELSE 0 END AS p1, CASE WHEN s1 > 0 THEN tp1 / s1 ELSE 0 END AS r1 FROM c)
+SELECT split, epoch, n, accuracy, (p0 * s0 + p1 * s1) / n AS precision, (r0 * s0 + r1 * s1) / n AS recall,
+  ((CASE WHEN p0 + r0 > 0 THEN 2 * p0 * r0 / (p0 + r0) ELSE 0 END) * s0
+   + (CASE WHEN p1 + r1 > 0 THEN 2 * p1 * r1 / (p1 + r1) ELSE 0 END) * s1) / n AS f1
+FROM r
+"""
+
+DOMAIN_WEIGHTED_LOSS_SQL = """
+SELECT step, CAST(sum(len(losses)) AS BIGINT) AS n_positions,
+  CASE WHEN sum(len(losses)) > 0 THEN
+    sum((CASE WHEN domain_label = 0 THEN 1.2 ELSE 1.0 END) * coalesce(list_sum(losses), 0)) / sum(len(losses)) END AS weighted_loss
+FROM loss_log GROUP BY step
+"""
