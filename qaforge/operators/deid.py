@@ -131,8 +131,38 @@ def fence(df: DataFrame) -> DataFrame:
 
 
 def pattern_spans(text: Column, patterns: list[CompiledPattern]) -> Column:
-    """Matches of every usable pattern, labels listed independently (they may overlap)."""
-    return F.concat(*[F.coalesce(regex_spans(text, p), _empty_spans()) for p in patterns])
+    """Matches of every usable pattern, labels listed independently (they may overlap).
+
+    A pattern whose every match needs a digit (or an '@') is only run on texts
+    that have one, which skips most of the regex work on ordinary prose.
+    """
+    has_digit = text.rlike(r"\p{Nd}")
+    has_at = text.contains("@")
+    parts = []
+    for p in patterns:
+        spans = F.coalesce(regex_spans(text, p), _empty_spans())
+        needs_digit, needs_at = REQUIRES.get(p.source, (False, False))
+        gate = F.lit(True)
+        if needs_digit:
+            gate = gate & has_digit
+        if needs_at:
+            gate = gate & has_at
+        parts.append(F.when(F.coalesce(gate, F.lit(False)), spans).otherwise(_empty_spans()) if (needs_digit or needs_at) else spans)
+    return F.concat(*parts)
+
+
+# Literal requirements of the default patterns: (every match has a digit, every match has '@').
+REQUIRES = {
+    L.PII_PATTERNS[0][1]: (False, True),
+    L.PII_PATTERNS[1][1]: (True, False),
+    L.PII_PATTERNS[2][1]: (True, False),
+    L.PII_PATTERNS[3][1]: (True, False),
+    L.PII_PATTERNS[4][1]: (False, True),
+    L.PII_PATTERNS[5][1]: (True, False),
+    L.PII_PATTERNS[6][1]: (True, False),
+    L.PII_PATTERNS[7][1]: (True, False),
+    L.PII_PATTERNS[8][1]: (True, False),
+}
 
 
 def sort_spans(spans: Column) -> Column:

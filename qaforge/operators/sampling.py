@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from qaforge.functions.text import seeded_hash
 
 HASH_BITS = 60
-# Offsets tables up to this many rows are broadcast; larger ones use a shuffle join.
-BROADCAST_OFFSETS_LIMIT = 200_000
 
 
 def exact_rank(df: DataFrame, key: str, strata: list[str], seed: int, salt: str,
@@ -38,9 +36,9 @@ def exact_rank(df: DataFrame, key: str, strata: list[str], seed: int, salt: str,
         (F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_cnt")).alias("_off"),
         F.sum("_cnt").over(Window.partitionBy(*strata) if strata else Window.partitionBy()).alias(size_col),
     )
-    n_offsets = offsets.count()
-    right = F.broadcast(offsets) if n_offsets <= BROADCAST_OFFSETS_LIMIT else offsets
-    joined = hashed.join(right, on=[*strata, "_b"], how="inner")
+    # The offsets table has at most (strata x 2^bucket_bits) rows; adaptive execution
+    # broadcasts it when its measured size allows and shuffles otherwise.
+    joined = hashed.join(offsets, on=[*strata, "_b"], how="inner")
     local = F.row_number().over(Window.partitionBy(*strata, "_b").orderBy("_h", key))
     return joined.withColumn(rank_col, (F.col("_off") + local).cast("long")).drop("_h", "_b", "_off")
 
