@@ -1,14 +1,15 @@
 """Query routing: keyword rules and a trained MLlib router.
 
 The keyword router is a pure column expression. The trained router is an
-MLlib pipeline (tokenizer, hashed term frequencies, IDF, logistic regression);
-training and scoring are distributed by MLlib and no text leaves the executors.
+MLlib pipeline (tokenizer and hashed term counts, then multinomial naive Bayes
+or logistic regression on TF-IDF, chosen by validation accuracy); training and
+scoring are distributed by MLlib and no text leaves the executors.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -40,15 +41,16 @@ def is_blank(text: Column) -> Column:
 
 # --------------------------------------------------------------------------- trained router
 
-def router_pipeline(num_features: int = 1 << 18, reg_param: float = 0.01, max_iter: int = 50,
-                    seed: int = 42) -> Pipeline:
+def router_pipeline(family: str = "nb", num_features: int = 1 << 18, reg_param: float = 0.01,
+                    max_iter: int = 100, smoothing: float = 1.0) -> Pipeline:
+    """Tokenizer and hashed term counts, then multinomial naive Bayes or logistic regression (on TF-IDF)."""
     tok = RegexTokenizer(inputCol="question", outputCol="_tokens", pattern=r"[^\p{L}\p{N}_]+", toLowercase=True)
     tf = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features)
+    out = dict(predictionCol="_pred", probabilityCol="_prob", rawPredictionCol="_raw", labelCol="label")
+    if family == "nb":
+        return Pipeline(stages=[tok, tf, NaiveBayes(featuresCol="_tf", smoothing=smoothing, modelType="multinomial", **out)])
     idf = IDF(inputCol="_tf", outputCol="_features", minDocFreq=1)
-    lr = LogisticRegression(featuresCol="_features", labelCol="label", predictionCol="_pred",
-                            probabilityCol="_prob", rawPredictionCol="_raw", maxIter=max_iter,
-                            regParam=reg_param, standardization=True)
-    _ = seed
+    lr = LogisticRegression(featuresCol="_features", maxIter=max_iter, regParam=reg_param, standardization=False, **out)
     return Pipeline(stages=[tok, tf, idf, lr])
 
 
@@ -62,8 +64,11 @@ def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
     return out.drop("_tokens", "_tf", "_features", "_raw", "_prob", "_pred")
 
 
-def train_router(train: DataFrame, validation: DataFrame,
-                 candidates: tuple[dict, ...] = ({"max_iter": 10}, {"max_iter": 30}, {"max_iter": 100})):
+DEFAULT_CANDIDATES = ({"family": "nb", "smoothing": 1.0}, {"family": "lr", "reg_param": 0.01},
+                      {"family": "lr", "reg_param": 0.1})
+
+
+def train_router(train: DataFrame, validation: DataFrame, candidates: tuple[dict, ...] = DEFAULT_CANDIDATES):
     """Fits one model per candidate setting and keeps the best by validation accuracy.
 
     Candidates play the role of training rounds; ties keep the earlier one.

@@ -66,3 +66,14 @@ def test_keyword_routing(spark):
     m, d, dom, conf = routing.route_keywords(F.col("q"))
     got = [(r.d, r.c) for r in df.select(dom.alias("d"), conf.alias("c")).collect()]
     assert got == [(c[1], c[2]) for c in cases]
+
+
+def test_router_beats_majority(spark, small_dir):
+    from qaforge.plans import training
+    metrics = {r.split: r for r in training.train_domain_router(spark, small_dir).collect()}
+    lab = training.labelled(training._lines(spark, small_dir)).where("split = 'test'")
+    counts = [r["count"] for r in lab.groupBy("label").count().collect()]
+    majority = max(counts) / sum(counts)
+    assert metrics["test"].accuracy >= majority + 0.05
+    for r in metrics.values():
+        assert 0.0 <= r.precision <= 1.0 and 0.0 <= r.recall <= 1.0 and 0.0 <= r.f1 <= 1.0
