@@ -80,8 +80,18 @@ def run_timestamp() -> str:
 
 
 def _lazy_prepared(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    valid = validated(anonymized(deduplicated(spark, data_dir)))
-    return valid, prepared(valid)
+    """The validated pairs and the prepared corpus, with redaction computed once.
+
+    Redaction is the costly step and the split reads the validated rows twice
+    (bucket sizes, then ranks); reports often read the corpus more than once.
+    The validated table is therefore written once to a run folder and read
+    back, which also cuts the lineage.
+    """
+    folder = new_run_dir(spark, "prepared")
+    path = sinks.write_table(validated(anonymized(deduplicated(spark, data_dir))), f"{folder}/validated", spark)
+    valid = spark.read.parquet(path)
+    cpath = sinks.write_table(prepared(valid), f"{folder}/corpus", spark)
+    return valid, spark.read.parquet(cpath)
 
 
 # --------------------------------------------------------------------------- job
