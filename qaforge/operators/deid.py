@@ -12,6 +12,7 @@ between them; running sums of their lengths give each match's start.
 
 from __future__ import annotations
 
+import json
 import re
 from dataclasses import dataclass
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from qaforge.functions import lexicons as L
-from qaforge.functions.text import WORD, strip_ws, unicode_regex
+from qaforge.functions.text import WORD, regex_quote, strip_ws, unicode_regex
 
 SPAN_TYPE = T.StructType([
     T.StructField("start", T.IntegerType()),
@@ -320,24 +321,25 @@ def gazetteer_spans(text: Column, gmap: dict[str, list[tuple[str, int, str]]]) -
     """
     if not gmap:
         return _empty_spans()
-    entry_type = "array<struct<term:string,term_id:bigint,label:string>>"
     keys = list(gmap.keys())
-    values = [F.array(*[F.struct(F.lit(t).alias("term"), F.lit(i).cast("long").alias("term_id"), F.lit(lb).alias("label"))
-                        for t, i, lb in gmap[k]]).cast(entry_type) for k in keys]
-    lookup = F.map_from_arrays(F.array(*[F.lit(k) for k in keys]), F.array(*values))
-    words = F.regexp_extract_all(text, F.lit(WORD + "+"), F.lit(0))
-    gaps = F.split(text, WORD + "+", -1)
-    pieces = F.zip_with(F.slice(gaps, 1, F.size(words)), words,
-                        lambda gap, w: F.struct(F.length(gap).alias("gl"), w.alias("w")))
+    # one JSON literal, constant-folded into a map by the optimizer
+    payload = {k: [{"term": t, "term_id": i, "label": lb} for t, i, lb in v] for k, v in gmap.items()}
+    lookup = F.from_json(F.lit(json.dumps(payload, ensure_ascii=False)),
+                         "map<string,array<struct<term:string,term_id:bigint,label:string>>>")
+    # one pass of a whole-word alternation of the terms' first words finds every candidate start
+    alternation = "|".join(regex_quote(k) for k in sorted(keys, key=len, reverse=True))
+    first_words = "(?<!" + WORD + ")(?:" + alternation + ")(?!" + WORD + ")"
+    words = F.regexp_extract_all(text, F.lit(first_words), F.lit(0))
+    gaps = F.split(text, first_words, -1)
+    pieces = F.zip_with(gaps, words, lambda gap, w: F.struct(F.length(gap).alias("gl"), w.alias("w")))
     word_type = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("w", T.StringType())]))
     init = F.struct(F.lit(0).alias("pos"), F.array().cast(word_type).alias("out"))
 
     def step(acc, x):
         start = acc["pos"] + x["gl"]
-        hit = x["w"].isin(*keys)
-        return F.struct((start + F.length(x["w"])).alias("pos"),
-                        F.when(hit, F.array_append(acc["out"], F.struct(start.cast("int").alias("start"), x["w"].alias("w"))))
-                        .otherwise(acc["out"]).alias("out"))
+        grown = F.struct((start + F.length(x["w"])).alias("pos"),
+                         F.array_append(acc["out"], F.struct(start.cast("int").alias("start"), x["w"].alias("w"))).alias("out"))
+        return F.when(x["w"].isNull(), acc).otherwise(grown)
 
     starts = F.aggregate(pieces, init, step, lambda acc: acc["out"])
     cands = F.flatten(F.transform(starts, lambda ws: F.transform(
@@ -376,9 +378,14 @@ def hashed_vector(text: Column, dim: int = 256, seed: int = 42) -> Column:
     return F.aggregate(buckets, zero, lambda acc, b: F.transform(acc, lambda v, i: v + F.when(i == b, 1.0).otherwise(0.0)))
 
 
+def vector_literal(values: list[float]) -> Column:
+    """A constant ``array<double>`` built from one JSON literal (folded once by the optimizer)."""
+    return F.from_json(F.lit(json.dumps([float(x) for x in values])), "array<double>")
+
+
 def cosine_to(vec: Column, proto: list[float]) -> Column:
     """Cosine similarity of an array column with a fixed vector; null for a zero vector."""
-    p = F.array(*[F.lit(float(x)) for x in proto])
+    p = vector_literal(proto)
     pn = sum(float(x) * float(x) for x in proto) ** 0.5
     dot = F.aggregate(F.zip_with(vec, p, lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
     vn = F.sqrt(F.aggregate(vec, F.lit(0.0), lambda acc, x: acc + x * x))
@@ -479,7 +486,7 @@ def window_buckets(window: Column, dim: int = 256, seed: int = 42) -> Column:
 
 def bucket_cosine(buckets: Column, proto: list[float]) -> Column:
     """Cosine between the count vector of ``buckets`` and a dense prototype; null for an empty window."""
-    p = F.array(*[F.lit(float(x)) for x in proto])
+    p = vector_literal(proto)
     pn = sum(float(x) * float(x) for x in proto) ** 0.5
     dot = F.aggregate(buckets, F.lit(0.0), lambda acc, b: acc + F.element_at(p, b + 1))
     norm2 = F.aggregate(buckets, F.lit(0).cast("long"), lambda acc, b: acc + F.size(F.filter(buckets, lambda x: x == b)))
