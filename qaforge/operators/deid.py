@@ -57,8 +57,8 @@ class CompiledPattern:
 def _min_width(pattern: str) -> int:
     try:
         import re._parser as sre_parse
-    except ImportError:  # older Pythons
-        import sre_parse  # type: ignore
+    except ImportError:
+        import sre_parse
     return sre_parse.parse(pattern).getwidth()[0]
 
 
@@ -297,7 +297,7 @@ def _first_word(term: Column) -> Column:
 def gazetteer_map(terms: DataFrame, limit: int = GAZETTEER_LIMIT) -> dict[str, list[tuple[str, int, str]]]:
     """Gazetteer keyed by first word, for in-row lookup.
 
-    The gazetteer is a reference list, not data that grows with the corpus; its
+    The gazetteer is a fixed lookup list, not data that grows with the corpus; its
     size is checked before it is shipped to the tasks.
     """
     n = terms.count()

@@ -35,7 +35,7 @@ def test_pattern_spans_match_python_scan(spark):
         assert got == want, r.id
 
 
-def test_reference_sample_labels(spark):
+def test_documented_sample_labels(spark):
     df = spark.createDataFrame([(1, SAMPLE)], "id long, t string")
     spans = df.select(F.explode(deid.pattern_spans(F.col("t"), deid.usable_patterns())).alias("s")).select("s.*").collect()
     by = {}
