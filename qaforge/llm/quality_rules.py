@@ -10,7 +10,7 @@ all; strata and rules share the budget by a Bonferroni correction.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from qaforge.llm.common import ASCII_SPACE, let, space_words, stage
@@ -100,13 +100,13 @@ def choose_cutoffs(good: DataFrame, max_false: float, error: float) -> DataFrame
     # One row per stratum and rule: how many documents each step is the first to reject.
     seen = long.groupBy("stratum", "rule", "step").count().groupBy("stratum", "rule").agg(
         F.map_from_entries(F.collect_list(F.struct("step", "count"))).alias("first"), F.sum("count").alias("n"))
-    strata = good.select("stratum").distinct().agg(F.greatest(F.count(F.lit(1)), F.lit(1)).alias("strata"))
-    steps = seen.join(strata, F.lit(True)).select("*", F.posexplode(F.transform(
+    # Every stratum has one row per rule here, so the rows tell the number of tests the error is shared by.
+    steps = seen.withColumn("tests", F.count("*").over(Window.partitionBy())).select("*", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(STEPS - 1)),
         lambda s: F.aggregate(F.sequence(F.lit(0), s), F.lit(0).cast("bigint"),
                               lambda a, i: a + F.coalesce(F.try_element_at("first", i), F.lit(0).cast("bigint"))))).alias("step", "k"))
     tail = binomial_tail(F.col("n"), F.col("k"), max_false / len(RULES))
-    tested = steps.withColumn("failed", F.when(tail > F.lit(error / len(RULES)) / F.col("strata"), F.col("step")))
+    tested = steps.withColumn("failed", F.when(tail > F.lit(error) / F.col("tests"), F.col("step")))
     return tested.groupBy("stratum", "rule").agg((F.coalesce(F.min("failed"), F.lit(STEPS)) - 1).alias("strictest"))
 
 

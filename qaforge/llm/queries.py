@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from qaforge.llm.common import table
 from qaforge.llm.mixing import mix_sources
 from qaforge.llm.quality_rules import apply_quality_rules
+from qaforge.llm.simhash_dedup import simhash_groups
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,3 +20,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from every document, next to its source's target."""
     mixed = mix_sources(table(spark, data_dir, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    return simhash_groups(table(spark, data_dir, "documents"))
