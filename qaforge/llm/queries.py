@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qaforge.llm.common import table
+from qaforge.llm.license_scan import TEMPLATES, scan_licenses
 from qaforge.llm.mixing import mix_sources
 from qaforge.llm.quality_rules import apply_quality_rules
 from qaforge.llm.simhash_dedup import simhash_groups
+from qaforge.llm.toxicity import score_toxicity
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,3 +27,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash_groups(table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the documents, chosen by hash, is kept out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = table(spark, data_dir, "labels").filter(~held_out)
+    scored = score_toxicity(table(spark, data_dir, "documents"), labels)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    templates = spark.createDataFrame(list(TEMPLATES.items()), "label string, text string")
+    return scan_licenses(table(spark, data_dir, "documents"), templates)
