@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qaforge.llm.common import table
+from qaforge.llm.decontamination import find_leaks
+from qaforge.llm.html_text import extract_text
 from qaforge.llm.license_scan import TEMPLATES, scan_licenses
 from qaforge.llm.mixing import mix_sources
 from qaforge.llm.quality_rules import apply_quality_rules
@@ -41,3 +43,14 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence phrases and notices in every document."""
     templates = spark.createDataFrame(list(TEMPLATES.items()), "label string, text string")
     return scan_licenses(table(spark, data_dir, "documents"), templates)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of every web page."""
+    return extract_text(table(spark, data_dir, "pages")).select("page_id", "url", "text")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items that every document holds."""
+    found = find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return found.withColumn("contaminated", F.size("item_ids") > 0)
