@@ -9,6 +9,7 @@ from qaforge.llm.common import table
 from qaforge.llm.decontamination import find_leaks
 from qaforge.llm.html_text import extract_text
 from qaforge.llm.license_scan import TEMPLATES, scan_licenses
+from qaforge.llm.line_dedup import repeated_lines
 from qaforge.llm.mixing import mix_sources
 from qaforge.llm.quality_rules import apply_quality_rules
 from qaforge.llm.simhash_dedup import simhash_groups
@@ -54,3 +55,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The benchmark items that every document holds."""
     found = find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
     return found.withColumn("contaminated", F.size("item_ids") > 0)
+
+
+def line_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of every document that repeat an earlier line of the corpus."""
+    found = repeated_lines(table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_lines", F.size("repeated").alias("n_repeated"), "repeated")
