@@ -13,6 +13,7 @@ from qaforge.llm.line_dedup import repeated_lines
 from qaforge.llm.mixing import mix_sources
 from qaforge.llm.quality_rules import apply_quality_rules
 from qaforge.llm.simhash_dedup import simhash_groups
+from qaforge.llm.suffix_dedup import remove_repeats
 from qaforge.llm.toxicity import score_toxicity
 
 
@@ -61,3 +62,11 @@ def line_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of every document that repeat an earlier line of the corpus."""
     found = repeated_lines(table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_lines", F.size("repeated").alias("n_repeated"), "repeated")
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is left without strings of 200 bytes that occur elsewhere, and its digest."""
+    cut = remove_repeats(table(spark, data_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
