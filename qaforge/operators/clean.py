@@ -71,29 +71,19 @@ def dedup_keep_first(pairs: DataFrame, keys: tuple[str, ...] = ("question", "ans
 
     ``dropDuplicates`` would keep an arbitrary row. Instead the source order is
     packed into one decimal, ``source_rank * 2^64 + (row_id + 2^63)``, whose
-    minimum per pair is a fixed-width hash aggregate with map-side combining;
-    the winner's row_id and source_rank are unpacked from it and ``source``
-    follows from the rank.
+    minimum per pair is combined map-side;
+    the winner's row_id and source_rank are unpacked from it. ``source`` is the
+    winner's own name, whatever sources there are.
     """
     dec = "decimal(38,0)"
     two64 = F.lit(Decimal(2 ** 64)).cast(dec)
     two63 = F.lit(Decimal(2 ** 63)).cast(dec)
     order = (F.col("source_rank").cast(dec) * two64 + F.col("row_id").cast(dec) + two63).cast(dec)
-    grouped = pairs.groupBy(*keys).agg(F.min(order).alias("_first"), F.min("source_rank").alias("source_rank"))
+    grouped = pairs.groupBy(*keys).agg(F.min(order).alias("_first"), F.min("source_rank").alias("source_rank"),
+                                       F.min_by("source", order).alias("source"))
     rest = (F.col("_first") - F.col("source_rank").cast(dec) * two64 - two63).cast(dec)
-    out = grouped.select(rest.cast("long").alias("row_id"), *keys, "source_rank")
-    return out.withColumn("source", source_name(F.col("source_rank"))).select(*pairs.columns)
-
-
-SOURCE_NAMES = {1: MENTALCHAT, 2: MEDQUAD}
-
-
-def source_name(rank, names: dict[int, str] = SOURCE_NAMES):
-    """Source name of a source rank."""
-    expr = None
-    for r, n in names.items():
-        expr = F.when(rank == r, F.lit(n)) if expr is None else expr.when(rank == r, F.lit(n))
-    return expr
+    out = grouped.select(rest.cast("long").alias("row_id"), *keys, "source", "source_rank")
+    return out.select(*pairs.columns)
 
 
 def length_check(question: str = "question", answer: str = "answer",

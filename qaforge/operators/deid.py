@@ -239,7 +239,7 @@ def spans_consistent(text: Column, spans: Column) -> Column:
     matches = F.forall(ordered, lambda s: text.substr(s["start"] + 1, s["end"] - s["start"]) == s["text"])
     disjoint = F.forall(F.sequence(F.lit(1), F.greatest(F.size(ordered) - 1, F.lit(1))),
                         lambda i: (F.size(ordered) < 2) | (F.get(ordered, i)["start"] >= F.get(ordered, i - 1)["end"]))
-    return F.coalesce(matches & disjoint, F.lit(True))
+    return text.isNull() | F.coalesce(matches & disjoint, F.lit(False))
 
 
 def redact_pattern_only(df: DataFrame, fields=("question", "answer"), patterns=None) -> DataFrame:
@@ -291,7 +291,8 @@ GAZETTEER_LIMIT = 100_000
 
 
 def _first_word(term: Column) -> Column:
-    return F.regexp_extract(term, "^(" + WORD + "+)", 1)
+    """What a search for the term starts from: its first word, or its first character if that is no word character."""
+    return F.regexp_extract(term, "(?s)^(" + WORD + "+|.)", 1)
 
 
 def gazetteer_map(terms: DataFrame, limit: int = GAZETTEER_LIMIT) -> dict[str, list[tuple[str, int, str]]]:
@@ -315,7 +316,7 @@ def gazetteer_map(terms: DataFrame, limit: int = GAZETTEER_LIMIT) -> dict[str, l
 def gazetteer_spans(text: Column, gmap: dict[str, list[tuple[str, int, str]]]) -> Column:
     """Every whole-word, case-sensitive occurrence of each gazetteer term.
 
-    Candidate starts are word starts whose word begins some term; a candidate
+    Candidate starts are word starts whose word begins some term, and signs that do; a candidate
     is kept when the text continues with the whole term and a non-word
     character (or the end) follows. Occurrences of one term do not overlap.
     """
@@ -327,8 +328,11 @@ def gazetteer_spans(text: Column, gmap: dict[str, list[tuple[str, int, str]]]) -
     lookup = F.from_json(F.lit(json.dumps(payload, ensure_ascii=False)),
                          "map<string,array<struct<term:string,term_id:bigint,label:string>>>")
     # one pass of a whole-word alternation of the terms' first words finds every candidate start
-    alternation = "|".join(regex_quote(k) for k in sorted(keys, key=len, reverse=True))
-    first_words = "(?<!" + WORD + ")(?:" + alternation + ")(?!" + WORD + ")"
+    starts_word = [k for k in keys if k[0] == "_" or k[0].isalnum() or len(k) > 1]
+    signs = [k for k in keys if k not in starts_word]
+    alternation = "|".join(regex_quote(k) for k in sorted(starts_word, key=len, reverse=True))
+    options = ([f"(?:{alternation})(?!{WORD})"] if starts_word else []) + [regex_quote(k) for k in signs]
+    first_words = "(?<!" + WORD + ")(?:" + "|".join(options) + ")"
     words = F.regexp_extract_all(text, F.lit(first_words), F.lit(0))
     gaps = F.split(text, first_words, -1)
     pieces = F.zip_with(gaps, words, lambda gap, w: F.struct(F.length(gap).alias("gl"), w.alias("w")))

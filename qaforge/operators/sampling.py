@@ -10,7 +10,10 @@ small table and joined back, and each row is ranked only within its bucket.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from fractions import Fraction
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from qaforge.functions.text import seeded_hash
@@ -38,15 +41,19 @@ def exact_rank(df: DataFrame, key: str, strata: list[str], seed: int, salt: str,
     )
     # The offsets table has at most (strata x 2^bucket_bits) rows; adaptive execution
     # broadcasts it when its measured size allows and shuffles otherwise.
-    joined = hashed.join(offsets, on=[*strata, "_b"], how="inner")
+    # Null is a stratum like any other, so the join compares it as equal.
+    keys = [*strata, "_b"]
+    renamed = offsets.select(*[F.col(c).alias(f"_of_{c}") for c in keys], "_off", size_col)
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in keys])
+    joined = hashed.join(renamed, same, "inner").drop(*[f"_of_{c}" for c in keys])
     local = F.row_number().over(Window.partitionBy(*strata, "_b").orderBy("_h", key))
     return joined.withColumn(rank_col, (F.col("_off") + local).cast("long")).drop("_h", "_b", "_off")
 
 
 def split_sizes(n, train_ratio: float = 0.8):
-    """Exact split sizes for n rows: train = floor(8n/10), validation = floor((n - train)/2)."""
-    tenths = int(round(train_ratio * 10))
-    train = F.floor(n * tenths / 10).cast("long")
+    """Exact split sizes for n rows: train = floor(n * ratio), validation = floor((n - train)/2)."""
+    ratio = Fraction(str(train_ratio))
+    train = F.call_function("div", n * F.lit(ratio.numerator), F.lit(ratio.denominator)).cast("long")
     val = F.floor((n - train) / 2).cast("long")
     return train, val
 

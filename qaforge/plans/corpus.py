@@ -57,6 +57,17 @@ def validated(anon: DataFrame) -> DataFrame:
     })
 
 
+def without_originals(red: DataFrame) -> DataFrame:
+    """Redacted texts and spans only, so that what is written holds no identifier."""
+    return red.drop(*FIELDS).withColumns({
+        f"{f}_spans": F.transform(f"{f}_spans", lambda s: s.withField("text", F.lit(None).cast("string"))) for f in FIELDS})
+
+
+def quarantined(red: DataFrame, source: str = "source") -> DataFrame:
+    """Rows whose redaction failed, without their texts."""
+    return red.where(~F.col("redaction_ok")).select("row_id", source, F.lit("Redaction failed").alias("reason"))
+
+
 def prepared(valid: DataFrame, seed: int = 42) -> DataFrame:
     """Valid rows with redacted texts, split 80/10/10 within each source."""
     kept = valid.where("is_valid").select(
@@ -88,7 +99,7 @@ def _lazy_prepared(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     back, which also cuts the lineage.
     """
     folder = new_run_dir(spark, "prepared")
-    path = sinks.write_table(validated(anonymized(deduplicated(spark, data_dir))), f"{folder}/validated", spark)
+    path = sinks.write_table(without_originals(validated(anonymized(deduplicated(spark, data_dir)))), f"{folder}/validated", spark)
     valid = spark.read.parquet(path)
     cpath = sinks.write_table(prepared(valid), f"{folder}/corpus", spark)
     return valid, spark.read.parquet(cpath)
@@ -123,7 +134,7 @@ def run_corpus_preparation(spark: SparkSession, counsel: DataFrame, faq: DataFra
     run_ts = run_timestamp()
     conf = clean.conform_qa_sources(counsel, faq)
     dedup = clean.dedup_keep_first(clean.drop_incomplete(conf))
-    staged_path = sinks.write_table(validated(anonymized(dedup, usable)), f"{out_dir}/_staged", spark)
+    staged_path = sinks.write_table(without_originals(validated(anonymized(dedup, usable))), f"{out_dir}/_staged", spark)
     staged = spark.read.parquet(staged_path)
 
     corpus_path = sinks.write_table(prepared(staged, seed).select("row_id", "question", "answer", "source", "split"),
@@ -235,8 +246,11 @@ def apply_redactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anonymize_qa_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every deduplicated pair with both texts de-identified; failed rows are left out (quarantined)."""
-    red = anonymized(deduplicated(spark, data_dir))
+    """Every deduplicated pair with both texts de-identified; rows that fail are written to quarantine."""
+    folder = new_run_dir(spark, "anonymize_qa_pairs")
+    path = sinks.write_table(without_originals(anonymized(deduplicated(spark, data_dir))), f"{folder}/redacted", spark)
+    red = spark.read.parquet(path)
+    sinks.write_table(quarantined(red), f"{folder}/quarantine", spark)
     return red.where("redaction_ok").select("row_id", "source", F.col("question_redacted").alias("question"),
                                             F.col("answer_redacted").alias("answer"))
 

@@ -1,27 +1,27 @@
 """Structured Streaming jobs over the live query feed.
 
 The feed is delivered at least once: a redelivered query repeats its whole row,
-``received_at`` included. De-duplicating on ``(query_id, received_at)`` under a
-watermark on ``received_at`` is therefore exact, and its state is bounded:
-a key is dropped once the watermark passes it. Every job checkpoints, so a
-restart resumes where it stopped without losing or repeating rows.
+``received_at`` included. A job therefore knows a copy by looking at the queries it
+has already taken for the same day of arrival, however late the copy or the query
+comes; no watermark drops anything and only the days of a micro-batch are read.
 
-Each ``*_stream`` function builds the streaming DataFrame; ``run_*`` starts it
-with an ``availableNow`` trigger into a table sink and waits for it to finish.
+Every micro-batch writes into folders named after its id and ignores what later
+batches wrote, so a batch that is replayed after a stop replaces its own output by
+the same rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qaforge.operators import guard, routing
-from qaforge.plans.answering import answer_rows, latest_outputs, route_rows
+from qaforge.operators import guard
+from qaforge.plans.answering import answer_rows, route_rows
 from qaforge.session import new_run_dir
 from qaforge.sources.tables import SCHEMAS, read_table, table_path
 
-DEFAULT_DELAY = "1 hour"
-
 
 def query_feed(spark: SparkSession, data_dir: str, name: str = "user_queries",
                max_files_per_trigger: int | None = None) -> DataFrame:
@@ -38,103 +38,94 @@ def query_feed(spark: SparkSession, data_dir: str, name: str = "user_queries",
     return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
 
 
-def dedup_stream(feed: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Drops redelivered copies; state per key lives until the watermark passes it."""
-    return feed.withWatermark("received_at", delay).dropDuplicates(["query_id", "received_at"])
-
-
-def crisis_alerts(feed: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """One alert per distinct arriving query with crisis language."""
-    d = dedup_stream(feed, delay)
-    return (d.where(F.col("query").isNotNull() & guard.detect_crisis(F.col("query")))
-            .select("query_id", "session_id", "received_at", "channel"))
+def _exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def guarded_stream(feed: DataFrame, outputs: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Routes, prompts and guards each distinct non-blank query against the static outputs table."""
-    res = answer_rows(dedup_stream(feed, delay), outputs)
-    return res.select("query_id", "query", "response", "domain", "confidence", "safety_applied")
+def first_deliveries(batch: DataFrame, batch_id: int, taken: str) -> DataFrame:
+    """The queries of a micro-batch that no earlier batch has taken, each once.
 
+    Records them under ``taken``, by batch and day of arrival.
+    """
+    spark = batch.sparkSession
+    new = batch.dropDuplicates(["query_id"]).withColumn("day", F.to_date("received_at"))
+    if _exists(spark, taken):
+        days = [r.day for r in new.select("day").distinct().collect()]
+        known = spark.read.schema("query_id long, batch_id long, day date").parquet(taken).where(
+            (F.col("batch_id") < batch_id) & F.col("day").isin(days))
+        new = new.join(known.select("day", "query_id"), ["day", "query_id"], "left_anti")
+    own = f"{taken}/batch_id={batch_id}"
+    new.select("query_id", "day").write.mode("overwrite").partitionBy("day").parquet(own)
+    return new.select(*batch.columns)
 
-def routed_stream(feed: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    return route_rows(dedup_stream(feed, delay))
 
+def run_to_table(feed: DataFrame, rows: Callable[[DataFrame], DataFrame], folder: str) -> str:
+    """Applies ``rows`` to each query's first delivery, over everything available, and returns the output folder.
 
-def run_to_table(df: DataFrame, folder: str, partition_by: list[str] | None = None) -> str:
-    """Runs a stream over everything available into ``folder/data``, checkpointing in ``folder/checkpoint``."""
-    w = (df.writeStream.format("parquet").outputMode("append")
-         .option("checkpointLocation", f"{folder}/checkpoint").option("path", f"{folder}/data")
-         .trigger(availableNow=True))
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    q = w.start()
-    q.awaitTermination()
+    A later call with the same folder goes on where this one stopped.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            new = first_deliveries(batch, batch_id, f"{folder}/taken")
+            rows(new).write.mode("overwrite").parquet(f"{folder}/data/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    query = (feed.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+             .foreachBatch(write).trigger(availableNow=True).start())
+    query.awaitTermination()
     return f"{folder}/data"
 
 
-def hourly_counts_batch(batch: DataFrame, batch_id: int, folder: str) -> None:
-    """Adds one micro-batch's per-(hour, domain) counts to the counts table, once per batch id.
+def crisis_alerts(queries: DataFrame) -> DataFrame:
+    """One alert per query with crisis language."""
+    return (queries.where(F.col("query").isNotNull() & guard.detect_crisis(F.col("query")))
+            .select("query_id", "session_id", "received_at", "channel"))
 
-    A replayed batch (after a restart) finds its marker and writes nothing.
-    """
-    spark = batch.sparkSession
-    target = f"{folder}/counts/batch_id={batch_id}"
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(target + "/_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(marker):
-        return
-    counts = (batch.groupBy(F.window("received_at", "1 hour").start.alias("window_start"), "domain")
-              .agg(F.count(F.lit(1)).alias("n")))
-    counts.write.mode("overwrite").parquet(target)
 
+def guarded(queries: DataFrame, outputs: DataFrame) -> DataFrame:
+    """Routes, prompts and guards each non-blank query against the table of model outputs."""
+    return answer_rows(queries, outputs).select("query_id", "query", "response", "domain", "confidence", "safety_applied")
 
-def run_hourly_counts(spark: SparkSession, feed: DataFrame, folder: str, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Streams distinct routed queries into per-batch hourly counts and returns their totals.
 
-    Every query is counted in the micro-batch where it first arrives, so the
-    per-batch counts of an hour add up to the distinct queries of that hour;
-    an hour is final once the watermark has passed its end.
-    """
-    rows = routed_stream(feed, delay).select("query_id", "received_at", "domain")
-    q = (rows.writeStream.outputMode("append").option("checkpointLocation", f"{folder}/checkpoint")
-         .foreachBatch(lambda b, i: hourly_counts_batch(b, i, folder)).trigger(availableNow=True).start())
-    q.awaitTermination()
-    return hourly_totals(spark, folder)
+def hourly_counts(queries: DataFrame) -> DataFrame:
+    """Queries per hour of arrival and routed domain."""
+    hour = F.window("received_at", "1 hour").start.alias("window_start")
+    return route_rows(queries).groupBy(hour, "domain").agg(F.count(F.lit(1)).alias("n"))
 
 
-def hourly_totals(spark: SparkSession, folder: str) -> DataFrame:
-    schema = "window_start timestamp, domain string, n long, batch_id long"
-    parts = spark.read.schema(schema).parquet(f"{folder}/counts")
+def hourly_totals(spark: SparkSession, path: str, arrived_until=None) -> DataFrame:
+    """Counts of all micro-batches added up, as late queries count in the batch that brings them.
+
+    With ``arrived_until``, only hours that had ended by then.
+    """
+    parts = spark.read.schema("window_start timestamp, domain string, n long, batch_id long").parquet(path)
+    if arrived_until is not None:
+        parts = parts.where(F.col("window_start") + F.expr("interval 1 hour") <= F.lit(arrived_until))
     return parts.groupBy("window_start", "domain").agg(F.sum("n").cast("long").alias("n"))
 
 
 # --------------------------------------------------------------------------- reports over a data folder
 
 def stream_dedup_queries(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = new_run_dir(spark, "stream_dedup_queries")
-    path = run_to_table(dedup_stream(query_feed(spark, data_dir)), folder)
+    path = run_to_table(query_feed(spark, data_dir), lambda q: q, new_run_dir(spark, "stream_dedup_queries"))
     return spark.read.schema(SCHEMAS["user_queries"]).parquet(path)
 
 
 def crisis_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = new_run_dir(spark, "crisis_alert_stream")
-    path = run_to_table(crisis_alerts(query_feed(spark, data_dir)), folder)
+    path = run_to_table(query_feed(spark, data_dir), crisis_alerts, new_run_dir(spark, "crisis_alert_stream"))
     return spark.read.schema("query_id long, session_id long, received_at timestamp, channel string").parquet(path)
 
 
 def guard_query_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = new_run_dir(spark, "guard_query_stream")
     outputs = read_table(spark, data_dir, "model_outputs")
-    path = run_to_table(guarded_stream(query_feed(spark, data_dir), outputs), folder)
+    path = run_to_table(query_feed(spark, data_dir), lambda q: guarded(q, outputs), new_run_dir(spark, "guard_query_stream"))
     schema = "query_id long, query string, response string, domain string, confidence double, safety_applied boolean"
     return spark.read.schema(schema).parquet(path)
 
 
 def stream_domain_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = new_run_dir(spark, "stream_domain_counts_hourly")
-    return run_hourly_counts(spark, query_feed(spark, data_dir), folder)
-
-
-__all__ = ["query_feed", "dedup_stream", "crisis_alerts", "guarded_stream", "routed_stream", "run_to_table",
-           "run_hourly_counts", "hourly_totals", "latest_outputs", "routing"]
+    path = run_to_table(query_feed(spark, data_dir), hourly_counts, new_run_dir(spark, "stream_domain_counts_hourly"))
+    return hourly_totals(spark, path)

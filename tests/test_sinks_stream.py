@@ -36,18 +36,32 @@ def test_stream_equals_batch_and_restarts(spark, tiny_dir):
     o = spark.read.parquet(f"{tiny_dir}/model_outputs.parquet")
     batch = answering.answered(q, o).select("query_id", "query", "response", "domain", "confidence", "safety_applied")
     folder = new_run_dir(spark, "test_stream")
-    stream = feeds.guarded_stream(feeds.query_feed(spark, tiny_dir), o)
-    path = feeds.run_to_table(stream, folder)
-    feeds.run_to_table(feeds.guarded_stream(feeds.query_feed(spark, tiny_dir), o), folder)
-    got = spark.read.parquet(path)
+    path = feeds.run_to_table(feeds.query_feed(spark, tiny_dir), lambda x: feeds.guarded(x, o), folder)
+    feeds.run_to_table(feeds.query_feed(spark, tiny_dir), lambda x: feeds.guarded(x, o), folder)
+    got = spark.read.parquet(path).drop("batch_id")
     assert got.count() == got.select("query_id").distinct().count()
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.collect()))
 
 
 def test_stream_dedup_exact(spark, tiny_dir):
     folder = new_run_dir(spark, "test_dedup")
-    path = feeds.run_to_table(feeds.dedup_stream(feeds.query_feed(spark, tiny_dir)), folder)
+    path = feeds.run_to_table(feeds.query_feed(spark, tiny_dir), lambda x: x, folder)
     got = spark.read.parquet(path)
     src = spark.read.parquet(f"{tiny_dir}/user_queries.parquet")
     assert got.count() == src.select("query_id").distinct().count() == got.select("query_id").distinct().count()
     assert got.where(F.col("query").isNull()).count() == src.dropDuplicates(["query_id"]).where(F.col("query").isNull()).count()
+
+
+def test_late_and_redelivered_queries_over_restarts(spark):
+    """Queries, made up for this test, arrive out of order in files of their own, with a stop after each."""
+    folder = new_run_dir(spark, "test_late")
+    rows = [(1, "12:00", "I want to die"), (2, "20:00", "hello"), (3, "09:00", "I want to die"), (1, "12:00", "I want to die"), (4, "21:00", "x")]
+    alerts = []
+    for i, (query_id, at, text) in enumerate(rows):
+        one = spark.createDataFrame([(query_id, 1, f"2026-03-01 {at}:00", "web", text)], "query_id long, session_id long, t string, channel string, query string")
+        one = one.select("query_id", "session_id", F.lit(None).cast("timestamp").alias("sent_at"), F.to_timestamp("t").alias("received_at"),
+                         "channel", F.lit(None).cast("string").alias("locale"), "query")
+        one.coalesce(1).write.mode("append").parquet(f"{folder}/in/user_queries.parquet")
+        path = feeds.run_to_table(feeds.query_feed(spark, f"{folder}/in"), feeds.crisis_alerts, f"{folder}/out")
+        alerts.append(sorted(r.query_id for r in spark.read.parquet(path).collect()))
+    assert alerts == [[1], [1], [1, 3], [1, 3], [1, 3]]
