@@ -19,9 +19,12 @@ NOT_WORD = "[^" + WORD_CHARS + "]"
 # Unicode White_Space property (includes no-break space and line breaks, not zero-width space).
 SPACE = r"\p{IsWhite_Space}"
 DIGIT = r"\p{Nd}"
+# Word character for look-behinds. Java steps back by whole code points only if the class
+# names a character beyond U+FFFF, so one letter of that range is spelled out.
+WORD_BEHIND = "[" + WORD_CHARS + "\U00010000]"
 # Word boundary: a word character on exactly one side.
-BOUNDARY = "(?:(?<=" + WORD + ")(?!" + WORD + ")|(?<!" + WORD + ")(?=" + WORD + "))"
-NO_WORD_BEFORE = "(?<!" + WORD + ")"
+BOUNDARY = "(?:(?<=" + WORD_BEHIND + ")(?!" + WORD + ")|(?<!" + WORD_BEHIND + ")(?=" + WORD + "))"
+NO_WORD_BEFORE = "(?<!" + WORD_BEHIND + ")"
 NO_WORD_AFTER = "(?!" + WORD + ")"
 
 # The characters of the Unicode White_Space property, for trimming without a regex.

@@ -88,9 +88,9 @@ def format_lists(text: Column) -> Column:
     return strip_ws(out)
 
 
-def clean_response(df: DataFrame, src: str, dst: str) -> DataFrame:
+def clean_response(df: DataFrame, src: str, dst: str, cfg: L.GuardConfig = L.GuardConfig()) -> DataFrame:
     """Promotion stripping, sentence de-duplication, ending repair and list formatting."""
-    df = strip_promotions(df, src, f"_{dst}_s")
+    df = strip_promotions(df, src, f"_{dst}_s", cfg.promotion_patterns, cfg.click_here_pattern)
     df = df.withColumn(f"_{dst}_d", dedup_sentences(F.col(f"_{dst}_s")))
     df = df.withColumn(f"_{dst}_r", repair_ending(F.col(f"_{dst}_d")))
     df = df.withColumn(dst, format_lists(F.col(f"_{dst}_r")))

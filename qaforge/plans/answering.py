@@ -35,10 +35,10 @@ def routed(queries: DataFrame) -> DataFrame:
     return route_rows(distinct_queries(queries))
 
 
-def outputs_with_queries(outputs: DataFrame, queries: DataFrame) -> DataFrame:
+def outputs_with_queries(outputs: DataFrame, queries: DataFrame, cfg: L.GuardConfig = L.GuardConfig()) -> DataFrame:
     """Outputs with non-null raw text, the completion and their query's text, domain and crisis flag."""
     q = routed(queries).select("query_id", "query", "domain", "confidence",
-                               guard.detect_crisis(F.col("query")).alias("query_is_crisis"))
+                               guard.detect_crisis(F.col("query"), cfg.crisis_phrases).alias("query_is_crisis"))
     return (outputs.where(F.col("raw_text").isNotNull())
             .select("output_id", "query_id", "generated_at", "raw_text",
                     guard.extract_completion(F.col("raw_text")).alias("completion"))
@@ -47,7 +47,7 @@ def outputs_with_queries(outputs: DataFrame, queries: DataFrame) -> DataFrame:
 
 def guard_v2(df: DataFrame, text_col: str = "completion", cfg: L.GuardConfig = L.GuardConfig()) -> DataFrame:
     """Clean, then crisis override, then domain disclaimer; flags whether any safety step fired."""
-    df = guard.clean_response(df, text_col, "_cleaned")
+    df = guard.clean_response(df, text_col, "_cleaned", cfg)
     crisis = F.coalesce(F.col("query_is_crisis"), F.lit(False))
     df = df.withColumn("_moderated", guard.crisis_override(F.col("_cleaned"), crisis, cfg.crisis_message))
     df = df.withColumn("response", guard.append_disclaimer(F.col("_moderated"), F.col("domain"), F.col("output_id"), cfg))
