@@ -6,10 +6,15 @@ a stratum without funnelling it through one task (a window partitioned only by
 a two-valued ``source`` would use two tasks), rows are bucketed by the top bits
 of the hash, bucket sizes are counted, cumulative offsets are computed on that
 small table and joined back, and each row is ranked only within its bucket.
+
+A split or a sample needs no ranks, only the rows at which it is cut. Those are
+found from the keys of the few buckets that hold a cut, and stored; every row is
+then compared with them where it lies, so no text is shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import reduce
 
@@ -17,6 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from qaforge.functions.text import seeded_hash
+from qaforge.session import new_run_dir
+from qaforge.sources import sinks
 
 HASH_BITS = 60
 
@@ -50,6 +57,41 @@ def exact_rank(df: DataFrame, key: str, strata: list[str], seed: int, salt: str,
     return joined.withColumn(rank_col, (F.col("_off") + local).cast("long")).drop("_h", "_b", "_off")
 
 
+def mark_first(df: DataFrame, key: str, stratum: str, seed: int, salt: str, cuts: Callable[[Column], dict[str, Column]],
+               bucket_bits: int = 12) -> DataFrame:
+    """Adds a boolean per cut: whether the row is among the first so many of its stratum, by a seeded hash of ``key``.
+
+    ``cuts`` gives the number of rows for each name, from the stratum's size. The
+    sizes are exact if ``key`` is unique; rows that share a key stay on one side of a
+    cut. A null stratum is one like any other.
+    """
+    hashed = seeded_hash(seed, salt, key)
+    keys = df.select(F.col(stratum).alias("_s"), hashed.alias("_h"), F.col(key).alias("_k")).withColumn(
+        "_b", F.shiftright("_h", HASH_BITS - bucket_bits))
+    counts = keys.groupBy("_s", "_b").agg(F.count(F.lit(1)).alias("_cnt"))
+    before = Window.partitionBy("_s").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    buckets = counts.select("_s", "_b", "_cnt", (F.sum("_cnt").over(before) - F.col("_cnt")).alias("_off"),
+                            F.sum("_cnt").over(Window.partitionBy("_s")).alias("_n"))
+    names = list(cuts(F.col("_n")))
+    wanted = buckets.select("_s", "_b", "_off", "_cnt", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("name"), F.least(k, F.col("_n")).cast("long").alias("k"))
+        for name, k in cuts(F.col("_n")).items()])).alias("_cut")).where(
+        (F.col("_cut.k") > F.col("_off")) & (F.col("_cut.k") <= F.col("_off") + F.col("_cnt")))
+    held = wanted.select(F.col("_s").alias("_ws"), F.col("_b").alias("_wb"), "_off", "_cut")
+    near = keys.join(held, F.col("_s").eqNullSafe(F.col("_ws")) & (F.col("_b") == F.col("_wb")))
+    rank = F.row_number().over(Window.partitionBy("_s", "_b", "_cut.name").orderBy("_h", "_k"))
+    last = near.withColumn("_rank", F.col("_off") + rank).where(F.col("_rank") == F.col("_cut.k")).groupBy(
+        F.col("_s").alias("_stratum")).agg(*[
+            F.max(F.when(F.col("_cut.name") == name, F.struct("_h", "_k"))).alias(f"_last_{name}") for name in names])
+    # One row per stratum. Stored, its true size is known when the join is planned.
+    spark = df.sparkSession
+    last = spark.read.parquet(sinks.write_table(last, new_run_dir(spark, "cuts"), spark))
+    joined = df.join(last, F.col(stratum).eqNullSafe(F.col("_stratum")), "left")
+    own = F.struct(hashed.alias("_h"), F.col(key).alias("_k"))
+    return joined.withColumns({name: F.coalesce(own <= F.col(f"_last_{name}"), F.lit(False)) for name in names}).drop(
+        "_stratum", *[f"_last_{name}" for name in names])
+
+
 def split_sizes(n, train_ratio: float = 0.8):
     """Exact split sizes for n rows: train = floor(n * ratio), validation = floor((n - train)/2)."""
     ratio = Fraction(str(train_ratio))
@@ -58,28 +100,27 @@ def split_sizes(n, train_ratio: float = 0.8):
     return train, val
 
 
-def stratified_split(df: DataFrame, key: str = "row_id", strata: tuple[str, ...] = ("source",),
+def stratified_split(df: DataFrame, key: str = "row_id", stratum: str = "source",
                      seed: int = 42, train_ratio: float = 0.8) -> DataFrame:
     """Adds ``split`` (train, validation, test) with exact sizes per stratum."""
-    ranked = exact_rank(df, key, list(strata), seed, "split", "_r", "_n")
-    train, val = split_sizes(F.col("_n"), train_ratio)
-    split = (F.when(F.col("_r") <= train, F.lit("train"))
-             .when(F.col("_r") <= train + val, F.lit("validation"))
-             .otherwise(F.lit("test")))
-    return ranked.withColumn("split", split).drop("_r", "_n")
+    def cuts(n: Column) -> dict[str, Column]:
+        train, val = split_sizes(n, train_ratio)
+        return {"_train": train, "_seen": train + val}
+
+    split = F.when(F.col("_train"), F.lit("train")).when(F.col("_seen"), F.lit("validation")).otherwise(F.lit("test"))
+    return mark_first(df, key, stratum, seed, "split", cuts).withColumn("split", split).drop("_train", "_seen")
 
 
 def balance_classes(df: DataFrame, key: str, class_col: str, classes: tuple[str, ...],
-                    cap: int = 7500, seed: int = 42) -> DataFrame:
-    """Draws ``k = min(smallest class, cap)`` rows of every class without replacement.
+                    cap: int | None = None, seed: int = 42) -> DataFrame:
+    """Draws as many rows of every class as the smallest has, ``cap`` at most, without replacement.
 
-    A class listed in ``classes`` but absent from the data makes k zero.
+    A class listed in ``classes`` but absent from the data leaves no rows.
     """
-    ranked = exact_rank(df, key, [class_col], seed, "balance", "_r", "_n")
     sizes = df.groupBy(class_col).agg(F.count(F.lit(1)).alias("n"))
     present = {r[class_col]: r["n"] for r in sizes.collect()}
-    k = min([present.get(c, 0) for c in classes] + [cap])
-    return ranked.where(F.col("_r") <= F.lit(k)).drop("_r", "_n")
+    k = min([present.get(c, 0) for c in classes] + ([] if cap is None else [cap]))
+    return mark_first(df, key, class_col, seed, "balance", lambda n: {"_drawn": F.lit(k)}).where("_drawn").drop("_drawn")
 
 
 def shuffle_positions(df: DataFrame, key: str, seed: int = 42, position_col: str = "position") -> DataFrame:

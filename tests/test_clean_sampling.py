@@ -65,3 +65,17 @@ def test_shuffle_positions_permutation(spark):
     df = spark.range(0, 57).select(F.col("id").alias("k"))
     pos = sorted(r.position for r in sampling.shuffle_positions(df, "k").collect())
     assert pos == list(range(1, 58))
+
+
+def test_split_shuffles_no_text(spark, tmp_path):
+    spark.range(0, 500).select(F.col("id").alias("row_id"), F.lit("a").alias("source"), F.repeat(F.lit("x"), 50).alias("answer")).write.parquet(f"{tmp_path}/t")
+    split = sampling.stratified_split(spark.read.parquet(f"{tmp_path}/t"))
+    assert split.where("split = 'train' and answer is not null").count() == 400
+    plan = split._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_balance_cap_is_optional(spark):
+    df = spark.range(0, 40).select(F.col("id").alias("k"), F.when(F.col("id") < 25, "x").otherwise("y").alias("c"))
+    assert sampling.balance_classes(df, "k", "c", ("x", "y")).count() == 30
+    assert sampling.balance_classes(df, "k", "c", ("x", "y"), cap=4).groupBy("c").count().where("count = 4").count() == 2
