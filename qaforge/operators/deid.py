@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from qaforge.functions import lexicons as L
-from qaforge.functions.text import WORD, regex_quote, strip_ws, unicode_regex
+from qaforge.functions.text import NO_WORD_BEFORE, WORD, regex_quote, strip_ws, unicode_regex
 
 SPAN_TYPE = T.StructType([
     T.StructField("start", T.IntegerType()),
@@ -265,15 +265,17 @@ def redact_pattern_only(df: DataFrame, fields=("question", "answer"), patterns=N
 
 def explode_spans(df: DataFrame, id_col: str, fields=("question", "answer"), suffix: str = "_spans",
                   keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per span: id, field, span fields and any ``keep`` columns."""
-    parts = []
-    for f in fields:
-        parts.append(df.select(F.col(id_col), *[F.col(k) for k in keep], F.lit(f).alias("field"),
-                               F.explode(F.col(f + suffix)).alias("s")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(id_col, *keep, "field", "s.label", "s.start", "s.end", "s.text", "s.term_id")
+    """One row per span: id, field, span fields and any ``keep`` columns.
+
+    The spans of all fields are exploded together, so the table is read once. An outer
+    explode is used because the optimizer turns an inner one into a filter below it,
+    which would find the spans a second time.
+    """
+    tagged = F.concat(*[F.transform(F.coalesce(F.col(f + suffix), _empty_spans()), lambda s: F.struct(
+        F.lit(f).alias("field"), s["label"].alias("label"), s["start"].alias("start"), s["end"].alias("end"),
+        s["text"].alias("text"), s["term_id"].alias("term_id"))) for f in fields])
+    return df.select(id_col, *keep, F.explode_outer(tagged).alias("s")).where("s.field IS NOT NULL").select(
+        id_col, *keep, "s.*")
 
 
 def audit_rows(spans: DataFrame, pattern_labels: tuple[str, ...], include_original: bool = False) -> DataFrame:
@@ -332,7 +334,7 @@ def gazetteer_spans(text: Column, gmap: dict[str, list[tuple[str, int, str]]]) -
     signs = [k for k in keys if k not in starts_word]
     alternation = "|".join(regex_quote(k) for k in sorted(starts_word, key=len, reverse=True))
     options = ([f"(?:{alternation})(?!{WORD})"] if starts_word else []) + [regex_quote(k) for k in signs]
-    first_words = "(?<!" + WORD + ")(?:" + "|".join(options) + ")"
+    first_words = NO_WORD_BEFORE + "(?:" + "|".join(options) + ")"
     words = F.regexp_extract_all(text, F.lit(first_words), F.lit(0))
     gaps = F.split(text, first_words, -1)
     pieces = F.zip_with(gaps, words, lambda gap, w: F.struct(F.length(gap).alias("gl"), w.alias("w")))

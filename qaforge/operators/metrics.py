@@ -43,14 +43,9 @@ def clipped_counts(items: DataFrame, key: str, cand: str, ref: str, orders: tupl
 
     ``items`` must be partitioned by ``key``; the aggregation then stays local.
     """
-    parts = []
-    for n in orders:
-        for side, col in (("c", cand), ("r", ref)):
-            parts.append(items.select(F.col(key), F.lit(n).alias("n"), F.lit(side).alias("side"),
-                                      F.explode(ngrams(F.col(col), n)).alias("g")))
-    grams = parts[0]
-    for p in parts[1:]:
-        grams = grams.unionByName(p)
+    tagged = [F.transform(ngrams(F.col(col), n), lambda g: F.struct(
+        F.lit(n).alias("n"), F.lit(side).alias("side"), g.alias("g"))) for n in orders for side, col in (("c", cand), ("r", ref))]
+    grams = items.select(key, F.explode_outer(F.concat(*tagged)).alias("x")).where("x.n IS NOT NULL").select(key, "x.*")
     per_gram = grams.groupBy(key, "n", "g").agg(F.count_if(F.col("side") == "c").alias("cc"),
                                                 F.count_if(F.col("side") == "r").alias("rc"))
     return per_gram.groupBy(key, "n").agg(F.sum(F.least("cc", "rc")).alias("m"), F.sum("cc").alias("d"))

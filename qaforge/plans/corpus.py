@@ -73,7 +73,7 @@ def prepared(valid: DataFrame, seed: int = 42) -> DataFrame:
     kept = valid.where("is_valid").select(
         "row_id", F.col("question_redacted").alias("question"), F.col("answer_redacted").alias("answer"),
         "source", "source_rank")
-    return sampling.stratified_split(kept, "row_id", ("source",), seed)
+    return sampling.stratified_split(kept, "row_id", "source", seed)
 
 
 def finetune_records(corpus: DataFrame, run_ts: str) -> DataFrame:
@@ -322,7 +322,8 @@ def _rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    rej = _rejects(spark, data_dir)
+    """Pairs rejected for the length of a text, by source and the field that failed."""
+    rej = _rejects(spark, data_dir).where("redaction_ok")
     field = F.when(F.col("reason").startswith("Question"), F.lit("question")).otherwise(F.lit("answer"))
     return rej.groupBy("source", field.alias("field")).agg(F.count(F.lit(1)).alias("n"))
 

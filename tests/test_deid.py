@@ -105,3 +105,15 @@ def test_gazetteer_whole_word_case_sensitive(spark):
             else:
                 pos = i + 1
     assert sorted(got) == sorted(want)
+
+
+def test_spans_of_both_fields_are_found_once(spark):
+    # The addresses are made up for this test.
+    df = spark.createDataFrame([(1, "ask a@example.com", "tell b@example.com"), (2, None, "nothing")], "row_id long, question string, answer string")
+    pats = deid.usable_patterns()
+    spans = df.select("row_id", *[deid.pattern_spans(F.col(f), pats).alias(f"{f}_spans") for f in ("question", "answer")])
+    found = deid.explode_spans(spans, "row_id").where("label = 'EMAIL'")
+    assert sorted((r.row_id, r.field, r.start, r.text) for r in found.collect()) == [
+        (1, "answer", 5, "b@example.com"), (1, "question", 4, "a@example.com")]
+    plan = deid.explode_spans(spans, "row_id")._jdf.queryExecution().optimizedPlan().toString()
+    assert not [step for step in plan.splitlines() if "Filter" in step and "regexp" in step]

@@ -67,3 +67,11 @@ def test_metric_summary_population_std(spark):
     assert got["bleu"].std == pytest.approx(1.0) and got["bleu"].n == 2
     assert got["empathy"].n == 1 and got["empathy"].mean == 1.0
     assert not math.isnan(got["empathy"].std)
+
+
+def test_ngrams_are_counted_in_one_pass(spark):
+    df = items(spark, [(1, "a b a c", "a b d")])
+    toks = df.select(df.columns[0], F.split(df.columns[1], " ").alias("c"), F.split(df.columns[2], " ").alias("r"))
+    counts = M.clipped_counts(toks, df.columns[0], "c", "r", (1, 2))
+    assert {(r.n, r.m, r.d) for r in counts.collect()} == {(1, 2, 4), (2, 1, 3)}
+    assert "Union" not in counts._jdf.queryExecution().optimizedPlan().toString()
