@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from qaforge.functions import lexicons as L
 from qaforge.functions.text import WORD_CHARS, SPACE, contains_any, seeded_hash, strip_ws
+from qaforge.operators.deid import fence
 from qaforge.operators.sampling import HASH_BITS
 
 UNK, BOS, EOS = 0, 1, 2
@@ -25,10 +26,19 @@ def _member(v: Column, path: str, json_type: str, cast: str) -> Column:
 
 
 def parse_finetune_lines(lines: DataFrame) -> DataFrame:
-    """Adds ``status`` ('ok' for a JSON object, else 'malformed') and the record's typed members."""
+    """Adds ``status`` ('ok' for a JSON object, else 'malformed') and the record's typed members.
+
+    Spark's parser ignores what follows the first value. So the line is parsed as the
+    first of two array elements, the second being the line's own digest: it only comes
+    out right when the line is one whole value. Of a repeated key the last value counts,
+    which is a setting of the session.
+    """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     stripped = strip_ws(F.col("line"))
-    v = F.try_parse_json(stripped)
-    is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT") & stripped.endswith("}"), F.lit(False))
+    pair = F.try_parse_json(F.concat(F.lit("["), stripped, F.lit(',"'), F.md5(stripped), F.lit('"]')))
+    v = F.try_variant_get(pair, "$[0]", "variant")
+    whole = F.try_variant_get(pair, "$[1]", "string") == F.md5(stripped)
+    is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT") & whole, F.lit(False))
     out = lines.withColumn("_v", v).withColumn("_ok", is_obj)
     ok = F.col("_ok")
     vv = F.col("_v")
@@ -40,7 +50,8 @@ def parse_finetune_lines(lines: DataFrame) -> DataFrame:
         "question_length": F.when(ok, _member(vv, "$.metadata.question_length", "BIGINT", "int")),
         "answer_length": F.when(ok, _member(vv, "$.metadata.answer_length", "BIGINT", "int")),
     }
-    return out.withColumns(fields).drop("_v", "_ok")
+    # Without the fence, later filters on the members would parse each line again.
+    return fence(out.withColumns(fields).drop("_v", "_ok"))
 
 
 def parse_qa_text(records: DataFrame) -> DataFrame:
@@ -115,15 +126,18 @@ def tokenize(text: Column) -> Column:
 
 
 def token_vocabulary(texts: DataFrame, text_col: str = "text", size: int = 32000) -> DataFrame:
-    """``(token, token_id, n)``: specials 0-2, then the most frequent tokens (ties by token).
+    """``(token, token_id, n)``: specials 0-2, then tokens by frequency (ties by token).
 
-    Counting is a partial-plus-final aggregation; only the top ``size`` rows
-    reach the single ordered task that assigns ids.
+    The most frequent tokens fill ``size``. Every character of the texts has an id as
+    well, so that any rarer token can be spelled. Counting is a partial-plus-final
+    aggregation; only these rows reach the single ordered task that assigns ids.
     """
     toks = texts.select(F.explode(tokenize(F.col(text_col))).alias("token")).where(~F.col("token").isin(*SPECIAL_TOKENS))
     counts = toks.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
     top = counts.orderBy(F.col("n").desc(), F.col("token")).limit(max(size - len(SPECIAL_TOKENS), 0))
-    ranked = top.withColumn("token_id", (F.row_number().over(Window.orderBy(F.col("n").desc(), F.col("token")))
+    letters = counts.select(F.explode(F.split("token", "")).alias("token")).distinct().join(counts, "token", "left")
+    kept = top.unionByName(letters.select("token", F.coalesce("n", F.lit(0)).alias("n"))).distinct()
+    ranked = kept.withColumn("token_id", (F.row_number().over(Window.orderBy(F.col("n").desc(), F.col("token")))
                                          + len(SPECIAL_TOKENS) - 1).cast("int"))
     specials = texts.sparkSession.createDataFrame([(t, i, 0) for i, t in enumerate(SPECIAL_TOKENS)],
                                                   "token string, token_id int, n long")
@@ -131,23 +145,22 @@ def token_vocabulary(texts: DataFrame, text_col: str = "text", size: int = 32000
 
 
 def encode_fixed_length(rows: DataFrame, vocab: DataFrame, key: str = "line_id", text_col: str = "text",
-                        label_col: str = "label", max_length: int = 1024, broadcast_limit: int = 2_000_000) -> DataFrame:
+                        label_col: str = "label", max_length: int = 1024) -> DataFrame:
     """Token ids truncated and right-padded with the end token, mask, labels and domain label.
 
     Rows are partitioned by key once; tokens are exploded, looked up and
-    regrouped per key inside each partition. The vocabulary is broadcast when
-    its row count is within ``broadcast_limit`` (it is capped by its size
-    parameter), otherwise joined by shuffle.
+    regrouped per key. A token that the vocabulary lacks is spelled by its characters.
     """
     parts = rows.select(key, label_col, text_col).repartition(key)
     toks = parts.select(key, F.posexplode(tokenize(F.col(text_col))).alias("pos", "token"))
-    n_vocab = vocab.count()
-    v = vocab.select("token", "token_id")
-    v = F.broadcast(v) if n_vocab <= broadcast_limit else v
-    ids = toks.join(v, "token", "left").select(key, "pos", F.coalesce("token_id", F.lit(UNK)).alias("tid"))
-    seqs = ids.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("pos", "tid"))).alias("_s"))
+    whole = toks.join(vocab.select("token", "token_id"), "token", "left")
+    pieces = whole.select(key, "pos", F.posexplode(
+        F.when(F.col("token_id").isNull(), F.split("token", "")).otherwise(F.array("token"))).alias("part", "token"))
+    ids = pieces.join(vocab.select("token", "token_id"), "token", "left").select(
+        key, "pos", "part", F.coalesce("token_id", F.lit(UNK)).alias("tid"))
+    seqs = ids.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("pos", "part", "tid"))).alias("_s"))
     enc = parts.select(key, label_col).join(seqs, key, "left")
-    real = F.slice(F.transform(F.coalesce(F.col("_s"), F.array().cast("array<struct<pos:int,tid:int>>")), lambda x: x["tid"]),
+    real = F.slice(F.transform(F.coalesce(F.col("_s"), F.array().cast("array<struct<pos:int,part:int,tid:int>>")), lambda x: x["tid"]),
                    1, max_length)
     n = F.size(real)
     pad = F.greatest(F.lit(max_length) - n, F.lit(0))

@@ -58,3 +58,27 @@ def test_encoding_laws(spark):
     assert enc[1].attention_mask == [1] * n + [0] * (1024 - n)
     assert enc[1].input_ids[n:] == [instruct.EOS] * (1024 - n)
     assert sum(enc[2].attention_mask) == 1024
+
+
+def test_line_must_be_one_object(spark):
+    # Deliberately corrupted lines, made up for this test.
+    vals = ['{"text": "a"} {"text": "b"}', '{"text": "a"},{"text": "b"}', '{"text": "a"}] {"b": 1}', '{"text": "a", "text": "b"}']
+    got = {r.line_id: r for r in instruct.parse_finetune_lines(lines(spark, vals)).collect()}
+    assert [got[i].status for i in range(4)] == ["malformed"] * 3 + ["ok"]
+    assert got[3].text == "b"
+
+
+def test_filters_do_not_parse_again(spark):
+    parsed = instruct.parse_qa_text(instruct.parse_finetune_lines(lines(spark, ["{}"]))).select("question", "answer")
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("parse_json" in step.lower() for step in plan.splitlines() if "Filter" in step) == 0
+
+
+def test_rare_tokens_are_spelled(spark):
+    rows = spark.createDataFrame([(1, "aa aa aa cab", 0)], "line_id long, text string, label int")
+    vocab = instruct.token_vocabulary(rows, size=4)
+    ids = {r.token: r.token_id for r in vocab.collect()}
+    assert set(ids) == {"<unk>", "<s>", "</s>", "aa", "a", "b", "c"} and sorted(ids.values()) == list(range(7))
+    got = instruct.encode_fixed_length(rows, vocab, max_length=8).first()
+    assert got.input_ids == [ids[t] for t in ["aa", "aa", "aa", "c", "a", "b", "</s>", "</s>"]]
+    assert got.attention_mask == [1] * 6 + [0] * 2
