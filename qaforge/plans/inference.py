@@ -1,9 +1,9 @@
 """Distributed batch inference with a caller-supplied model.
 
 ``apply_model`` runs a model over Arrow batches with ``mapInPandas``: the model
-is loaded once per task, applied to whole batches, and when a batch fails each
-of its rows is retried alone so one bad row is recorded (``success`` false and
-``error``) instead of failing the job.
+is loaded once per task and applied to whole batches. A batch that fails is halved until
+the bad rows stand alone; they are recorded (``success`` false and ``error``)
+instead of failing the job, at the cost of a few more calls per bad row.
 """
 
 from __future__ import annotations
@@ -28,20 +28,22 @@ def apply_model(df: DataFrame, key: str, input_col: str, loader: Callable[[], Mo
     schema = T.StructType([T.StructField(key, df.schema[key].dataType), T.StructField("success", T.BooleanType()),
                            T.StructField("error", T.StringType()), T.StructField("output", output_type)])
 
+    def scored(model: Model, b: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        try:
+            out = pd.Series(model(b[input_col]), index=b.index)
+        except Exception as exc:
+            if len(b) > 1:
+                yield from scored(model, b.iloc[:len(b) // 2])
+                yield from scored(model, b.iloc[len(b) // 2:])
+            else:
+                yield pd.DataFrame({key: b[key], "success": False, "error": f"{type(exc).__name__}: {exc}", "output": None})
+            return
+        yield pd.DataFrame({key: b[key], "success": True, "error": None, "output": out})
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = loader()
         for b in batches:
-            try:
-                out = pd.Series(model(b[input_col]), index=b.index)
-                yield pd.DataFrame({key: b[key], "success": True, "error": None, "output": out})
-            except Exception:
-                rows = []
-                for k, x in zip(b[key], b[input_col]):
-                    try:
-                        rows.append((k, True, None, model(pd.Series([x])).iloc[0]))
-                    except Exception as exc:
-                        rows.append((k, False, f"{type(exc).__name__}: {exc}", None))
-                yield pd.DataFrame(rows, columns=[key, "success", "error", "output"])
+            yield from scored(model, b)
 
     return df.select(key, input_col).mapInPandas(run, schema)
 

@@ -8,17 +8,20 @@ MLlib pipeline trained on the unbalanced training split.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qaforge.functions import lexicons as L
 from qaforge.operators import instruct, routing, sampling, stats
+from qaforge.plans import answering
 from qaforge.plans.answering import distinct_queries
 from qaforge.session import new_run_dir
 from qaforge.sources import sinks
 from qaforge.sources.tables import read_table
 
 CAP = 7500
+ROUTER_CONF = "qaforge.router.model"
 DOMAINS = (L.MENTAL_HEALTH, L.MEDICAL)
 
 
@@ -44,8 +47,8 @@ def instructions(lines: DataFrame) -> DataFrame:
     return instruct.instruction_rows(parsed(lines))
 
 
-def balanced_training(rows: DataFrame, cap: int = CAP, seed: int = 42) -> DataFrame:
-    """Exactly k = min(smaller domain, cap) training rows per domain, shuffled to positions 1..2k."""
+def balanced_training(rows: DataFrame, cap: int | None = None, seed: int = 42) -> DataFrame:
+    """As many training rows per domain as the smaller one has, ``cap`` at most, shuffled to positions from 1."""
     train = rows.where(F.col("split") == "train")
     bal = sampling.balance_classes(train, "line_id", "domain", DOMAINS, cap, seed)
     return sampling.shuffle_positions(bal, "line_id", seed)
@@ -68,7 +71,7 @@ def run_instruction_dataset(spark: SparkSession, lines: DataFrame, out_dir: str,
     sinks.write_table(templated(held).select("line_id", "split", "instruction", "input", "output", "domain", "label", "text"),
                       f"{out_dir}/heldout", spark, ["split"])
     sinks.write_table(rows.select("split", F.col("input").alias("question"), "label"), f"{out_dir}/router_rows", spark, ["split"])
-    summary = (rows.where(F.col("split") != "train").groupBy("split", "domain").agg(F.count(F.lit(1)).alias("n"))
+    summary = (rows.groupBy("split", "domain").agg(F.count(F.lit(1)).alias("n"))
                .unionByName(spark.read.parquet(train_path).groupBy("domain").agg(F.count(F.lit(1)).alias("n"))
                             .withColumn("split", F.lit("train_balanced")).select("split", "domain", "n")))
     sinks.write_report_json(spark, summary, f"{out_dir}/summary")
@@ -109,7 +112,7 @@ def balance_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shuffle_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return balanced_training(instructions(_lines(spark, data_dir))).select("line_id", "position")
+    return balanced_training(instructions(_lines(spark, data_dir)), CAP).select("line_id", "position")
 
 
 def chat_template_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +124,7 @@ def build_instruction_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _training_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return templated(balanced_training(instructions(_lines(spark, data_dir))))
+    return templated(balanced_training(instructions(_lines(spark, data_dir)), CAP))
 
 
 def token_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,17 +166,27 @@ def _train_router(spark: SparkSession, data_dir: str):
 
 
 def train_domain_router(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trains, keeps the best round by validation accuracy, saves the model and reports metrics."""
+    """Trains, keeps the best round by validation accuracy, saves the model and reports metrics.
+
+    The saved model becomes the router of the session, see :func:`predict_domain`.
+    """
     model, lab, folder = _train_router(spark, data_dir)
     held = lab.where(F.col("split").isin("validation", "test"))
+    spark.conf.set(ROUTER_CONF, f"{folder}/model")
     metrics = routing.evaluate_router(model, held, ["split"])
     path = sinks.write_report_json(spark, metrics, f"{folder}/metrics")
     return spark.read.schema(metrics.schema).json(path)
 
 
 def predict_domain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Routes each distinct non-blank live query with the router trained on the fine-tune lines."""
-    model, _, _ = _train_router(spark, data_dir)
+    """Routes each distinct non-blank live query with the saved router, or by keywords without one.
+
+    The setting ``qaforge.router.model`` names the folder of the saved model.
+    """
+    saved = spark.conf.get(ROUTER_CONF, None)
+    if not saved:
+        return answering.route_keywords(spark, data_dir).select("query_id", "domain", F.col("confidence").cast("double"))
+    model = PipelineModel.load(saved)
     q = distinct_queries(read_table(spark, data_dir, "user_queries")).where(~routing.is_blank(F.col("query")))
     scored = routing.predict(model, q.select("query_id", F.col("query").alias("question")))
     domain = F.when(F.col("prediction") == 0, F.lit(L.MENTAL_HEALTH)).otherwise(F.lit(L.MEDICAL))

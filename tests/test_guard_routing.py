@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from qaforge.functions import lexicons as L
 from qaforge.operators import guard, routing
+from qaforge.plans import answering, inference, training
 
 
 def one(spark, text, fn):
@@ -77,3 +78,48 @@ def test_router_beats_majority(spark, small_dir):
     assert metrics["test"].accuracy >= majority + 0.05
     for r in metrics.values():
         assert 0.0 <= r.precision <= 1.0 and 0.0 <= r.recall <= 1.0 and 0.0 <= r.f1 <= 1.0
+
+
+def test_word_boundary_beside_rare_letters(spark):
+    texts = ["\U0001D400die", "die\U0001D400", "édie", "\U0001F600die", "I die"]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    got = df.orderBy("i").select(guard.detect_crisis(F.col("t"), ("die",))).collect()
+    assert [r[0] for r in got] == [False, False, False, True, True]
+
+
+def test_guard_uses_its_settings(spark):
+    cfg = L.GuardConfig(promotion_patterns=(r"Buy now.*?\.",), crisis_phrases=("mayday",))
+    queries = spark.createDataFrame([(1, "mayday"), (2, "my knee")], "query_id long, query string")
+    outputs = spark.createDataFrame([(10 + i, i, "Buy now at the shop. Rest well.") for i in (1, 2)],
+                                    "output_id long, query_id long, raw_text string").withColumn("generated_at", F.current_timestamp())
+    got = {r.query_id: r for r in answering.guard_v2(answering.outputs_with_queries(outputs, queries, cfg), cfg=cfg).collect()}
+    assert got[1].response.startswith(L.CRISIS_MESSAGE)
+    assert got[2].response.startswith("Rest well.") and not got[2].query_is_crisis
+
+
+def test_routing_without_and_with_saved_model(spark, tiny_dir):
+    spark.conf.unset(training.ROUTER_CONF)
+    by_words = {r.query_id: (r.domain, r.confidence) for r in answering.route_keywords(spark, tiny_dir).collect()}
+    assert {r.query_id: (r.domain, r.confidence) for r in training.predict_domain(spark, tiny_dir).collect()} == by_words
+    training.train_domain_router(spark, tiny_dir)
+    scored = training.predict_domain(spark, tiny_dir).collect()
+    assert {r.query_id for r in scored} == set(by_words)
+    assert all(0.5 <= r.confidence <= 1 for r in scored) and any(r.confidence not in (0.5, 0.7) for r in scored)
+    spark.conf.unset(training.ROUTER_CONF)
+
+
+def test_bad_row_costs_few_model_calls(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    def loader():
+        def model(texts):
+            calls.add(1)
+            if texts.isna().any():
+                raise ValueError("no text")
+            return texts.str.upper()
+        return model
+
+    df = spark.range(0, 1000, 1, 1).select(F.col("id").alias("k"), F.when(F.col("id") != 500, "a").alias("t"))
+    got = inference.apply_model(df, "k", "t", loader).collect()
+    assert len(got) == 1000 and [r.k for r in got if not r.success] == [500] and {r.output for r in got if r.success} == {"A"}
+    assert calls.value <= 25
