@@ -122,8 +122,9 @@ def similar_lines(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
     """
     known = lines.filter(F.char_length("line") >= min_chars).withColumn("id", F.xxhash64("line"))
     n = F.char_length("line")
-    marked = known.select("id", _letter_parity(F.col("line")).alias("letters"), _segment_keys(F.col("line"), n, edits).alias("own"),
-                          _probe_keys(F.col("line"), n, edits).alias("sought"))
+    # Both sides of the join need the letters, which cost more than all keys; stored, they are counted once.
+    marked = stage(known.select("id", _letter_parity(F.col("line")).alias("letters"), _segment_keys(F.col("line"), n, edits).alias("own"),
+                                _probe_keys(F.col("line"), n, edits).alias("sought")), "line-keys")
     own = marked.select(F.explode("own").alias("key"), F.col("id").alias("a"), F.col("letters").alias("la"))
     sought = marked.select(F.explode("sought").alias("key"), F.col("id").alias("b"), F.col("letters").alias("lb"))
     pairs = own.join(sought, "key").filter(
