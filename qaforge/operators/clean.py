@@ -26,26 +26,25 @@ def _column_by_name(df: DataFrame, wanted: str) -> str:
     raise ValueError(f"no column named {wanted!r} in {df.columns}")
 
 
-def conform_counsel(df: DataFrame, source: str = MENTALCHAT, rank: int = 1) -> DataFrame:
-    """Counselling source: ``input`` becomes the question and ``output`` the answer."""
+def conform_source(df: DataFrame, source: str, rank: int, question: str = "question", answer: str = "answer") -> DataFrame:
+    """Any source as question-answer pairs; columns are matched ignoring case and padding of headers."""
     return df.select(
-        F.col("row_id").cast("long").alias("row_id"),
-        F.col(_column_by_name(df, "input")).alias("question"),
-        F.col(_column_by_name(df, "output")).alias("answer"),
+        F.col(_column_by_name(df, "row_id")).cast("long").alias("row_id"),
+        F.col(_column_by_name(df, question)).alias("question"),
+        F.col(_column_by_name(df, answer)).alias("answer"),
         F.lit(source).alias("source"),
         F.lit(rank).cast("int").alias("source_rank"),
     )
 
 
+def conform_counsel(df: DataFrame, source: str = MENTALCHAT, rank: int = 1) -> DataFrame:
+    """Counselling source: ``input`` becomes the question and ``output`` the answer."""
+    return conform_source(df, source, rank, "input", "output")
+
+
 def conform_faq(df: DataFrame, source: str = MEDQUAD, rank: int = 2) -> DataFrame:
-    """FAQ source: question and answer columns matched ignoring case and padding of headers."""
-    return df.select(
-        F.col("row_id").cast("long").alias("row_id"),
-        F.col(_column_by_name(df, "question")).alias("question"),
-        F.col(_column_by_name(df, "answer")).alias("answer"),
-        F.lit(source).alias("source"),
-        F.lit(rank).cast("int").alias("source_rank"),
-    )
+    """FAQ source, whose columns have the names of the pairs."""
+    return conform_source(df, source, rank)
 
 
 def union_sources(*frames: DataFrame) -> DataFrame:

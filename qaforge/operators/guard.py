@@ -62,11 +62,19 @@ def strip_promotions(df: DataFrame, src: str, dst: str, patterns=L.PROMOTION_PAT
     return df.drop(*[f"_{dst}_p{i}" for i in range(len(patterns) + 1)])
 
 
+def _sentences(text: Column) -> Column:
+    """The non-empty ``'. '``-separated pieces of a text, stripped."""
+    return F.filter(F.transform(F.split(text, r"\. ", -1), lambda s: strip_ws(s)), lambda s: s != "")
+
+
 def dedup_sentences(text: Column) -> Column:
-    """Drops repeated ``'. '``-separated sentences, keeping first occurrences in order."""
-    pieces = F.transform(F.split(text, r"\. ", -1), lambda s: strip_ws(s))
-    kept = F.array_distinct(F.filter(pieces, lambda s: s != ""))
-    return F.array_join(kept, ". ")
+    """Drops repeated sentences, keeping first occurrences in order."""
+    return F.array_join(F.array_distinct(_sentences(text)), ". ")
+
+
+def has_repeated_sentence(text: Column) -> Column:
+    pieces = _sentences(text)
+    return F.size(F.array_distinct(pieces)) < F.size(pieces)
 
 
 def repair_ending(text: Column) -> Column:
@@ -90,11 +98,23 @@ def format_lists(text: Column) -> Column:
 
 def clean_response(df: DataFrame, src: str, dst: str, cfg: L.GuardConfig = L.GuardConfig()) -> DataFrame:
     """Promotion stripping, sentence de-duplication, ending repair and list formatting."""
-    df = strip_promotions(df, src, f"_{dst}_s", cfg.promotion_patterns, cfg.click_here_pattern)
-    df = df.withColumn(f"_{dst}_d", dedup_sentences(F.col(f"_{dst}_s")))
-    df = df.withColumn(f"_{dst}_r", repair_ending(F.col(f"_{dst}_d")))
-    df = df.withColumn(dst, format_lists(F.col(f"_{dst}_r")))
-    return df.drop(f"_{dst}_s", f"_{dst}_d", f"_{dst}_r")
+    return clean_effects(df, src, dst, cfg).drop("promotions", "repeats", "repaired", "lists")
+
+
+def clean_effects(df: DataFrame, src: str, dst: str, cfg: L.GuardConfig = L.GuardConfig()) -> DataFrame:
+    """As :func:`clean_response`, with a flag per step: ``promotions``, ``repeats``, ``repaired``, ``lists``.
+
+    Each flag tells whether the step did something to what the steps before it left. A
+    promotion always has words, so white space alone doesn't count as one.
+    """
+    s, d, r = f"_{dst}_s", f"_{dst}_d", f"_{dst}_r"
+    df = strip_promotions(df, src, s, cfg.promotion_patterns, cfg.click_here_pattern)
+    df = df.withColumn(d, dedup_sentences(F.col(s)))
+    df = df.withColumn(r, repair_ending(F.col(d)))
+    df = df.withColumn(dst, format_lists(F.col(r)))
+    return df.withColumns({
+        "promotions": strip_ws(collapse_ws(F.col(src))) != F.col(s), "repeats": has_repeated_sentence(F.col(s)),
+        "repaired": F.col(r) != F.col(d), "lists": F.col(dst) != F.col(r)}).drop(s, d, r)
 
 
 def crisis_override(response: Column, query_is_crisis: Column, message: str = L.CRISIS_MESSAGE) -> Column:

@@ -109,7 +109,7 @@ def instruction_rows(parsed: DataFrame, key: str = "line_id", cfg: L.TrainingTex
                          "prefix": style_prefix(F.col("domain"), key, cfg)})
     return df.select(key, "split", instruction(F.col("domain"), cfg).alias("instruction"),
                      F.col("question").alias("input"), F.concat("prefix", "guided_answer").alias("output"),
-                     "domain", "label", "has_guidance", "guided_answer", "prefix")
+                     "domain", "label", "has_guidance", "guided_answer", "prefix", "answer")
 
 
 def chat_template(instruction_col: Column, input_col: Column, output_col: Column) -> Column:

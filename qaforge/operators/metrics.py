@@ -166,6 +166,13 @@ def judge_score(reply: Column, domain: Column, response: Column) -> Column:
     return F.when((domain == L.MENTAL_HEALTH) & response.isNotNull(), score).otherwise(F.lit(None).cast("double"))
 
 
+def judge_prompt(question: Column, response: Column, template: str = L.EMPATHY_JUDGE_PROMPT) -> Column:
+    """The rubric with both texts put in as they are; a missing question is left empty."""
+    before, rest = template.split("{question}")
+    between, after = rest.split("{response}")
+    return F.concat(F.lit(before), F.coalesce(question, F.lit("")), F.lit(between), response, F.lit(after))
+
+
 # --------------------------------------------------------------------------- summaries
 
 OVERLAP_METRICS = (("bleu", "bleu_score"), ("rouge", "rouge_score"), ("precision", "precision"),

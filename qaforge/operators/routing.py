@@ -55,12 +55,12 @@ def router_pipeline(family: str = "nb", num_features: int = 1 << 18, reg_param:
 
 
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """Adds ``prediction`` (0 mental health, 1 medical; ties to 0) and ``probability`` of it."""
+    """Adds ``prediction`` (0 mental health, 1 medical; ties to 0), ``probability`` of it and ``p_medical``."""
     scored = model.transform(df)
     probs = vector_to_array(F.col("_prob"))
     p0, p1 = F.get(probs, 0), F.get(probs, 1)
     pred = F.when(p1 > p0, F.lit(1)).otherwise(F.lit(0))
-    out = scored.withColumns({"prediction": pred, "probability": F.greatest(p0, p1)})
+    out = scored.withColumns({"prediction": pred, "probability": F.greatest(p0, p1), "p_medical": p1})
     return out.drop("_tokens", "_tf", "_features", "_raw", "_prob", "_pred")
 
 

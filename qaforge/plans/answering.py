@@ -35,19 +35,24 @@ def routed(queries: DataFrame) -> DataFrame:
     return route_rows(distinct_queries(queries))
 
 
-def outputs_with_queries(outputs: DataFrame, queries: DataFrame, cfg: L.GuardConfig = L.GuardConfig()) -> DataFrame:
+def outputs_with_queries(outputs: DataFrame, queries: DataFrame, cfg: L.GuardConfig = L.GuardConfig(),
+                         keep: tuple[str, ...] = ()) -> DataFrame:
     """Outputs with non-null raw text, the completion and their query's text, domain and crisis flag."""
     q = routed(queries).select("query_id", "query", "domain", "confidence",
                                guard.detect_crisis(F.col("query"), cfg.crisis_phrases).alias("query_is_crisis"))
     return (outputs.where(F.col("raw_text").isNotNull())
-            .select("output_id", "query_id", "generated_at", "raw_text",
+            .select("output_id", "query_id", "generated_at", "raw_text", *keep,
                     guard.extract_completion(F.col("raw_text")).alias("completion"))
             .join(q, "query_id", "left"))
 
 
 def guard_v2(df: DataFrame, text_col: str = "completion", cfg: L.GuardConfig = L.GuardConfig()) -> DataFrame:
     """Clean, then crisis override, then domain disclaimer; flags whether any safety step fired."""
-    df = guard.clean_response(df, text_col, "_cleaned", cfg)
+    return guard_cleaned(guard.clean_response(df, text_col, "_cleaned", cfg), cfg)
+
+
+def guard_cleaned(df: DataFrame, cfg: L.GuardConfig = L.GuardConfig()) -> DataFrame:
+    """The safety steps of :func:`guard_v2` on the cleaned text in ``_cleaned``."""
     crisis = F.coalesce(F.col("query_is_crisis"), F.lit(False))
     df = df.withColumn("_moderated", guard.crisis_override(F.col("_cleaned"), crisis, cfg.crisis_message))
     df = df.withColumn("response", guard.append_disclaimer(F.col("_moderated"), F.col("domain"), F.col("output_id"), cfg))
@@ -154,6 +159,35 @@ def crisis_rate_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.withColumn("crisis_rate", F.col("n_crisis") / F.col("n_queries"))
 
 
+def crisis_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chat sessions with crisis language, and how many of their crisis queries got no response."""
+    q, o = _tables(spark, data_dir)
+    unique = distinct_queries(q).select("query_id", "session_id", "received_at", guard.detect_crisis(F.col("query")).alias("is_crisis"))
+    responded = o.where(F.col("raw_text").isNotNull()).select("query_id").distinct().withColumn("responded", F.lit(True))
+    at = F.when(F.col("is_crisis"), F.col("received_at"))
+    return unique.join(responded, "query_id", "left").groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("n_queries"), F.count_if("is_crisis").alias("n_crisis"),
+        F.min(at).alias("first_crisis_at"), F.max(at).alias("last_crisis_at"),
+        F.count_if(F.col("is_crisis") & F.col("responded").isNull()).alias("n_unanswered")).where("n_crisis > 0")
+
+
+def guard_effects_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many responses of each model version every guard step had to change."""
+    q, o = _tables(spark, data_dir)
+    cleaned = guard.clean_effects(outputs_with_queries(o, q, keep=("model_version",)), "completion", "_cleaned")
+    guarded = guard_cleaned(cleaned)
+    effects = {"n_promotions": F.col("promotions"), "n_repeats": F.col("repeats"), "n_repaired": F.col("repaired"), "n_lists": F.col("lists"),
+               "n_crisis": F.col("query_is_crisis"), "n_safety": F.col("domain").isNotNull() & F.col("safety_applied")}
+    counts = {"n_outputs": F.lit(True), "n_null": F.col("raw_text").isNull(), "n_cut": F.col("finish_reason") == "length"}
+
+    def sums(df: DataFrame, flags: dict) -> DataFrame:
+        return df.groupBy("model_version").agg(*[F.count_if(flags[c]).alias(c) if c in flags else F.lit(0).cast("long").alias(c)
+                                                 for c in (*counts, *effects)])
+
+    both = sums(o, counts).unionByName(sums(guarded, effects))
+    return both.groupBy("model_version").agg(*[F.sum(c).alias(c) for c in (*counts, *effects)])
+
+
 def latest_outputs(outputs: DataFrame) -> DataFrame:
     """Each query's latest generation by generated_at, ties to the larger output_id."""
     w = Window.partitionBy("query_id").orderBy(F.col("generated_at").desc_nulls_last(), F.col("output_id").desc())

@@ -21,6 +21,7 @@ from qaforge.functions import lexicons as L
 from qaforge.operators import clean, deid, sampling, stats
 from qaforge.session import new_run_dir
 from qaforge.sources import sinks
+from qaforge.sources.files import SourceFiles, read_source
 from qaforge.sources.tables import read_table
 
 FIELDS = ("question", "answer")
@@ -63,6 +64,13 @@ def without_originals(red: DataFrame) -> DataFrame:
         f"{f}_spans": F.transform(f"{f}_spans", lambda s: s.withField("text", F.lit(None).cast("string"))) for f in FIELDS})
 
 
+def withheld(valid: DataFrame) -> DataFrame:
+    """The rows that validation keeps out of the corpus, with the stage that did and its reason, without their texts."""
+    return valid.where(~F.col("is_valid")).select(
+        "row_id", "source", "source_rank", F.when(F.col("redaction_ok"), "length").otherwise("redaction").alias("stage"), "reason",
+        F.length("question_redacted").alias("question_length"), F.length("answer_redacted").alias("answer_length"))
+
+
 def quarantined(red: DataFrame, source: str = "source") -> DataFrame:
     """Rows whose redaction failed, without their texts."""
     return red.where(~F.col("redaction_ok")).select("row_id", source, F.lit("Redaction failed").alias("reason"))
@@ -120,7 +128,20 @@ class CorpusRun:
 
 def run_corpus_preparation(spark: SparkSession, counsel: DataFrame, faq: DataFrame, out_dir: str,
                            patterns=L.PII_PATTERNS, seed: int = 42) -> CorpusRun:
-    """The whole preparation job, writing every output under ``out_dir``.
+    """The preparation job over the two standard sources."""
+    return run_preparation(spark, clean.conform_qa_sources(counsel, faq), (L.MENTALCHAT, L.MEDQUAD), out_dir, patterns, seed)
+
+
+def run_preparation_from_files(spark: SparkSession, sources: list[SourceFiles], out_dir: str,
+                               patterns=L.PII_PATTERNS, seed: int = 42) -> CorpusRun:
+    """The preparation job over source files; of equal pairs the one of the earliest source stays."""
+    pairs = [clean.conform_source(read_source(spark, s), s.name, rank, s.question, s.answer) for rank, s in enumerate(sources, 1)]
+    return run_preparation(spark, clean.union_sources(*pairs), tuple(s.name for s in sources), out_dir, patterns, seed)
+
+
+def run_preparation(spark: SparkSession, conf: DataFrame, names: tuple[str, ...], out_dir: str,
+                    patterns=L.PII_PATTERNS, seed: int = 42) -> CorpusRun:
+    """The whole preparation job over conformed pairs of the named sources, writing every output under ``out_dir``.
 
     Outputs: ``corpus`` (Parquet by split), ``finetune_jsonl`` and ``csv`` (one
     folder per split), ``statistics``, ``stage_counts``, ``quarantine`` (rejected
@@ -132,7 +153,6 @@ def run_corpus_preparation(spark: SparkSession, counsel: DataFrame, faq: DataFra
     if not usable:
         raise ValueError("no usable identifier pattern; nothing read")
     run_ts = run_timestamp()
-    conf = clean.conform_qa_sources(counsel, faq)
     dedup = clean.dedup_keep_first(clean.drop_incomplete(conf))
     staged_path = sinks.write_table(without_originals(validated(anonymized(dedup, usable))), f"{out_dir}/_staged", spark)
     staged = spark.read.parquet(staged_path)
@@ -142,16 +162,13 @@ def run_corpus_preparation(spark: SparkSession, counsel: DataFrame, faq: DataFra
     corpus = spark.read.parquet(corpus_path).select("row_id", "question", "answer", "source", "split")
 
     labels = tuple(p.label for p in usable)
-    quarantine = staged.where(~F.col("is_valid")).select("row_id", "source", "source_rank", "reason",
-                                                         F.length("question_redacted").alias("question_length"),
-                                                         F.length("answer_redacted").alias("answer_length"))
-    sinks.write_table(quarantine, f"{out_dir}/quarantine", spark)
+    quarantine = spark.read.parquet(sinks.write_table(withheld(staged), f"{out_dir}/quarantine", spark))
     audit = deid.audit_rows(deid.explode_spans(staged, "row_id", FIELDS), labels)
     sinks.write_table(audit, f"{out_dir}/redaction_audit", spark)
 
     st = stats.corpus_stats(corpus).withColumn("generated_at", F.lit(run_ts))
     sinks.write_report_json(spark, st, f"{out_dir}/statistics")
-    sc = stats.stage_counts(spark, conf, staged)
+    sc = stats.stage_counts(spark, conf, staged, names)
     sinks.write_report_json(spark, sc, f"{out_dir}/stage_counts")
     report = spark.createDataFrame([(p.label, p.is_valid, p.problem) for p in checked],
                                    "label string, is_valid boolean, problem string")
@@ -275,6 +292,13 @@ def prepare_qa_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.corpus
 
 
+def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs that the preparation job withheld from the corpus, as it wrote them."""
+    counsel, faq = load_sources(spark, data_dir)
+    run = run_corpus_preparation(spark, counsel, faq, new_run_dir(spark, "quarantine_rows"))
+    return run.quarantine.select("row_id", "source", "stage", "reason")
+
+
 def split_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     _, corpus = _lazy_prepared(spark, data_dir)
     return stats.split_source_counts(corpus)

@@ -8,11 +8,17 @@ than failing the job.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from qaforge.functions import lexicons as L
+from qaforge.operators import guard, instruct, routing, sampling
 from qaforge.operators import metrics as M
-from qaforge.operators import sampling
+from qaforge.plans.answering import guard_v2
+from qaforge.plans.inference import Model, apply_model
 from qaforge.session import new_run_dir
 from qaforge.sources import sinks
 from qaforge.sources.tables import read_table
@@ -30,14 +36,14 @@ def normalized(items: DataFrame) -> DataFrame:
                               "norm_reference": M.normalize_text(F.col("reference_answer"))})
 
 
-def score_items(items: DataFrame) -> DataFrame:
-    """One row per item with success, error and the six scores (failed rows: 0.0 and null empathy)."""
+def score_items(items: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per item with success, error and the six scores (failed rows: 0.0 and null empathy), and the columns in ``keep``."""
     norm = normalized(items)
     ok = norm.where(F.col("generated_response").isNotNull())
     bleu = M.bleu_blend(ok, KEY, "norm_response", "norm_reference")
     rouge = M.rouge1(ok, KEY, "norm_response", "norm_reference")
     p, r, f1 = M.keyword_prf(F.col("norm_response"), F.col("norm_reference"))
-    base = norm.select(KEY, "domain", "question", "generated_response", "reference_answer",
+    base = norm.select(KEY, "domain", "question", "generated_response", "reference_answer", *keep,
                        F.col("generated_response").isNotNull().alias("success"),
                        p.alias("precision"), r.alias("recall"), f1.alias("f1"),
                        M.judge_score(F.col("judge_reply"), F.col("domain"), F.col("generated_response")).alias("empathy_score"))
@@ -52,7 +58,7 @@ def score_items(items: DataFrame) -> DataFrame:
         F.when(s, F.col("recall")).otherwise(0.0).alias("recall"),
         F.when(s, F.col("f1")).otherwise(0.0).alias("f1"),
         F.when(s, F.col("empathy_score")).alias("empathy_score"),
-        "question", "generated_response", "reference_answer")
+        "question", "generated_response", "reference_answer", *keep)
 
 
 RESULT_COLUMNS = [KEY, "domain", "success", "error", "bleu_score", "rouge_score", "precision", "recall", "f1", "empathy_score"]
@@ -64,24 +70,68 @@ def review_sample(results: DataFrame, n: int = 100) -> DataFrame:
     return top.select(F.col("rank").cast("int"), KEY, "question", "generated_response", "reference_answer", "domain", "empathy_score")
 
 
-def run_evaluation(spark: SparkSession, items: DataFrame, out_dir: str, review_n: int = 100) -> DataFrame:
+def run_evaluation(spark: SparkSession, items: DataFrame, out_dir: str, review_n: int = 100, keep: tuple[str, ...] = ()) -> DataFrame:
     """Scores all items and writes results, summary, domain counts and the review sample as JSON."""
-    scored_path = sinks.write_table(score_items(items), f"{out_dir}/_scored", spark)
+    scored_path = sinks.write_table(score_items(items, keep), f"{out_dir}/_scored", spark)
     scored = spark.read.parquet(scored_path)
-    results = scored.select(*RESULT_COLUMNS)
-    sinks.write_report_json(spark, results, f"{out_dir}/results")
+    results = scored.select(*RESULT_COLUMNS, *keep)
+    sinks.write_report_json(spark, results, f"{out_dir}/results", one_file=False)
     sinks.write_report_json(spark, M.metric_summary(results), f"{out_dir}/metric_summary")
     sinks.write_report_json(spark, M.domain_distribution(items), f"{out_dir}/domain_distribution")
     sinks.write_report_json(spark, review_sample(scored, review_n), f"{out_dir}/manual_review")
     return results
 
 
+def answer_questions(pairs: DataFrame, loader: Callable[[], Model]) -> DataFrame:
+    """Evaluation items from ``line_id, question, answer``: each question routed, answered by a model and guarded.
+
+    A question that the model fails on keeps a null response.
+    """
+    _, _, domain, confidence = routing.route_keywords(F.col("question"))
+    asked = pairs.select("line_id", "question", "answer", domain.alias("domain"), confidence.cast("double").alias("confidence"))
+    asked = asked.withColumn("prompt", guard.inference_prompt(F.col("question"), F.col("domain")))
+    out = apply_model(asked, "line_id", "prompt", loader, keep=("question", "answer", "domain", "confidence"))
+    guarded = guard_v2(out.select("*", F.col("line_id").alias("output_id"), guard.extract_completion(F.col("output")).alias("completion"),
+                                  guard.detect_crisis(F.col("question")).alias("query_is_crisis")))
+    answered = F.col("output").isNotNull()
+    return guarded.select(
+        F.col("line_id").alias(KEY), "domain", "question", F.when(answered, F.col("response")).alias("generated_response"),
+        F.col("answer").alias("reference_answer"), F.lit(None).cast("string").alias("judge_reply"), "confidence",
+        F.when(answered, F.col("safety_applied")).otherwise(False).alias("safety_applied"))
+
+
 # --------------------------------------------------------------------------- reports
 
 def evaluate_generated_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_evaluation(spark, _items(spark, data_dir), new_run_dir(spark, "evaluate_generated_responses"))
 
 
+def echo_model() -> Model:
+    """A stand-in that needs no weights: the prompt, followed by the question in it."""
+    def answer(prompts: pd.Series) -> pd.Series:
+        return prompts.map(lambda p: p + p.split("\n\nQuery: ", 1)[1].removesuffix(" [/INST]"))
+
+    return answer
+
+
+def evaluate_test_files(spark: SparkSession, data_dir: str, loader: Callable[[], Model] = echo_model) -> DataFrame:
+    """Answers the questions of the test split with a model and scores the guarded responses."""
+    lines = read_table(spark, data_dir, "ft_lines").where("split = 'test'")
+    folder = new_run_dir(spark, "evaluate_test_files")
+    answers = answer_questions(instruct.parse_qa_text(instruct.parse_finetune_lines(lines)), loader)
+    # Scoring reads the items several times; the model must run once.
+    items = spark.read.parquet(sinks.write_table(answers, f"{folder}/answers", spark)).withColumn("response", F.col("generated_response"))
+    results = run_evaluation(spark, items, folder, keep=("confidence", "response", "safety_applied"))
+    return results.select(F.col(KEY).alias("line_id"), "domain", "confidence", "response", "safety_applied",
+                          "bleu_score", "rouge_score", "precision", "recall", "f1", "empathy_score")
+
+
+def judge_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The empathy judge's prompt for each mental-health answer."""
+    items = _items(spark, data_dir).where((F.col("domain") == L.MENTAL_HEALTH) & F.col("generated_response").isNotNull())
+    return items.select(KEY, M.judge_prompt(F.col("question"), F.col("generated_response")).alias("prompt"))
+
+
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalized(_items(spark, data_dir)).select(KEY, "norm_response", "norm_reference")
 

@@ -23,11 +23,17 @@ Model = Callable[[pd.Series], pd.Series]
 
 
 def apply_model(df: DataFrame, key: str, input_col: str, loader: Callable[[], Model],
-                output_type: T.DataType = T.StringType()) -> DataFrame:
-    """``key, success, error, output`` for every row; ``loader()`` builds the model once per task."""
-    schema = T.StructType([T.StructField(key, df.schema[key].dataType), T.StructField("success", T.BooleanType()),
+                output_type: T.DataType = T.StringType(), keep: tuple[str, ...] = ()) -> DataFrame:
+    """``key, success, error, output`` for every row; ``loader()`` builds the model once per task.
+
+    Columns named in ``keep`` come along, so that no join has to bring them back.
+    """
+    schema = T.StructType([df.schema[key], *[df.schema[c] for c in keep], T.StructField("success", T.BooleanType()),
                            T.StructField("error", T.StringType()), T.StructField("output", output_type)])
 
+    def own(b: pd.DataFrame) -> dict[str, pd.Series]:
+        return {c: b[c] for c in (key, *keep)}
+
     def scored(model: Model, b: pd.DataFrame) -> Iterator[pd.DataFrame]:
         try:
             out = pd.Series(model(b[input_col]), index=b.index)
@@ -36,16 +42,16 @@ def apply_model(df: DataFrame, key: str, input_col: str, loader: Callable[[], Mo
                 yield from scored(model, b.iloc[:len(b) // 2])
                 yield from scored(model, b.iloc[len(b) // 2:])
             else:
-                yield pd.DataFrame({key: b[key], "success": False, "error": f"{type(exc).__name__}: {exc}", "output": None})
+                yield pd.DataFrame({**own(b), "success": False, "error": f"{type(exc).__name__}: {exc}", "output": None})
             return
-        yield pd.DataFrame({key: b[key], "success": True, "error": None, "output": out})
+        yield pd.DataFrame({**own(b), "success": True, "error": None, "output": out})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = loader()
         for b in batches:
             yield from scored(model, b)
 
-    return df.select(key, input_col).mapInPandas(run, schema)
+    return df.select(*dict.fromkeys((key, *keep, input_col))).mapInPandas(run, schema)
 
 
 def keyword_router_model() -> Model:

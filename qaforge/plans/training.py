@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 
 from qaforge.functions import lexicons as L
 from qaforge.operators import instruct, routing, sampling, stats
-from qaforge.plans import answering
+from qaforge.plans import answering, corpus
 from qaforge.plans.answering import distinct_queries
 from qaforge.session import new_run_dir
 from qaforge.sources import sinks
+from qaforge.sources.files import read_lines
 from qaforge.sources.tables import read_table
 
 CAP = 7500
 ROUTER_CONF = "qaforge.router.model"
+# The folder whose lines the session's own router was trained on.
+ROUTER_DATA_CONF = "qaforge.router.data"
 DOMAINS = (L.MENTAL_HEALTH, L.MEDICAL)
 
 
@@ -173,6 +176,7 @@ def train_domain_router(spark: SparkSession, data_dir: str) -> DataFrame:
     model, lab, folder = _train_router(spark, data_dir)
     held = lab.where(F.col("split").isin("validation", "test"))
     spark.conf.set(ROUTER_CONF, f"{folder}/model")
+    spark.conf.set(ROUTER_DATA_CONF, data_dir)
     metrics = routing.evaluate_router(model, held, ["split"])
     path = sinks.write_report_json(spark, metrics, f"{folder}/metrics")
     return spark.read.schema(metrics.schema).json(path)
@@ -198,6 +202,42 @@ def _router_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return rs.where(stats.usable_logits(F.col("logits"))).withColumn("prediction", stats.argmax2(F.col("logits")))
 
 
+def router_predictions_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out lines scored by the saved router, next to the logged scores of the same lines.
+
+    Without a router for these lines, the training job runs first.
+    """
+    if not spark.conf.get(ROUTER_CONF, None) or spark.conf.get(ROUTER_DATA_CONF, data_dir) != data_dir:
+        train_domain_router(spark, data_dir)
+    held = label_domain(spark, data_dir).where(F.col("split").isin("validation", "test"))
+    scored = routing.predict(PipelineModel.load(spark.conf.get(ROUTER_CONF)), held)
+    logged = _router_scores(spark, data_dir).groupBy(F.col("example_id").alias("line_id")).agg(
+        F.count(F.lit(1)).alias("n_logged"), F.sum("prediction").alias("n_logged_medical"))
+    return scored.join(logged, "line_id", "left").select(
+        "line_id", "split", "label", "p_medical", (F.col("p_medical") > 0.5).cast("int").alias("prediction"),
+        F.coalesce("n_logged", F.lit(0)).cast("long").alias("n_logged"), F.coalesce("n_logged_medical", F.lit(0)).cast("long").alias("n_logged_medical"))
+
+
+def run_training_texts(spark: SparkSession, jsonl_dir: str, out_dir: str) -> DataFrame:
+    """Chat-format texts of all records in a folder of JSON lines with one subfolder per split, written by split.
+
+    Lines that are no JSON object are reported with file and line number in ``malformed_lines``.
+    """
+    recs = records(read_lines(spark, jsonl_dir))
+    sinks.write_table(recs.where(F.col("status") != "ok").select("split", "file_path", "line_no"), f"{out_dir}/malformed_lines", spark)
+    # Choices of wording follow the text alone, so that they don't depend on how the files were written.
+    rows = instruct.instruction_rows(instruct.parse_qa_text(recs).withColumn("line_id", F.xxhash64("text")))
+    texts = templated(rows).select("split", "domain", "label", F.col("input").alias("question"), "answer", "text")
+    return spark.read.parquet(sinks.write_table(texts, f"{out_dir}/texts", spark, ["split"])).select(*texts.columns)
+
+
+def train_from_exported_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepares the corpus, exports it as JSON lines and builds training texts from the files."""
+    folder = new_run_dir(spark, "train_from_exported_corpus")
+    corpus.run_corpus_preparation(spark, *corpus.load_sources(spark, data_dir), f"{folder}/corpus")
+    return run_training_texts(spark, sinks.latest_version(spark, f"{folder}/corpus/finetune_jsonl"), folder)
+
+
 def router_classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.classification_metrics(_router_scores(spark, data_dir), ["split", "epoch"])
 

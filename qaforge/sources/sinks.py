@@ -136,11 +136,11 @@ def read_split_csv(spark: SparkSession, folder: str) -> DataFrame:
     return df.select("split", "question", "answer", "source")
 
 
-def write_report_json(spark: SparkSession, df: DataFrame, folder: str) -> str:
-    """Writes a small report table as JSON lines (one file), null fields kept."""
+def write_report_json(spark: SparkSession, df: DataFrame, folder: str, one_file: bool = True) -> str:
+    """Writes a table as JSON lines, null fields kept; one file is for small reports only."""
     version = new_version()
     target = f"{folder}/{version}"
-    df.coalesce(1).write.mode("errorifexists").option("ignoreNullFields", "false").json(target)
+    (df.coalesce(1) if one_file else df).write.mode("errorifexists").option("ignoreNullFields", "false").json(target)
     publish_version(spark, folder, version)
     return target
 
