@@ -201,3 +201,12 @@ def test_archive_records_are_linked(spark):
         assert r.refers_to == "<urn:uuid:1>" and r.block_digest == warc.digest(r.block.encode())
         assert r.payload_digest == warc.digest(http.partition(b"\r\n\r\n")[2])
         assert re.search(rf"Content-Length: {len(r.block.encode())}$", r.headers)
+
+
+def test_item_repeated_across_the_corpus_is_found(spark):
+    """An item that stands in every third passage is as visible as a rare one."""
+    item = "seven brown otters carry wet stones across the silent northern river before winter closes every hidden crossing"
+    filler = [" ".join(f"w{(i * 37 + k * k) % 900}" for k in range(60)) for i in range(300)]
+    rows = [(i, f"{t} {item} {t}" if i % 2 else t) for i, t in enumerate(filler)]
+    found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(5, item)], "item_id long, text string"))
+    assert {r.doc_id: r.item_ids for r in found.collect()} == {i: [5] if i % 2 else [] for i, _ in rows}
