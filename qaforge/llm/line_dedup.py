@@ -4,7 +4,7 @@ Similar lines are found by a segment-partition join. A line is cut into
 ``max_edits + 1`` segments; a line within that many edits must hold one of them
 unchanged, at nearly the same place. So every line is indexed by its segments and
 looked up by the substrings that could match a segment of a line of its own length
-or slightly less. Pairs whose letter counts differ too much are discarded in the
+or slightly less. Pairs whose words differ too much are discarded in the
 join; the rest are verified by a banded, bit-parallel edit distance.
 """
 
@@ -45,10 +45,13 @@ def _probe_keys(line: Column, n: Column, edits: int) -> Column:
     return F.array(*keys)
 
 
-def _letter_parity(line: Column) -> Column:
-    """A bit per class of characters: whether the line holds an odd number of them. An edit flips two at most."""
-    return F.aggregate(F.split(line, ""), F.lit(0), lambda s, c: s.bitwiseXOR(
-        F.call_function("shiftleft", F.lit(1), (F.ascii(c) % 31).cast("int"))))
+def _word_parity(line: Column) -> Column:
+    """A bit per class of words: whether the line holds an odd number of them.
+
+    An edit flips three at most, as when a new blank makes two words of one.
+    """
+    return F.aggregate(F.split(line, " "), F.lit(0).cast("bigint"), lambda s, w: s.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(w), F.lit(64)))))
 
 
 def _shared_start(a: Column, b: Column) -> Column:
@@ -122,13 +125,13 @@ def similar_lines(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
     """
     known = lines.filter(F.char_length("line") >= min_chars).withColumn("id", F.xxhash64("line"))
     n = F.char_length("line")
-    # Both sides of the join need the letters, which cost more than all keys; stored, they are counted once.
-    marked = stage(known.select("id", _letter_parity(F.col("line")).alias("letters"), _segment_keys(F.col("line"), n, edits).alias("own"),
+    # Both sides of the join need them; stored, they are made once.
+    marked = stage(known.select("id", _word_parity(F.col("line")).alias("words"), _segment_keys(F.col("line"), n, edits).alias("own"),
                                 _probe_keys(F.col("line"), n, edits).alias("sought")), "line-keys")
-    own = marked.select(F.explode("own").alias("key"), F.col("id").alias("a"), F.col("letters").alias("la"))
-    sought = marked.select(F.explode("sought").alias("key"), F.col("id").alias("b"), F.col("letters").alias("lb"))
+    own = marked.select(F.explode("own").alias("key"), F.col("id").alias("a"), F.col("words").alias("wa"))
+    sought = marked.select(F.explode("sought").alias("key"), F.col("id").alias("b"), F.col("words").alias("wb"))
     pairs = own.join(sought, "key").filter(
-        (F.col("a") != F.col("b")) & (F.bit_count(F.col("la").bitwiseXOR(F.col("lb"))) <= 2 * edits))
+        (F.col("a") != F.col("b")) & (F.bit_count(F.col("wa").bitwiseXOR(F.col("wb"))) <= 3 * edits))
     pairs = stage(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = stage(known.join(stage(ids, "line-ids"), "id", "left_semi").select("id", "line", "place"), "line-texts")
