@@ -127,6 +127,14 @@ def _close(stack: list[Element]) -> None:
     parent.add(lines, tag in SPACED and not nested)
 
 
+def _hides(attributes: str) -> bool:
+    """Whether an element's attributes keep it from being shown."""
+    low = attributes.lower()
+    if "hidden" not in low and "display" not in low:
+        return False
+    return bool(HIDDEN_ATTRIBUTE.search(re.sub(r"\"[^\"]*\"|'[^']*'", "x", low)) or STYLE_HIDES.search(low))
+
+
 def render(html: str | None) -> str:
     """The visible text of a page; empty for null, empty and invisible pages."""
     html = (html or "").replace("\0", "")
@@ -182,7 +190,7 @@ def render(html: str | None) -> str:
             top.flush()
             top.gap = True
         elif tag not in VOID:
-            hidden = attributes and (HIDDEN_ATTRIBUTE.search(re.sub(r"\"[^\"]*\"|'[^']*'", "x", attributes)) or STYLE_HIDES.search(attributes))
+            hidden = attributes and _hides(attributes)
             start = START.search(attributes) if tag == "ol" and attributes else None
             element = Element(tag, top.seen and tag not in UNSEEN and not hidden, top.pre or tag == "pre", int(start[1]) if start else 1)
             stack.append(element)

@@ -26,6 +26,8 @@ from qaforge.llm.html_text import render
 LINK = re.compile(r"""<a\s[^>]*?href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.I | re.S)
 CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w-]+)", re.I)
+PLAIN_PATH = re.compile(r"(?:/[\w%-]+)+")
+SITE = re.compile(r"https?://[^/?#]+")
 SCHEMA = """record_id string, record_type string, refers_to string, target_uri string, warc_date string,
     payload_digest string, block_digest string, content_type string, headers string, block string"""
 
@@ -54,6 +56,9 @@ def _decoded(body: bytes, headers: list[list[str]]) -> str:
 
 
 def _link(href: str, base: str) -> str:
+    """The address a link leads to; plain paths, the most frequent kind, need no parsing."""
+    if PLAIN_PATH.fullmatch(href) and (site := SITE.match(base)):
+        return site[0] + href
     try:
         return urljoin(base, unescape(href).strip())
     except ValueError:
