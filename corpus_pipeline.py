@@ -6,7 +6,7 @@ Each stage reads what the stage before it wrote. ``STAGES`` names them in order;
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qaforge.llm.common import stage, table
@@ -17,40 +17,70 @@ from qaforge.llm.simhash_dedup import simhash_groups
 from qaforge.llm.toxicity import score_toxicity
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is listed; a null id matches a null one."""
-    ids = ids.select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+# Numbers the rows of the corpus; ids can be missing or shared, so decisions are kept by this number.
+ROW = "corpus_row"
+
+
+def with_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with a stored number for every row, in order of ``doc_id``, null last; numbered rows stay as they are."""
+    if ROW in docs.columns:
+        return docs
+    # The place in the input only parts rows that are equal in all that counts, and spreads them over tasks.
+    placed = docs.withColumn("_at", F.monotonically_increasing_id())
+    ordered = placed.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text", "source"), "_at").drop("_at")
+    stored = stage(ordered.withColumn("_at", F.monotonically_increasing_id()), "rows")
+    # The upper bits name the task that wrote a row. Counting on from task to task makes the numbers independent of their sizes.
+    task = F.shiftright("_at", 33)
+    tasks = stored.groupBy(task.alias("_task")).agg(F.count("*").alias("n"))
+    before = F.sum("n").over(Window.orderBy("_task")) - F.col("n")
+    first = stage(tasks.select("_task", before.alias("_first")), "first-rows")
+    number = F.col("_first") + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    return stored.join(F.broadcast(first), task == F.col("_task")).select(*docs.columns, number.alias(ROW))
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """``docs`` with the row number in place of the id."""
+    return docs.withColumn("doc_id", F.col(ROW))
+
+
+def _only(docs: DataFrame, rows: DataFrame, name: str) -> DataFrame:
+    """The documents whose row number is listed."""
+    return docs.join(stage(rows, name), ROW, "left_semi").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that are more likely clean than toxic."""
-    scores = score_toxicity(docs, table(spark, data_dir, "labels"))
-    return _only(docs, stage(scores.filter("score < 0.5"), "clean"))
+    docs = with_rows(docs)
+    scores = score_toxicity(docs, table(spark, data_dir, "labels"), keep=(ROW,))
+    return _only(docs, scores.filter("score < 0.5").select(ROW), "clean")
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the lines that an earlier document has; ``n_chars`` follows the text."""
-    cut = without_repeated_lines(docs)
+    docs = with_rows(docs)
+    cut = without_repeated_lines(_by_row(docs.withColumn("_id", F.col("doc_id")))).withColumn("doc_id", F.col("_id"))
     return cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group."""
-    return _only(docs, simhash_groups(docs).filter("doc_id <=> component_id"))
+    """The first document, by id, of every near-duplicate group."""
+    docs = with_rows(docs)
+    firsts = simhash_groups(_by_row(docs)).filter("doc_id = component_id")
+    return _only(docs, firsts.select(F.col("doc_id").alias(ROW)), "firsts")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = find_leaks(docs, table(spark, data_dir, "benchmark"))
-    return _only(docs, stage(leaks.filter(F.size("item_ids") == 0).select("doc_id"), "unleaked"))
+    docs = with_rows(docs)
+    leaks = find_leaks(_by_row(docs), table(spark, data_dir, "benchmark"))
+    return _only(docs, leaks.filter(F.size("item_ids") == 0).select(F.col("doc_id").alias(ROW)), "unleaked")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents of the mix, each with the number of ``copies`` it is taken with."""
-    taken = mix_sources(docs).filter("copies > 0").groupBy(F.col("doc_id").alias("_id"), "digest").agg(F.max("copies").alias("copies"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("digest"))
-    return docs.join(taken, same).select(*docs.columns, "copies")
+    docs = with_rows(docs)
+    taken = mix_sources(_by_row(docs)).filter("copies > 0").select(F.col("doc_id").alias(ROW), "copies")
+    return docs.join(taken, ROW).select(*[c for c in docs.columns if c != ROW], "copies")
 
 
 STAGES = [

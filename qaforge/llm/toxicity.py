@@ -103,8 +103,9 @@ def marking_words(labelled: DataFrame, most: int) -> dict[str, float]:
     return {r.word: r.odds for r in top.collect()}
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, max_labelled: int = 30_000, max_words: int = 3_000) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1) of every document.
+def score_toxicity(docs: DataFrame, labelled: DataFrame, max_labelled: int = 30_000, max_words: int = 3_000,
+                   keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, the columns named in ``keep`` and ``score`` (0 to 1) of every document.
 
     ``docs`` needs ``doc_id`` and ``text``; ``labelled`` needs ``doc_id`` and
     ``toxic`` (0 or 1) of documents to learn from. About ``max_labelled`` of them,
@@ -113,7 +114,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, max_labelled: int = 30_
     lacks either class, every score is the labelled share of toxic documents (0
     without labels). An empty table gives no rows.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"), *keep)
     labels = labelled.filter("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     share = max_labelled / max(labels.count(), 1)
     chosen = labels.filter(uniform(F.lit(3), F.col("doc_id")) < share)
@@ -124,7 +125,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, max_labelled: int = 30_
     if len(counts) < 6:
         known = sum(counts.values())
         prior = sum(v for (_, toxic), v in counts.items() if toxic) / known if known else 0.0
-        return docs.select("doc_id", F.lit(prior).alias("score"))
+        return docs.select("doc_id", *keep, F.lit(prior).alias("score"))
 
     marked = marking_words(learn.filter("part < 4"), max_words)
     seen = stage(with_features(learn.filter("part >= 4"), marked).withColumn("features", array_to_vector("features")), "features")
@@ -137,4 +138,4 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, max_labelled: int = 30_
     curve = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="score").fit(
         raw(seen.filter("part >= 8")).select("raw", F.col("toxic").cast("double").alias("label")))
     scored = curve.transform(raw(with_features(docs, marked).withColumn("features", array_to_vector("features"))))
-    return scored.select("doc_id", F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0)).alias("score"))
+    return scored.select("doc_id", *keep, F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0)).alias("score"))
