@@ -5,7 +5,7 @@ the benchmark. A randomised SVD, summed up over all passages of the corpus, give
 a small latent space. Passages close to an item there are candidates. Each is
 verified on the words themselves: how many of the item's words it holds in order
 (longest common subsequence) and, if that leaves doubt, whether it holds the
-item's answer.
+item's answer or, where none is given, a long piece of the item word for word.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ STRIDE = 32
 COMMON = 0.02
 SURE, POSSIBLE, ANSWERED = 0.75, 0.5, 0.6
 ANSWER_WORDS = 8
+# So many words of an item in a row are a quotation; for short items half of their words, but not fewer than the second number.
+QUOTED, LEAST_QUOTED = 13, 8
 # Words that a task looks at together.
 PORTION = 100_000
 
@@ -159,15 +161,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 128, min_cosin
     """``doc_id``, ``item_ids`` and ``overlap`` of every document; no items for a clean one.
 
     ``docs`` needs ``doc_id`` and ``text``; ``benchmark``, a reference table that fits
-    the driver, needs ``item_id`` and ``text`` and may have ``answer``. Without one the
-    item's last words are taken for it. A passage matches if it holds three quarters of
-    the item's words in order, or half of them and most of the answer. ``overlap`` is the
+    the driver, needs ``item_id`` and ``text`` and may have ``answer``. A passage
+    matches if it holds three quarters of the item's words in order, or half of them and
+    most of the answer. For an item without an answer, half of the words suffice if the
+    passage holds most of the item's last words or a long unbroken run of any. ``overlap`` is the
     best share of an item's words. Null and empty texts and items match nothing;
     repeated rows are judged alike; an empty table gives no rows.
     """
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items = [(r.item_id, _words(r.text), _words(r.answer)) for r in benchmark.select(
         F.col("item_id").cast("bigint").alias("item_id"), "text", answer.cast("string").alias("answer")).collect()]
+    answered_items = [bool(a) for _, w, a in items if w]
     items = [(i, w, set(a or w[-ANSWER_WORDS:])) for i, w, a in items if w]
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     schema = "doc_id bigint, item_ids array<bigint>, overlap double"
@@ -201,16 +205,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 128, min_cosin
         for k, w in enumerate(words):
             mask[w] = mask.get(w, 0) | 1 << k
         masks.append(mask)
+    runs: list[tuple[int, set[tuple[int, ...]]]] = []
+    for (_, words, _), has_answer in zip(items, answered_items):
+        n = min(QUOTED, max(LEAST_QUOTED, -(-len(words) // 2)))
+        runs.append((n, set() if has_answer else set(zip(*(words[i:] for i in range(n))))))
+
+    def quoted(k: int, near: list[int]) -> bool:
+        """Whether these words hold a long unbroken run of an item that has no answer."""
+        n, own = runs[k]
+        return bool(own) and not own.isdisjoint(zip(*(near[i:] for i in range(n))))
 
     def held_share(k: int, near: list[int]) -> float:
         """The share of an item's words that these words hold in order, 0 if that is no match."""
         _, own, answer_words = items[k]
-        # Common words alone line up by chance; the item's own words must be there too.
-        if len(rare[k].intersection(near)) < POSSIBLE * len(rare[k]):
+        # Common words alone line up by chance; the item's own words must be there too, or a piece of it as it stands.
+        if len(rare[k].intersection(near)) < POSSIBLE * len(rare[k]) and not quoted(k, near):
             return 0.0
         held = _common_length(masks[k], len(own), near) / len(own)
+        if held >= SURE:
+            return held
         answered = len(answer_words.intersection(near)) >= ANSWERED * len(answer_words)
-        return held if held >= SURE or held >= POSSIBLE and answered else 0.0
+        return held if held >= POSSIBLE and (answered or quoted(k, near)) else 0.0
 
     def matches(passages: Passages) -> list[dict[int, float]]:
         """For each text, the items it holds and the largest share of their words."""

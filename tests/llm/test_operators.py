@@ -123,6 +123,14 @@ def test_reworded_benchmark_item_is_found(spark, benchmark):
     assert {r.doc_id: r.item_ids for r in find_leaks(docs, benchmark).collect() if r.item_ids} == {90: [1], 91: [1]}
 
 
+def test_cut_off_quotation_of_an_item_is_found(spark, benchmark):
+    item = words(9, 35).split()
+    scattered = " ".join(w if i % 2 else "other" for i, w in enumerate(item[:27]))
+    quotes = {100 + n: f"{words(n, 70)} {' '.join(item[:n])} {words(50 + n, 90)}" for n in (18, 22, 26)}
+    docs = spark.createDataFrame([(i, words(100 + i, 300)) for i in range(40)] + [(90, scattered), *quotes.items()], "doc_id long, text string")
+    assert {r.doc_id for r in find_leaks(docs, benchmark).collect() if r.item_ids} == set(quotes)
+
+
 def test_toxicity_on_held_out_documents(spark):
     insults = ["idiot", "moron", "trash", "pathetic"]
     text = lambda i: words(i, 40) + (f" you {insults[i // 4 % 4]}" * 2 if i % 4 == 0 else "") + " end"
