@@ -22,7 +22,7 @@ HIDDEN_ATTRIBUTE = re.compile(r"""(?:^|\s)hidden(?=\s|=|/|$)""", re.I)
 START = re.compile(r"""\sstart\s*=\s*["']?(\d{1,9})""", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN = frozenset("head script style template noscript iframe object svg math datalist audio video canvas title".split())
+UNSEEN = frozenset("head script style template noscript iframe object datalist audio video canvas title".split())
 RAW = frozenset("script style textarea title iframe noscript".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl blockquote pre table figure fieldset".split())
 BLOCK = SPACED | frozenset(
@@ -34,16 +34,21 @@ CLOSES = {
     "tbody": ({"thead", "tbody", "tfoot"}, {"table"}), "tfoot": ({"thead", "tbody", "tfoot"}, {"table"}),
     "thead": ({"caption"}, {"table"}), "option": ({"option"}, {"select"}), "body": ({"head"}, set()),
 }
+# Drawings and formulas, in which any element can close itself, and what browsers don't show of them.
+FOREIGN = frozenset("svg math".split())
+FOREIGN_UNSEEN = frozenset("desc metadata annotation annotation-xml".split())
+# A slash at the end belongs to an attribute's value if that has no quotes.
+VALUE_SLASH = re.compile(r"""=\s*[^\s"'][^\s]*/$""")
 SCOPE = frozenset("table td th caption button html".split())
 
 
 class Element:
     """An open element: its laid-out lines so far and the running text after them."""
 
-    __slots__ = ("tag", "lines", "run", "gap", "rows", "count", "seen", "pre")
+    __slots__ = ("tag", "lines", "run", "gap", "rows", "count", "seen", "pre", "foreign")
 
-    def __init__(self, tag: str, seen: bool, pre: bool, count: int = 1):
-        self.tag, self.seen, self.pre, self.count = tag, seen, pre, count
+    def __init__(self, tag: str, seen: bool, pre: bool, count: int = 1, foreign: bool = False):
+        self.tag, self.seen, self.pre, self.count, self.foreign = tag, seen, pre, count, foreign
         self.lines: list[str] = []
         self.run: list[str] = []
         self.rows: list[list[list[str]]] = []
@@ -100,19 +105,27 @@ def _close(stack: list[Element]) -> None:
             parent.flush()
             parent.add(done.lines, False)
         parent.run += done.run
+        if done.foreign and tag == "text":
+            parent.run.append(" ")  # labels of a drawing stand apart
         return
     done.flush()
     if tag in ("td", "th"):
-        row = next((e for e in reversed(stack) if e.tag == "tr"), None)
-        if row is not None:
+        row = next((e for e in reversed(stack) if e.tag in ("tr", "table")), None)
+        if row is not None and row.tag == "tr":
             row.rows.append([done.lines])
             return
     if tag == "tr":
         table = next((e for e in reversed(stack) if e.tag == "table"), None)
+        cells = [cell[0] for cell in done.rows]
         if table is not None:
-            if done.rows:
-                table.rows.append([cell[0] for cell in done.rows])
+            # Text outside the cells stands before the table, as in a browser.
+            table.flush()
+            table.add(done.lines, False)
+            if cells:
+                table.rows.append(cells)
             return
+        if cells:
+            done.add(_aligned([cells]), False)
     if tag == "table" and done.rows:
         done.add(_aligned(done.rows), False)
     lines = done.lines
@@ -192,9 +205,14 @@ def render(html: str | None) -> str:
         elif tag not in VOID:
             hidden = attributes and _hides(attributes)
             start = START.search(attributes) if tag == "ol" and attributes else None
-            element = Element(tag, top.seen and tag not in UNSEEN and not hidden, top.pre or tag == "pre", int(start[1]) if start else 1)
-            stack.append(element)
-            if tag in RAW:
+            foreign = tag in FOREIGN or top.foreign and tag != "foreignobject"
+            seen = top.seen and tag not in UNSEEN and not hidden and not (foreign and tag in FOREIGN_UNSEEN)
+            if foreign and tag == "text" and seen:
+                top.run.append(" ")
+            stack.append(Element(tag, seen, top.pre or tag == "pre", int(start[1]) if start else 1, foreign))
+            if foreign and attributes.endswith("/") and not VALUE_SLASH.search(attributes):
+                _close(stack)
+            elif tag in RAW:
                 end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
                 text(html[at:end.start() if end else len(html)])
                 at = end.end() if end else len(html)

@@ -199,6 +199,19 @@ def test_page_layout():
     assert html_text.render(page) == "One\n\nTwo bold\nnext\n\n- a\n- b\n\nName     Age\nBarbara  12\n\na  b\n\n<end"
 
 
+@pytest.mark.parametrize("page, shown", [
+    ("<tr><td>one</td><td>two</td></tr>end", "one  two\nend"),
+    ("<table><tr><td>a</td></tr></table><tr><td>late</td></tr>", "a\n\nlate"),
+    ("<table><tr>loose<td>a</td><td>b</td></tr></table>", "loose\na  b"),
+    ("<table><tr><td>a<table><td>inner</table></td><td>b</td></tr></table>", "a      b\n\ninner"),
+    ("<div><svg/>after</div>", "after"),
+    ("<p>x <svg viewBox='0 0 9 9'><title/><desc>no</desc><path d='M0'/><text>Sales</text><text>Costs</text></svg>y", "x Sales Costs y"),
+    ("<math><semantics><mi>a</mi><mo>=</mo><mn>1</mn><annotation>no</annotation></semantics></math>", "a=1"),
+])
+def test_text_of_untidy_pages_stays(page, shown):
+    assert html_text.render(page) == shown
+
+
 def test_archive_records_are_linked(spark):
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n<title>T</title><a href='/x'>go</a>"
     rows = spark.createDataFrame([("<urn:uuid:1>", "http://a.example/b", "2026-01-02T00:00:00Z", bytearray(http)), (None, None, None, None)],
