@@ -4,8 +4,9 @@ Similar lines are found by a segment-partition join. A line is cut into
 ``max_edits + 1`` segments; a line within that many edits must hold one of them
 unchanged, at nearly the same place. So every line is indexed by its segments and
 looked up by the substrings that could match a segment of a line of its own length
-or slightly less. Pairs whose letter counts differ too much are discarded in the
-join; the rest are verified by a banded, bit-parallel edit distance.
+or slightly less. Short lines may differ by a single edit and have two segments. Pairs
+whose letter counts differ too much are discarded in the join; the rest are verified by
+a banded, bit-parallel edit distance.
 """
 
 from __future__ import annotations
@@ -115,20 +116,33 @@ def banded_distance(a: Column, b: Column, edits: int) -> Column:
     return let(middle, lambda r: walk(r["x"], r["y"])).cast("int")
 
 
-def similar_lines(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
+def similar_lines(lines: DataFrame, edits: int, min_chars: int, one_edit_chars: int | None = None) -> DataFrame:
     """Pairs of different lines within ``edits`` edits, as the columns of both with suffixes ``_a`` and ``_b``.
 
-    ``lines`` is a stored table of distinct ``line`` texts with ``place``.
+    ``lines`` is a stored table of distinct ``line`` texts with ``place``. Both lines of
+    a pair have ``min_chars`` characters or more; from ``one_edit_chars`` on, if given,
+    they may differ by one edit.
     """
-    known = lines.filter(F.char_length("line") >= min_chars).withColumn("id", F.xxhash64("line"))
+    least = min_chars if one_edit_chars is None or edits < 1 else min(one_edit_chars, min_chars)
+    known = lines.filter(F.char_length("line") >= least).withColumn("id", F.xxhash64("line"))
     n = F.char_length("line")
+    own_keys, sought_keys = (f(F.col("line"), n, edits) for f in (_segment_keys, _probe_keys))
+    if least < min_chars:
+        # The shorter line of a pair decides; one of min_chars also seeks those that are a character shorter.
+        single = _probe_keys(F.col("line"), n, 1)
+        own_keys = F.when(n < min_chars, _segment_keys(F.col("line"), n, 1)).otherwise(own_keys)
+        sought_keys = F.when(n < min_chars, single).when(n == min_chars, F.concat(sought_keys, single)).otherwise(sought_keys)
+
+    def allowed(length: Column) -> Column:
+        return F.when(length < min_chars, 1).otherwise(edits) if least < min_chars else F.lit(edits)
+
     # Both sides of the join need the letters, which cost more than all keys; stored, they are counted once.
-    marked = stage(known.select("id", _letter_parity(F.col("line")).alias("letters"), _segment_keys(F.col("line"), n, edits).alias("own"),
-                                _probe_keys(F.col("line"), n, edits).alias("sought")), "line-keys")
-    own = marked.select(F.explode("own").alias("key"), F.col("id").alias("a"), F.col("letters").alias("la"))
+    marked = stage(known.select("id", _letter_parity(F.col("line")).alias("letters"), allowed(n).cast("tinyint").alias("most"),
+                                own_keys.alias("own"), sought_keys.alias("sought")), "line-keys")
+    own = marked.select(F.explode("own").alias("key"), F.col("id").alias("a"), F.col("letters").alias("la"), "most")
     sought = marked.select(F.explode("sought").alias("key"), F.col("id").alias("b"), F.col("letters").alias("lb"))
     pairs = own.join(sought, "key").filter(
-        (F.col("a") != F.col("b")) & (F.bit_count(F.col("la").bitwiseXOR(F.col("lb"))) <= 2 * edits))
+        (F.col("a") != F.col("b")) & (F.bit_count(F.col("la").bitwiseXOR(F.col("lb"))) <= 2 * F.col("most")))
     pairs = stage(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = stage(known.join(stage(ids, "line-ids"), "id", "left_semi").select("id", "line", "place"), "line-texts")
@@ -137,15 +151,17 @@ def similar_lines(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
         return texts.select(F.col("id").alias(s), F.col("line").alias(f"line_{s}"), F.col("place").alias(f"place_{s}"))
 
     both = pairs.join(side("a"), "a").join(side("b"), "b")
-    return both.filter(banded_distance(F.col("line_a"), F.col("line_b"), edits) <= edits).select("line_a", "place_a", "line_b", "place_b")
+    shorter = F.least(F.char_length("line_a"), F.char_length("line_b"))
+    return both.filter(banded_distance(F.col("line_a"), F.col("line_b"), edits) <= allowed(shorter)).select("line_a", "place_a", "line_b", "place_b")
 
 
-def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 40) -> DataFrame:
+def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 40, one_edit_chars: int = 20) -> DataFrame:
     """The lines of each document that repeat an earlier line of the corpus.
 
     ``docs`` needs ``doc_id`` and ``text``. Lines are ordered by document id, null
     last, then by number. A line repeats another if they are equal, or within ``edits``
-    edits and both of ``min_chars`` characters or more. The first line of a group of
+    edits and both of ``min_chars`` characters or more, or one edit apart and both of
+    ``one_edit_chars`` or more; in shorter lines an edit changes too much. The first line of a group of
     equals stays unless it is close to a line before it. Returns ``doc_id``, ``row`` (a
     hash of id and text), ``n_lines`` and ``repeated``, the sorted line numbers from 0.
     Blank lines are never repeats and null texts have no lines. Rows that repeat a whole
@@ -158,7 +174,7 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 40) -> Data
         F.btrim("line", F.lit(ASCII_SPACE)) != "").select("row", "at", "line", (F.col("start") + F.col("at")).cast("decimal(30,0)").alias("place"))
     distinct = stage(lines.groupBy("line").agg(F.min("place").alias("place"), F.count("*").alias("n")), "distinct-lines")
 
-    near = stage(similar_lines(distinct, edits, min_chars), "near-lines")
+    near = stage(similar_lines(distinct, edits, min_chars, one_edit_chars), "near-lines")
     first = distinct.filter("n > 1").select("line", "place").unionByName(
         near.select(F.col("line_a").alias("line"), F.least("place_a", "place_b").alias("place"))).unionByName(
         near.select(F.col("line_b").alias("line"), F.least("place_a", "place_b").alias("place")))
@@ -172,9 +188,9 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 40) -> Data
         "doc_id", "row", "n_lines", F.coalesce("repeated", F.array().cast("array<int>")).alias("repeated"))
 
 
-def without_repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 40) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 40, one_edit_chars: int = 20) -> DataFrame:
     """``docs`` with repeated lines cut from ``text``; all rows and other columns stay."""
-    found = repeated_lines(docs, edits, min_chars).filter(F.size("repeated") > 0).select(F.col("row").alias("_row"), "repeated").dropDuplicates(["_row"])
+    found = repeated_lines(docs, edits, min_chars, one_edit_chars).filter(F.size("repeated") > 0).select(F.col("row").alias("_row"), "repeated").dropDuplicates(["_row"])
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("repeated", i)), "\n")
     joined = docs.join(stage(found, "repeated-lines"), F.xxhash64(F.col("doc_id").cast("bigint"), "text") == F.col("_row"), "left")
     return joined.withColumn("text", F.when(F.col("repeated").isNull(), F.col("text")).otherwise(kept)).select(*docs.columns)

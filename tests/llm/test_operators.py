@@ -109,6 +109,28 @@ def test_edit_distance_and_line_join(spark):
     assert want and {tuple(sorted((x.line_a, x.line_b))) for x in similar_lines(table, 2, 12).collect()} == want
 
 
+def test_short_lines_may_differ_by_one_edit(spark):
+    r = random.Random(6)
+    lines = set()
+    for _ in range(150):
+        a = "".join(r.choices("abcdefgh ", k=r.randint(17, 44)))
+        b = list(a)
+        for _ in range(r.randint(1, 3)):
+            k = r.randrange(len(b))
+            b[k:k + 1] = r.choice(["", "x", b[k] + "é"])
+        lines |= {a, "".join(b)}
+    lines |= {"k" * 39 + "x", "k" * 39, "m" * 41, "m" * 39}
+    table = stage(spark.createDataFrame([(x, i) for i, x in enumerate(sorted(lines))], "line string, i long").select(
+        "line", F.col("i").cast("decimal(30,0)").alias("place")), "test-lines")
+    pairs = table.select(F.col("line").alias("a")).crossJoin(table.select(F.col("line").alias("b"))).where("a < b")
+    want = {(x.a, x.b) for x in pairs.where(
+        "levenshtein(a, b) <= case when least(length(a), length(b)) >= 40 then 2 when least(length(a), length(b)) >= 20 then 1 else 0 end").collect()}
+    assert any(len(a) < 40 for a, _ in want)
+    assert {tuple(sorted((x.line_a, x.line_b))) for x in similar_lines(table, 2, 40, 20).collect()} == want
+    docs = spark.createDataFrame([(1, "Page 1 of the annual report"), (2, "Page 2 of the annual report\nPage 2")], "doc_id long, text string")
+    assert {x.doc_id: x.repeated for x in repeated_lines(docs).collect()} == {1: [], 2: [0]}
+
+
 def test_repeated_lines_are_cut_after_the_first(spark):
     line = "This notice stands at the end of every page, number 17."
     docs = spark.createDataFrame([(1, f"one\n{line}"), (2, f"two\n{line.replace('17', '18')}\n\nthree"), (3, line)], "doc_id long, text string")
