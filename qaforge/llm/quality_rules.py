@@ -3,9 +3,14 @@
 Each rule compares a ratio of the text with a cutoff. Cutoffs run from lenient
 to strict in fixed steps. On documents labelled good, a step is accepted for a
 stratum only if an exact binomial test shows, at the corrected confidence, that
-the rule rejects at most its share of good documents there. Steps are tried in
-order and the first that fails ends the search, so one error budget covers them
-all; strata and rules share the budget by a Bonferroni correction.
+few good documents are rejected there. Steps are tried in order and the first that
+fails ends the search, so one error budget covers them all.
+
+This is done in two ways. All rules tightened together need few labelled documents,
+but stop at the first rule that meets good ones. Rules tightened each by itself, for
+an equal part of the limit, need many, but don't hold each other up. Both keep the
+limit, so each stratum takes the way that rejects more. Ways, strata and rules share
+the error by a Bonferroni correction.
 """
 
 from __future__ import annotations
@@ -25,6 +30,10 @@ RULES = {
     "capitals": ("n_capitals", "word_chars", 0.9, 0.02),
 }
 
+TOGETHER = "together"
+# The part of the error that the rules tightened together may use; the rest is for the rules by themselves.
+ERROR_TOGETHER = 0.8
+
 
 def _repeat_words(words: Column) -> Column:
     """Words that lie in a window of five which occurs at least twice in the text."""
@@ -89,24 +98,30 @@ def binomial_tail(n: Column, k: Column, rate: float) -> Column:
 
 
 def choose_cutoffs(good: DataFrame, max_false: float, error: float) -> DataFrame:
-    """Per stratum and rule the strictest step that is proven safe.
+    """Per stratum the strictest step that is proven safe for each rule, and for all rules ``together``; -1 if none is.
 
     ``good`` has ``stratum`` and one step column per rule for documents labelled
-    good. All rules together reject at most ``max_false`` of a stratum's good
+    good. Either way the rules reject at most ``max_false`` of a stratum's good
     documents, for all strata at once with probability ``1 - error``.
     """
+    # A document is rejected as soon as one rule rejects it.
+    tried = {r: F.col(r) for r in RULES} | {TOGETHER: F.least(*RULES)}
     long = good.select("stratum", F.explode(F.array(*[
-        F.struct(F.lit(r).alias("rule"), F.col(r).alias("step")) for r in RULES])).alias("x")).select("stratum", "x.*")
+        F.struct(F.lit(r).alias("rule"), step.alias("step")) for r, step in tried.items()])).alias("x")).select("stratum", "x.*")
     # One row per stratum and rule: how many documents each step is the first to reject.
     seen = long.groupBy("stratum", "rule", "step").count().groupBy("stratum", "rule").agg(
         F.map_from_entries(F.collect_list(F.struct("step", "count"))).alias("first"), F.sum("count").alias("n"))
-    # Every stratum has one row per rule here, so the rows tell the number of tests the error is shared by.
-    steps = seen.withColumn("tests", F.count("*").over(Window.partitionBy())).select("*", F.posexplode(F.transform(
+    # Every stratum has one row per way of tightening here, so the rows tell the number of strata.
+    strata = F.count("*").over(Window.partitionBy()) / len(tried)
+    steps = seen.withColumn("strata", strata).select("*", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(STEPS - 1)),
         lambda s: F.aggregate(F.sequence(F.lit(0), s), F.lit(0).cast("bigint"),
                               lambda a, i: a + F.coalesce(F.try_element_at("first", i), F.lit(0).cast("bigint"))))).alias("step", "k"))
-    tail = binomial_tail(F.col("n"), F.col("k"), max_false / len(RULES))
-    tested = steps.withColumn("failed", F.when(tail > F.lit(error) / F.col("tests"), F.col("step")))
+    together = F.col("rule") == TOGETHER
+    tail = F.when(together, binomial_tail(F.col("n"), F.col("k"), max_false)).otherwise(
+        binomial_tail(F.col("n"), F.col("k"), max_false / len(RULES)))
+    allowed = F.when(together, error * ERROR_TOGETHER).otherwise(error * (1 - ERROR_TOGETHER) / len(RULES)) / F.col("strata")
+    tested = steps.withColumn("failed", F.when(tail > allowed, F.col("step")))
     return tested.groupBy("stratum", "rule").agg((F.coalesce(F.min("failed"), F.lit(STEPS)) - 1).alias("strictest"))
 
 
@@ -120,7 +135,8 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang
     calibrated rules judge the rest. ``rejected_by`` lists the rules that rejected
     a document. Null texts count as empty; a null stratum is a stratum of its own;
     a stratum with too few labelled documents for a proof, or none, gets the base
-    rules only. Repeated rows are judged alike; an empty table gives no rows.
+    rules only. With four strata and the given limits a proof takes 228 good documents
+    that pass the base rules, with one stratum 160. Repeated rows are judged alike; an empty table gives no rows.
     """
     counted = docs.select("doc_id", F.col(stratum).cast("string").alias("stratum"), text_counts(F.col("text")).alias("c"))
     counted = stage(counted.select("doc_id", "stratum", "c.n_words", "c.word_chars", "c.n_symbols",
@@ -137,9 +153,17 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang
     chosen = stage(chosen.groupBy(F.col("stratum").alias("of")).agg(
         F.map_from_entries(F.collect_list(F.struct("rule", "strictest"))).alias("cutoffs")), "cutoffs")
 
-    judged = counted.join(chosen, F.col("stratum").eqNullSafe(F.col("of")), "left")
-    rejected = F.array_compact(F.array(*[
-        F.when(F.col(r) <= F.coalesce(F.try_element_at("cutoffs", F.lit(r)), F.lit(-1)), F.lit(r)) for r in RULES]))
+    def rejecting(together: bool) -> Column:
+        return F.array_compact(F.array(*[
+            F.when(F.col(r) <= F.coalesce(F.try_element_at("cutoffs", F.lit(TOGETHER if together else r)), F.lit(-1)), F.lit(r)) for r in RULES]))
+
+    of = F.col("stratum").eqNullSafe(F.col("of"))
+    found = [F.count_if(F.size(rejecting(x)) > 0) for x in (True, False)]
+    better = counted.filter(~F.col("base_failed")).join(chosen, of).groupBy("of").agg((found[0] >= found[1]).alias("joint"))
+    better = stage(better.withColumnRenamed("of", "_of"), "better-cutoffs")
+    chosen = chosen.join(better, F.col("of").eqNullSafe(F.col("_of"))).drop("_of")
+    judged = counted.join(chosen, of, "left")
+    rejected = F.when(F.col("joint"), rejecting(True)).otherwise(rejecting(False))
     return judged.withColumn("rejected_by", rejected).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & (F.size("rejected_by") == 0)).alias("kept"), "rejected_by")

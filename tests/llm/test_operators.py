@@ -76,6 +76,26 @@ def test_quality_rules_reject_junk_but_few_good_documents(spark):
     assert all(r.kept == (r.doc_id % 10 > 0) for r in got)
 
 
+def test_quality_rules_need_few_labels(spark):
+    """With four languages 228 good documents prove a cutoff and 227 don't."""
+    n = {"de": 228, "en": 228, "es": 227, "fr": 228}
+    good = [(1000 * k + i, words(i, 30), lang) for k, (lang, m) in enumerate(n.items()) for i in range(m)]
+    junk = [(9000 + k, words(k, 30).replace(" ", " ##### "), lang) for k, lang in enumerate(n)]
+    docs = spark.createDataFrame(good + junk, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i, _, _ in good], "doc_id long, quality int")
+    got = {r.doc_id: r for r in apply_quality_rules(docs, labels).collect()}
+    assert [got[i].kept for i, _, _ in junk] == [False, False, True, False] and all(got[i].kept for i, _, _ in good)
+
+
+def test_quality_rules_do_not_hold_each_other_up(spark):
+    """Good documents in capitals end that rule, but not the one for symbols."""
+    good = [(i, words(i, 30).upper() if i % 20 == 0 else words(i, 30)) for i in range(2000)]
+    junk = [(5000 + i, words(i, 30).replace(" ", " ### ")) for i in range(20)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in good + junk], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i, _ in good], "doc_id long, quality int")
+    assert all(r.kept == (r.doc_id < 5000) for r in apply_quality_rules(docs, labels).collect())
+
+
 def test_mix_comes_near_targets_and_repeats(spark):
     r = random.Random(4)
     docs = spark.createDataFrame([(i, words(i, r.randint(0, 60)), "abcd"[min(i % 9, 3)]) for i in range(1500)], "doc_id long, text string, source string")
