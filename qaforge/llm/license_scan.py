@@ -103,12 +103,28 @@ def template_matches(docs: DataFrame, templates: DataFrame, threshold: float, bl
     return pairs.filter(shared >= F.col("needed")).groupBy("row", "label").agg(F.max(shared / F.size("of")).alias("containment"))
 
 
+def by_block(templates: DataFrame, least: int) -> dict[int, DataFrame]:
+    """Templates by the length of the blocks they are looked for in: ``least``, doubled until it is twice their words.
+
+    Short templates keep short blocks, as a long one may hold their words by chance.
+    """
+    sized = templates.select("label", "text", F.size(license_words(F.col("text"))).alias("n"))
+    groups: dict[int, list[tuple[str, str]]] = {}
+    for t in sized.collect():
+        block = least
+        while block < 2 * t.n:
+            block *= 2
+        groups.setdefault(block, []).append((t.label, t.text))
+    return {block: templates.sparkSession.createDataFrame(rows, "label string, text string") for block, rows in sorted(groups.items())}
+
+
 def scan_licenses(docs: DataFrame, templates: DataFrame, phrases: dict[str, str] = PHRASES,
                   threshold: float = 0.8, block: int = 256) -> DataFrame:
     """Licence labels of every document, from phrases and from templates.
 
     ``docs`` needs ``doc_id`` and ``text``; ``templates`` needs ``label`` and ``text``
-    and is a reference table that fits the driver. Returns word and phrase counts, the
+    and is a reference table that fits the driver. Blocks have ``block`` words, and more
+    for templates longer than half of that. Returns word and phrase counts, the
     first and last phrase start (null without one), ``base_labels`` from phrases,
     ``labels`` with those of templates, and ``score``: 1 with a phrase, else the best
     containment found, else 0. Null texts have no words; repeated rows are labelled
@@ -116,7 +132,8 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, phrases: dict[str, str]
     """
     rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), license_words(F.col("text")).alias("words"))
     places = rows.select("doc_id", "row", F.size("words").cast("bigint").alias("n_words"), phrase_places(F.col("words"), phrases).alias("p"))
-    matches = template_matches(rows.select("row", "words"), templates, threshold, block)
+    found = [template_matches(rows.select("row", "words"), some, threshold, size) for size, some in by_block(templates, block).items()]
+    matches = reduce(DataFrame.unionByName, found) if found else template_matches(rows.select("row", "words"), templates, threshold, block)
     matches = stage(matches.groupBy("row").agg(
         F.collect_set("label").alias("more"), F.max("containment").alias("containment")), "template-matches")
     base = F.array_sort(F.array_distinct(F.col("p.label")))

@@ -215,6 +215,13 @@ def test_license_phrase_and_notice(spark):
     assert got == {1: (1, 1, "mit", "mit"), 2: (0, None, "", "gpl"), 3: (0, None, "", "")}
 
 
+def test_long_license_text_is_found(spark):
+    full = words(70, 700)
+    templates = spark.createDataFrame([("full", full), ("mit", TEMPLATES["mit"])], "label string, text string")
+    docs = spark.createDataFrame([(1, f"{words(71, 333)} {full} {words(72, 50)}"), (2, words(73, 900)), (3, TEMPLATES["mit"])], "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in scan_licenses(docs, templates).collect()} == {1: "full", 2: "", 3: "mit"}
+
+
 @pytest.mark.parametrize("cell", [4096, 3])
 def test_simhash_groups_against_all_pairs(spark, cell):
     r = random.Random(8)
