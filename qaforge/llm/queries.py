@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qaforge.llm.common import table
+from qaforge.llm.common import stage, table
 from qaforge.llm.decontamination import find_leaks
+from qaforge.llm.filter_audit import audit_filters
 from qaforge.llm.html_text import extract_text
 from qaforge.llm.license_scan import TEMPLATES, scan_licenses
 from qaforge.llm.line_dedup import repeated_lines
 from qaforge.llm.mixing import mix_sources
 from qaforge.llm.quality_rules import apply_quality_rules
+from qaforge.llm.secret_scan import KINDS, scan_secrets, span_list
 from qaforge.llm.simhash_dedup import simhash_groups
 from qaforge.llm.suffix_dedup import remove_repeats
 from qaforge.llm.toxicity import score_toxicity
+from qaforge.llm.vector_codes import codebook_digest, compress_vectors
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +73,28 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds secrets, with counts and a digest of those of known shape."""
+    found = scan_secrets(table(spark, data_dir, "documents"))
+    random = KINDS.index("random")
+    known = F.filter("spans", lambda s: s["kind"] != random)
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [F.size(F.array_remove(kinds, F.lit(k))) for k in range(random)]
+    counts = [(F.size("spans") - n).cast("bigint").alias(f"n_{name}") for n, name in zip(counts, KINDS)]
+    return found.select("doc_id", *counts, F.sha2(span_list(known), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))
+
+
+def filter_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, for every order of the filters."""
+    return audit_filters(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The code of every vector with its error, next to the errors of its label and a digest of the codebooks."""
+    codes, books = compress_vectors(table(spark, data_dir, "embeddings"))
+    codes = stage(codes, "vector-codes")
+    labels = stage(codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), "label-errors")
+    return codes.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(codebook_digest(books)).alias("codebooks_sha256"))
