@@ -196,15 +196,14 @@ def latest_outputs(outputs: DataFrame) -> DataFrame:
 
 def answered(queries: DataFrame, outputs: DataFrame) -> DataFrame:
     """Every non-blank distinct query with its prompt and guarded latest response (or nulls)."""
-    return answer_rows(distinct_queries(queries), outputs)
+    return answer_latest(distinct_queries(queries), latest_outputs(outputs))
 
 
-def answer_rows(unique_queries: DataFrame, outputs: DataFrame) -> DataFrame:
-    """Routes, prompts and guards already de-duplicated queries; works on streams too."""
+def answer_latest(unique_queries: DataFrame, latest: DataFrame) -> DataFrame:
+    """Routes, prompts and guards already de-duplicated queries, given the latest output of each."""
     r = route_rows(unique_queries).withColumn("query_is_crisis", guard.detect_crisis(F.col("query")))
     r = r.withColumn("prompt", guard.inference_prompt(F.col("query"), F.col("domain")))
-    latest = latest_outputs(outputs).select("query_id", "output_id", "raw_text")
-    j = r.join(latest, "query_id", "left")
+    j = r.join(latest.select("query_id", "output_id", "raw_text"), "query_id", "left")
     j = j.withColumn("completion", F.when(F.col("raw_text").isNotNull(), guard.extract_completion(F.col("raw_text"))))
     g = guard_v2(j)
     has = F.col("completion").isNotNull()

@@ -8,6 +8,10 @@ comes; no watermark drops anything and only the days of a micro-batch are read.
 Every micro-batch writes into folders named after its id and ignores what later
 batches wrote, so a batch that is replayed after a stop replaces its own output by
 the same rows.
+
+Hourly counts are published when the feed has passed the end of the hour. Unanswered
+crises need two feeds and a deadline; they are found by a join of streams, whose state
+Spark keeps until both feeds have passed the deadline.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qaforge.operators import guard
-from qaforge.plans.answering import answer_rows, route_rows
+from qaforge.plans.answering import answer_latest, latest_outputs, route_rows
 from qaforge.session import new_run_dir
 from qaforge.sources.tables import SCHEMAS, read_table, table_path
 
@@ -52,11 +56,12 @@ def first_deliveries(batch: DataFrame, batch_id: int, taken: str) -> DataFrame:
     new = batch.dropDuplicates(["query_id"]).withColumn("day", F.to_date("received_at"))
     if _exists(spark, taken):
         days = [r.day for r in new.select("day").distinct().collect()]
-        known = spark.read.schema("query_id long, batch_id long, day date").parquet(taken).where(
-            (F.col("batch_id") < batch_id) & F.col("day").isin(days))
-        new = new.join(known.select("day", "query_id"), ["day", "query_id"], "left_anti")
-    own = f"{taken}/batch_id={batch_id}"
-    new.select("query_id", "day").write.mode("overwrite").partitionBy("day").parquet(own)
+        of_days = F.col("day").isin([d for d in days if d]) | (F.col("day").isNull() if None in days else F.lit(False))
+        known = spark.read.schema("query_id long, batch_id long, day date").parquet(taken).where((F.col("batch_id") < batch_id) & of_days)
+        new = new.join(known.select("query_id"), "query_id", "left_anti")
+    # Sorted by day, files hold few days each, so a later batch skips those it doesn't need.
+    new.select("query_id", "day").repartitionByRange("day", "query_id").sortWithinPartitions("day").write.mode("overwrite").parquet(
+        f"{taken}/batch_id={batch_id}")
     return new.select(*batch.columns)
 
 
@@ -85,9 +90,9 @@ def crisis_alerts(queries: DataFrame) -> DataFrame:
             .select("query_id", "session_id", "received_at", "channel"))
 
 
-def guarded(queries: DataFrame, outputs: DataFrame) -> DataFrame:
-    """Routes, prompts and guards each non-blank query against the table of model outputs."""
-    return answer_rows(queries, outputs).select("query_id", "query", "response", "domain", "confidence", "safety_applied")
+def guarded(queries: DataFrame, latest: DataFrame) -> DataFrame:
+    """Routes, prompts and guards each non-blank query against a table of every query's latest model output."""
+    return answer_latest(queries, latest).select("query_id", "query", "response", "domain", "confidence", "safety_applied")
 
 
 def hourly_counts(queries: DataFrame) -> DataFrame:
@@ -96,17 +101,116 @@ def hourly_counts(queries: DataFrame) -> DataFrame:
     return route_rows(queries).groupBy(hour, "domain").agg(F.count(F.lit(1)).alias("n"))
 
 
-def hourly_totals(spark: SparkSession, path: str, arrived_until=None) -> DataFrame:
-    """Counts of all micro-batches added up, as late queries count in the batch that brings them.
+HOURS = "window_start timestamp, domain string, n long"
+
 
-    With ``arrived_until``, only hours that had ended by then.
+def run_hourly_counts(feed: DataFrame, folder: str) -> str:
+    """Publishes the counts of every hour once the feed has passed its end, and returns the folder of published rows.
+
+    A query that arrives for an hour already published adds a row of its own, marked as a
+    ``correction``, so the sum over an hour's rows is right at any time. Between batches,
+    only the counts of unfinished hours and the time reached are carried on.
     """
-    parts = spark.read.schema("window_start timestamp, domain string, n long, batch_id long").parquet(path)
-    if arrived_until is not None:
-        parts = parts.where(F.col("window_start") + F.expr("interval 1 hour") <= F.lit(arrived_until))
+    spark = feed.sparkSession
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            counts = hourly_counts(first_deliveries(batch, batch_id, f"{folder}/taken"))
+            reached = batch.agg(F.max("received_at")).first()[0]
+            before = None
+            if batch_id:
+                before = spark.read.schema("reached timestamp").parquet(f"{folder}/reached/batch_id={batch_id - 1}").first()[0]
+                counts = counts.withColumn("is_open", F.lit(False)).unionByName(
+                    spark.read.schema(HOURS).parquet(f"{folder}/open/batch_id={batch_id - 1}").withColumn("is_open", F.lit(True)))
+            else:
+                counts = counts.withColumn("is_open", F.lit(False))
+            reached = max((t for t in (before, reached) if t), default=None)
+            ends = F.col("window_start") + F.expr("interval 1 hour")
+            late = ~F.col("is_open") & F.coalesce(ends <= F.lit(before).cast("timestamp"), F.lit(False))
+            known = counts.groupBy("window_start", "domain", late.alias("correction")).agg(F.sum("n").alias("n")).persist()
+            finished = F.coalesce(ends <= F.lit(reached).cast("timestamp"), F.lit(False))
+            known.where(finished).coalesce(1).write.mode("overwrite").parquet(f"{folder}/published/batch_id={batch_id}")
+            known.where(~finished).drop("correction").coalesce(1).write.mode("overwrite").parquet(f"{folder}/open/batch_id={batch_id}")
+            spark.createDataFrame([(reached,)], "reached timestamp").coalesce(1).write.mode("overwrite").parquet(f"{folder}/reached/batch_id={batch_id}")
+            known.unpersist()
+        finally:
+            batch.unpersist()
+
+    (feed.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+     .foreachBatch(write).trigger(availableNow=True).start()).awaitTermination()
+    return f"{folder}/published"
+
+
+def hourly_totals(spark: SparkSession, folder: str, with_open: bool = False) -> DataFrame:
+    """The counts of all published hours with their corrections; ``with_open`` adds what has arrived for unfinished hours."""
+    parts = spark.read.schema(f"{HOURS}, correction boolean, batch_id long").parquet(f"{folder}/published").select("window_start", "domain", "n")
+    if with_open:
+        still_open = spark.read.schema(f"{HOURS}, batch_id long").parquet(f"{folder}/open")
+        last = spark.read.schema("reached timestamp, batch_id long").parquet(f"{folder}/reached").agg(F.max("batch_id")).first()[0]
+        parts = parts.unionByName(still_open.where(F.col("batch_id") == last).select("window_start", "domain", "n"))
     return parts.groupBy("window_start", "domain").agg(F.sum("n").cast("long").alias("n"))
 
 
+def unanswered_crises(queries: DataFrame, outputs: DataFrame, within: str = "10 seconds", disorder: str = "1 second",
+                      before: str = "1 day") -> DataFrame:
+    """Crisis queries without a response ``within`` a time after their arrival, as a stream.
+
+    Both feeds come in order of time, but for ``disorder``. A query is reported once both
+    have passed its deadline. Responses generated more than ``before`` ahead of their query
+    don't count, so that old ones can be forgotten. A copy of a query has its time of
+    arrival, so it meets the query itself or comes too late to be looked at.
+    """
+    # Conditions name the time, or the optimizer would test them before the stream's progress is taken.
+    crisis = F.when(F.col("received_at").isNotNull(), F.col("query").isNotNull() & guard.detect_crisis(F.col("query")))
+    asked = (queries.withWatermark("received_at", disorder).where(crisis).select("query_id", "session_id", "received_at", "channel")
+             .dropDuplicatesWithinWatermark(["query_id"]))
+    answered = (outputs.withWatermark("generated_at", disorder).where(F.when(F.col("generated_at").isNotNull(), F.col("raw_text").isNotNull()))
+                .select(F.col("query_id").alias("answered_id"), "generated_at"))
+    in_time = (F.col("query_id") == F.col("answered_id")) & (F.col("generated_at") <= F.col("received_at") + F.expr(f"interval {within}")) & (
+        F.col("generated_at") >= F.col("received_at") - F.expr(f"interval {before}"))
+    return asked.join(answered, in_time, "left_outer").where("answered_id IS NULL").select("query_id", "session_id", "received_at", "channel")
+
+
+def with_clock(feed: DataFrame, time: str, clock: str) -> DataFrame:
+    """A feed that also moves on by the times written to the folder ``clock``, when it has no rows of its own."""
+    ticks = feed.sparkSession.readStream.schema("at timestamp").parquet(clock)
+    empty = {f.name: F.lit(None).cast(f.dataType) for f in feed.schema}
+    # The join keeps rows without an id out before the feed's progress is taken.
+    return feed.unionByName(ticks.select(*[v.alias(c) for c, v in {**empty, "query_id": F.lit(0).cast("long"), time: F.col("at")}.items()]))
+
+
+def run_crisis_watch(queries: DataFrame, outputs: DataFrame, folder: str, close: bool = False) -> str:
+    """Writes the alerts of :func:`unanswered_crises` over everything available and returns their folder.
+
+    A later call with the same folder goes on where this one stopped; how far a feed has come
+    is known again with its next row. With ``close``, the feeds have ended, so the deadlines
+    of all open queries pass.
+    """
+    spark, clock = queries.sparkSession, f"{folder}/clock"
+
+    def tick(at: str) -> None:
+        spark.sql(f"SELECT TIMESTAMP '{at}' AS at").coalesce(1).write.mode("append").parquet(clock)
+
+    def run() -> None:
+        alerts = unanswered_crises(with_clock(queries, "received_at", clock), with_clock(outputs, "generated_at", clock))
+        watch = (alerts.writeStream.format("parquet").option("checkpointLocation", f"{folder}/checkpoint")
+                 .option("path", f"{folder}/alerts").start())
+        try:
+            # Unlike a run over what is available now, this goes on until the last progress has had its effect.
+            watch.processAllAvailable()
+        finally:
+            watch.stop()
+
+    if not _exists(spark, clock):
+        tick("1970-01-01 00:00:00")
+    run()
+    if close:
+        tick("9999-01-01 00:00:00")
+        run()
+    return f"{folder}/alerts"
+
+
 # --------------------------------------------------------------------------- reports over a data folder
 
 def stream_dedup_queries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,12 +224,23 @@ def crisis_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def guard_query_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    outputs = read_table(spark, data_dir, "model_outputs")
-    path = run_to_table(query_feed(spark, data_dir), lambda q: guarded(q, outputs), new_run_dir(spark, "guard_query_stream"))
+    folder = new_run_dir(spark, "guard_query_stream")
+    # Ranked once, not in every micro-batch.
+    latest_outputs(read_table(spark, data_dir, "model_outputs")).select("query_id", "output_id", "raw_text").write.parquet(f"{folder}/latest")
+    latest = spark.read.parquet(f"{folder}/latest")
+    path = run_to_table(query_feed(spark, data_dir), lambda q: guarded(q, latest), folder)
     schema = "query_id long, query string, response string, domain string, confidence double, safety_applied boolean"
     return spark.read.schema(schema).parquet(path)
 
 
 def stream_domain_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = run_to_table(query_feed(spark, data_dir), hourly_counts, new_run_dir(spark, "stream_domain_counts_hourly"))
-    return hourly_totals(spark, path)
+    """Counts of all hours; the feed ends with the table, so its last hour is over too."""
+    folder = new_run_dir(spark, "stream_domain_counts_hourly")
+    run_hourly_counts(query_feed(spark, data_dir), folder)
+    return hourly_totals(spark, folder, with_open=True)
+
+
+def stream_unanswered_crises(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = run_crisis_watch(query_feed(spark, data_dir), query_feed(spark, data_dir, "model_outputs"),
+                            new_run_dir(spark, "stream_unanswered_crises"), close=True)
+    return spark.read.schema("query_id long, session_id long, received_at timestamp, channel string").parquet(path)
