@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from qaforge.functions import lexicons as L
-from qaforge.functions.text import NO_WORD_BEFORE, WORD, regex_quote, strip_ws, unicode_regex
+from qaforge.functions.text import NO_WORD_BEFORE, SPACE, WORD, regex_quote, strip_ws, unicode_regex
+from qaforge.operators.dictionary import term_spans
 
 SPAN_TYPE = T.StructType([
     T.StructField("start", T.IntegerType()),
@@ -300,8 +301,7 @@ def _first_word(term: Column) -> Column:
 def gazetteer_map(terms: DataFrame, limit: int = GAZETTEER_LIMIT) -> dict[str, list[tuple[str, int, str]]]:
     """Gazetteer keyed by first word, for in-row lookup.
 
-    The gazetteer is a fixed lookup list, not data that grows with the corpus; its
-    size is checked before it is shipped to the tasks.
+    Its size is checked before it is shipped to the tasks; :func:`attach_entities` serves larger ones.
     """
     n = terms.count()
     if n > limit:
@@ -367,6 +367,23 @@ def gazetteer_spans(text: Column, gmap: dict[str, list[tuple[str, int, str]]]) -
     return F.when(text.isNull(), _empty_spans()).otherwise(F.aggregate(by_term, init2, step2, lambda acc: acc["out"]))
 
 
+def attach_entities(df: DataFrame, terms: DataFrame, id_col: str, fields=("question", "answer"), limit: int = GAZETTEER_LIMIT) -> DataFrame:
+    """``df`` with the gazetteer spans of each field in ``<field>_entities``.
+
+    A gazetteer of up to ``limit`` terms is looked up inside the rows. Occurrences of the
+    terms of a larger one are found by a join, and return to their rows by ``id_col``.
+    """
+    if terms.count() <= limit:
+        gmap = gazetteer_map(terms, limit)
+        return df.withColumns({f"{f}_entities": gazetteer_spans(F.col(f), gmap) for f in fields})
+    texts = df.select(id_col, F.inline(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("text")) for f in fields])))
+    found = term_spans(texts, terms.select("term", "term_id", "label"), [id_col, "field"])
+    span = _span(F.col("start"), F.col("end"), F.col("label"), F.lit(ENTITY_RANK), F.col("term"), F.col("term_id"))
+    per_row = found.groupBy(id_col).agg(*[F.collect_list(F.when(F.col("field") == f, span)).alias(f"{f}_entities") for f in fields])
+    joined = df.join(per_row, id_col, "left")
+    return joined.withColumns({f"{f}_entities": F.coalesce(F.col(f"{f}_entities"), _empty_spans()) for f in fields})
+
+
 # --------------------------------------------------------------------------- context
 
 def context_window(text: Column, start: Column, end: Column, width: int = 200) -> Column:
@@ -450,8 +467,21 @@ def keep_location(text: Column, window: Column, context_class: Column) -> Column
     return F.coalesce(listed | inst, F.lit(False))
 
 
-def is_person_name(text: Column, window: Column, context_class: Column) -> Column:
-    """Whether a person span is a real name, from lexicons and its context class."""
+_RELATIVE_BEFORE = NO_WORD_BEFORE + "my" + SPACE + "+(?:" + "|".join(
+    regex_quote(r).replace(" ", SPACE + "+") for r in sorted(L.RELATIONS, key=len, reverse=True)) + "),?" + SPACE + "+$"
+
+
+def names_relative(text: Column, window: Column, start: Column, width: int = 200) -> Column:
+    """Whether a span of three or more characters stands right after "my" and a relation, as in "my aunt Mary".
+
+    ``start`` is the span's start in its text; its window begins at most ``width`` characters before.
+    """
+    before = F.lower(F.left(window, F.least(start, F.lit(width))))
+    return F.coalesce((F.length(text) >= 3) & before.rlike(_RELATIVE_BEFORE), F.lit(False))
+
+
+def is_person_name(text: Column, window: Column, context_class: Column, start: Column) -> Column:
+    """Whether a person span is a real name, from lexicons, its context class and the words before it."""
     t = strip_ws(F.lower(text))
     handle = F.lit(False)
     for k in L.HANDLE_MARKERS:
@@ -462,6 +492,7 @@ def is_person_name(text: Column, window: Column, context_class: Column) -> Colum
         personal = personal | w.contains(k)
     return F.coalesce(
         F.when(is_protected_term(t), False)
+        .when(names_relative(text, window, start), True)
         .when(t.isin(*L.NON_NAMES), False)
         .when(handle, False)
         .when(context_class == "medical", personal)
@@ -476,7 +507,7 @@ def should_redact(span: Column, window: Column, context_class: Column, pattern_l
     text = span["text"]
     protected = is_protected_term(text)
     return (F.when(protected | label.isin(*MEDICAL_OVERRIDE_LABELS), False)
-            .when(label.isin(*PERSON_LABELS), is_person_name(text, window, context_class))
+            .when(label.isin(*PERSON_LABELS), is_person_name(text, window, context_class, span["start"]))
             .when(label.isin(*ORG_LABELS), ~keep_organization(text, context_class))
             .when(label.isin(*PLACE_LABELS), ~keep_location(text, window, context_class))
             .when(label.isin(*pattern_labels), True)
@@ -542,10 +573,11 @@ def decide_spans(df: DataFrame, text_col: str, spans_col: str, out_col: str, pro
     return df.drop(w1, w2, w3)
 
 
-def redact_with_entities(df: DataFrame, gmap: dict, protos: dict, fields=("question", "answer"),
+def redact_with_entities(df: DataFrame, protos: dict, fields=("question", "answer"),
                          patterns=None, threshold: float = 0.4) -> DataFrame:
     """Full de-identification: pattern and gazetteer spans, medical-override resolution, context policy.
 
+    ``df`` has the gazetteer spans of each field, see :func:`attach_entities`.
     Adds ``<field>_decisions`` (every resolved span with window, context class
     and decision), ``<field>_spans`` (the spans replaced) and ``<field>_redacted``.
     """
@@ -553,20 +585,20 @@ def redact_with_entities(df: DataFrame, gmap: dict, protos: dict, fields=("quest
     labels = tuple(p.label for p in pats)
     out = df
     for f in fields:
-        all_spans = F.concat(pattern_spans(F.col(f), pats), gazetteer_spans(F.col(f), gmap))
+        all_spans = F.concat(pattern_spans(F.col(f), pats), F.col(f"{f}_entities"))
         out = out.withColumn(f"_{f}_kept", resolve_spans(all_spans, medical_override=True))
         out = decide_spans(out, f, f"_{f}_kept", f"{f}_decisions", protos, labels, threshold)
         out = out.withColumn(f"{f}_spans", F.transform(F.filter(F.col(f"{f}_decisions"), lambda d: d["redact"]), lambda d: d["span"]))
         out = out.withColumn(f"{f}_redacted", apply_redactions(F.col(f), F.col(f"{f}_spans"), labels))
         out = out.withColumn(f"{f}_ok", spans_consistent(F.col(f), F.col(f"{f}_spans")))
-        out = out.drop(f"_{f}_kept")
+        out = out.drop(f"_{f}_kept", f"{f}_entities")
     return out
 
 
 __all__ = [
     "CompiledPattern", "compile_patterns", "usable_patterns", "regex_spans", "pattern_spans", "resolve_spans",
     "is_protected_term", "apply_redactions", "redact_pattern_only", "explode_spans", "audit_rows",
-    "gazetteer_map", "gazetteer_spans", "context_window", "hashed_vector", "best_cosine", "classify_by_similarity",
+    "gazetteer_map", "gazetteer_spans", "attach_entities", "names_relative", "context_window", "hashed_vector", "best_cosine", "classify_by_similarity",
     "prototype_vectors", "keep_organization", "keep_location", "is_person_name", "should_redact", "decide_spans",
     "redact_with_entities", "fence",
 ]
