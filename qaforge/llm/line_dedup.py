@@ -5,12 +5,16 @@ Similar lines are found by a segment-partition join. A line is cut into
 unchanged, at nearly the same place. So every line is indexed by its segments and
 looked up by the substrings that could match a segment of a line of its own length
 or slightly less. Short lines may differ by a single edit and have two segments. Pairs
-whose letter counts differ too much are discarded in the join; the rest are verified by
-a banded, bit-parallel edit distance.
+are verified by a banded, bit-parallel edit distance.
+
+Where very many lines share a segment, such as notices that differ in a number, they
+aren't paired with each other. Each is tested against the lines before it, some hundred at
+a time, until one is close enough: a line repeats another or it doesn't, however many it repeats.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -116,12 +120,37 @@ def banded_distance(a: Column, b: Column, edits: int) -> Column:
     return let(middle, lambda r: walk(r["x"], r["y"])).cast("int")
 
 
-def similar_lines(lines: DataFrame, edits: int, min_chars: int, one_edit_chars: int | None = None) -> DataFrame:
+def _earlier_hits(rows: DataFrame, others: DataFrame, edits: int, allowed: Callable[[Column], Column], cell: int) -> DataFrame:
+    """For each of ``rows``, a similar line of ``others`` with the same ``key`` and an earlier ``place``, if there is one.
+
+    The others of a key are dealt into cells of about ``cell`` lines, and each row visits every cell.
+    """
+    parts = F.ceil(F.count("*") / cell).cast("int")
+    sizes = stage(others.groupBy("key").agg(parts.alias("parts")), "crowd-sizes")
+    cells = others.join(sizes, "key").groupBy("key", F.pmod(F.xxhash64("line"), F.col("parts")).cast("int").alias("cell")).agg(
+        F.collect_list(F.struct("line", "place", "letters")).alias("held"))
+    visits = rows.join(sizes, "key").withColumn("cell", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+
+    def test(hit: Column, other: Column) -> Column:
+        most = allowed(F.least(F.char_length("line"), F.char_length(other["line"])))
+        close = F.when((other["place"] < F.col("place")) & (F.bit_count(other["letters"].bitwiseXOR(F.col("letters"))) <= 2 * most),
+                       banded_distance(other["line"], F.col("line"), edits) <= most)
+        # Once there is a hit, the rest is passed over.
+        return F.when(hit.isNotNull(), hit).when(close, F.struct(other["line"], other["place"])).otherwise(hit)
+
+    nothing = F.lit(None).cast("struct<line:string,place:decimal(30,0)>")
+    found = visits.join(cells, ["key", "cell"]).select("line", "place", F.aggregate("held", nothing, test).alias("hit"))
+    return found.filter("hit is not null").select(F.col("line").alias("line_a"), F.col("place").alias("place_a"),
+                                                  F.col("hit.line").alias("line_b"), F.col("hit.place").alias("place_b"))
+
+
+def similar_lines(lines: DataFrame, edits: int, min_chars: int, one_edit_chars: int | None = None, crowd: int = 32, cell: int = 256) -> DataFrame:
     """Pairs of different lines within ``edits`` edits, as the columns of both with suffixes ``_a`` and ``_b``.
 
     ``lines`` is a stored table of distinct ``line`` texts with ``place``. Both lines of
     a pair have ``min_chars`` characters or more; from ``one_edit_chars`` on, if given,
-    they may differ by one edit.
+    they may differ by one edit. Among more than ``crowd`` lines with a common segment, each
+    line that is similar to earlier ones is paired with at least one of them, not with all.
     """
     least = min_chars if one_edit_chars is None or edits < 1 else min(one_edit_chars, min_chars)
     known = lines.filter(F.char_length("line") >= least).withColumn("id", F.xxhash64("line"))
@@ -136,13 +165,11 @@ def similar_lines(lines: DataFrame, edits: int, min_chars: int, one_edit_chars:
     def allowed(length: Column) -> Column:
         return F.when(length < min_chars, 1).otherwise(edits) if least < min_chars else F.lit(edits)
 
-    # Both sides of the join need the letters, which cost more than all keys; stored, they are counted once.
-    marked = stage(known.select("id", _letter_parity(F.col("line")).alias("letters"), allowed(n).cast("tinyint").alias("most"),
-                                own_keys.alias("own"), sought_keys.alias("sought")), "line-keys")
-    own = marked.select(F.explode("own").alias("key"), F.col("id").alias("a"), F.col("letters").alias("la"), "most")
-    sought = marked.select(F.explode("sought").alias("key"), F.col("id").alias("b"), F.col("letters").alias("lb"))
-    pairs = own.join(sought, "key").filter(
-        (F.col("a") != F.col("b")) & (F.bit_count(F.col("la").bitwiseXOR(F.col("lb"))) <= 2 * F.col("most")))
+    own = known.select(F.explode(own_keys).alias("key"), F.col("id").alias("a"))
+    sought = known.select(F.explode(sought_keys).alias("key"), F.col("id").alias("b"))
+    crowded = stage(own.groupBy("key").count().filter(F.col("count") > crowd).select("key"), "crowded-keys")
+    crowds = not crowded.isEmpty()
+    pairs = (own.join(crowded, "key", "left_anti") if crowds else own).join(sought, "key").filter(F.col("a") != F.col("b"))
     pairs = stage(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = stage(known.join(stage(ids, "line-ids"), "id", "left_semi").select("id", "line", "place"), "line-texts")
@@ -152,7 +179,18 @@ def similar_lines(lines: DataFrame, edits: int, min_chars: int, one_edit_chars:
 
     both = pairs.join(side("a"), "a").join(side("b"), "b")
     shorter = F.least(F.char_length("line_a"), F.char_length("line_b"))
-    return both.filter(banded_distance(F.col("line_a"), F.col("line_b"), edits) <= allowed(shorter)).select("line_a", "place_a", "line_b", "place_b")
+    similar = both.filter(banded_distance(F.col("line_a"), F.col("line_b"), edits) <= allowed(shorter)).select("line_a", "place_a", "line_b", "place_b")
+    if not crowds:
+        return similar
+
+    def members(keys: Column, name: str) -> DataFrame:
+        of_crowds = known.select("line", "place", F.explode(keys).alias("key")).join(crowded, "key", "left_semi")
+        return stage(of_crowds.withColumn("letters", _letter_parity(F.col("line"))), name)
+
+    # The longer line of a pair seeks the shorter one, but either may be the earlier one.
+    shorter_ones, longer_ones = members(own_keys, "crowd-own"), members(sought_keys, "crowd-sought")
+    return similar.unionByName(_earlier_hits(longer_ones, shorter_ones, edits, allowed, cell)).unionByName(
+        _earlier_hits(shorter_ones, longer_ones, edits, allowed, cell))
 
 
 def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 40, one_edit_chars: int = 20) -> DataFrame:
@@ -190,7 +228,10 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 40, one_edi
 
 def without_repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 40, one_edit_chars: int = 20) -> DataFrame:
     """``docs`` with repeated lines cut from ``text``; all rows and other columns stay."""
-    found = repeated_lines(docs, edits, min_chars, one_edit_chars).filter(F.size("repeated") > 0).select(F.col("row").alias("_row"), "repeated").dropDuplicates(["_row"])
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("repeated", i)), "\n")
-    joined = docs.join(stage(found, "repeated-lines"), F.xxhash64(F.col("doc_id").cast("bigint"), "text") == F.col("_row"), "left")
-    return joined.withColumn("text", F.when(F.col("repeated").isNull(), F.col("text")).otherwise(kept)).select(*docs.columns)
+    found = repeated_lines(docs, edits, min_chars, one_edit_chars).filter(F.size("repeated") > 0).dropDuplicates(["row"])
+    # Named apart from any column of the table.
+    found = stage(found.select(F.struct("row", "repeated").alias("_repeats_of_row")), "repeated-lines")
+    cut = F.col("_repeats_of_row.repeated")
+    kept = F.array_join(F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains(cut, i)), "\n")
+    joined = docs.join(found, F.xxhash64(F.col("doc_id").cast("bigint"), "text") == F.col("_repeats_of_row.row"), "left")
+    return joined.withColumn("text", F.when(cut.isNull(), F.col("text")).otherwise(kept)).select(*docs.columns)

@@ -160,8 +160,11 @@ def simhash_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4, cell: i
     of a group has an id, ``component_id`` is null. An empty table gives no rows.
     """
     prints = stage(fingerprints(docs, shingle), "fingerprints")
-    nodes = stage(prints.groupBy("fp").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
-    roots = connected_components(near_links(nodes.filter("node is not null"), max_bits, cell))
-    groups = stage(nodes.join(roots, "node", "left").select("fp", F.coalesce("root", "node").alias("component_id")), "groups")
-    return prints.join(groups, "fp").select(
+    # A fingerprint stands for itself in the links; ids are shared or missing too often.
+    nodes = stage(prints.groupBy("fp").agg(F.min("doc_id").alias("first")).withColumn("node", F.col("fp")), "distinct-fingerprints")
+    roots = connected_components(near_links(nodes, max_bits, cell))
+    groups = stage(nodes.join(roots, "node", "left").select("fp", "first", F.coalesce("root", "node").alias("root")), "groups")
+    firsts = stage(groups.groupBy("root").agg(F.min("first").alias("component_id")), "group-firsts")
+    named = stage(groups.join(firsts, "root").select("fp", "component_id"), "named-fingerprints")
+    return prints.join(named, "fp").select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")

@@ -151,12 +151,38 @@ def test_short_lines_may_differ_by_one_edit(spark):
     assert {x.doc_id: x.repeated for x in repeated_lines(docs).collect()} == {1: [], 2: [0]}
 
 
+@pytest.mark.parametrize("crowd", [4, 32])
+def test_lines_that_differ_in_a_number_are_not_paired_with_each_other(spark, crowd):
+    r = random.Random(12)
+    lines = [f"Received on day {r.randrange(10**6):06d} by the office{'s' * (i % 3)} of records" for i in range(600)] + [words(i, 9) for i in range(50)]
+    table = stage(spark.createDataFrame([(x, i) for i, x in enumerate(dict.fromkeys(lines))], "line string, i long").select(
+        "line", F.col("i").cast("decimal(30,0)").alias("place")), "test-crowd")
+    earlier = table.selectExpr("line as other", "place as at")
+    want = {x.line for x in table.join(earlier, F.expr("at < place and levenshtein(line, other) <= 2")).select("line").distinct().collect()}
+    pairs = similar_lines(table, 2, 40, 20, crowd=crowd, cell=100).collect()
+    assert {max((x.place_a, x.line_a), (x.place_b, x.line_b))[1] for x in pairs} == want and 20 < len(want) < 600
+
+
 def test_repeated_lines_are_cut_after_the_first(spark):
     line = "This notice stands at the end of every page, number 17."
     docs = spark.createDataFrame([(1, f"one\n{line}"), (2, f"two\n{line.replace('17', '18')}\n\nthree"), (3, line)], "doc_id long, text string")
     assert {r.doc_id: r.text for r in without_repeated_lines(docs).collect()} == {1: f"one\n{line}", 2: "two\n\nthree", 3: ""}
 
 
+def test_near_duplicates_without_an_id_or_with_a_shared_one(spark):
+    """The texts of a chain are one bit apart by the fingerprints of single words."""
+    pool = {fingerprint(w, 4): w for w in (f"w{i}" for i in range(3000))}
+    near = [(a, b) for i, a in enumerate(pool) for b in list(pool)[i + 1:] if (a ^ b).bit_count() <= 14]
+    a, b = near[0]
+    far = next(f for f in pool if min((f ^ a).bit_count(), (f ^ b).bit_count()) > 20)
+    bits = (a ^ b).bit_count()
+    docs = spark.createDataFrame([(7, pool[a]), (None, pool[b]), (6, pool[far]), (6, pool[b])], "doc_id long, text string")
+    got = sorted((r.doc_id or 0, r.fingerprint, r.component_id) for r in simhash_groups(docs, max_bits=bits).collect())
+    assert got == sorted([(7, f"{a:016x}", 6), (0, f"{b:016x}", 6), (6, f"{far:016x}", 6), (6, f"{b:016x}", 6)])
+    got = {r.doc_id: r.component_id for r in simhash_groups(docs.filter("doc_id is null or doc_id = 7"), max_bits=bits).collect()}
+    assert got == {7: 7, None: 7}
+
+
 def test_reworded_benchmark_item_is_found(spark, benchmark):
     item = words(9, 35).split()
     reworded = [w for i, w in enumerate(item) if i % 9 != 4]
