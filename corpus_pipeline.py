@@ -6,7 +6,7 @@ Each stage reads what the stage before it wrote. ``STAGES`` names them in order;
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qaforge.llm.common import stage, table
@@ -17,25 +17,14 @@ from qaforge.llm.simhash_dedup import simhash_groups
 from qaforge.llm.toxicity import score_toxicity
 
 
-# Numbers the rows of the corpus; ids can be missing or shared, so decisions are kept by this number.
+# Numbers the rows of the corpus in the order in which they are stored; ids can be missing or shared, so decisions
+# are kept by this number.
 ROW = "corpus_row"
 
 
 def with_rows(docs: DataFrame) -> DataFrame:
-    """``docs`` with a stored number for every row, in order of ``doc_id``, null last; numbered rows stay as they are."""
-    if ROW in docs.columns:
-        return docs
-    # The place in the input only parts rows that are equal in all that counts, and spreads them over tasks.
-    placed = docs.withColumn("_at", F.monotonically_increasing_id())
-    ordered = placed.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text", "source"), "_at").drop("_at")
-    stored = stage(ordered.withColumn("_at", F.monotonically_increasing_id()), "rows")
-    # The upper bits name the task that wrote a row. Counting on from task to task makes the numbers independent of their sizes.
-    task = F.shiftright("_at", 33)
-    tasks = stored.groupBy(task.alias("_task")).agg(F.count("*").alias("n"))
-    before = F.sum("n").over(Window.orderBy("_task")) - F.col("n")
-    first = stage(tasks.select("_task", before.alias("_first")), "first-rows")
-    number = F.col("_first") + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
-    return stored.join(F.broadcast(first), task == F.col("_task")).select(*docs.columns, number.alias(ROW))
+    """``docs`` with a stored number for every row; numbered rows stay as they are."""
+    return docs if ROW in docs.columns else stage(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
 
 
 def _by_row(docs: DataFrame) -> DataFrame:
@@ -43,16 +32,17 @@ def _by_row(docs: DataFrame) -> DataFrame:
     return docs.withColumn("doc_id", F.col(ROW))
 
 
-def _only(docs: DataFrame, rows: DataFrame, name: str) -> DataFrame:
-    """The documents whose row number is listed."""
-    return docs.join(stage(rows, name), ROW, "left_semi").select(*docs.columns)
+def _without(docs: DataFrame, rows: DataFrame, name: str) -> DataFrame:
+    """The documents whose row number isn't listed. Lists of what goes are short, so they are sent to the texts while they fit."""
+    return docs.join(stage(rows, name), ROW, "left_anti").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that are more likely clean than toxic."""
-    docs = with_rows(docs)
-    scores = score_toxicity(docs, table(spark, data_dir, "labels"), keep=(ROW,))
-    return _only(docs, scores.filter("score < 0.5").select(ROW), "clean")
+    """Documents that are more likely clean than toxic. They are numbered and filtered on their way through the scoring."""
+    numbered = docs if ROW in docs.columns else docs.withColumn(ROW, F.monotonically_increasing_id())
+    whole = numbered.withColumn("_document", F.struct(*numbered.columns))
+    scores = score_toxicity(whole, table(spark, data_dir, "labels"), keep=("_document",))
+    return scores.filter("score < 0.5").select("_document.*")
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -63,23 +53,23 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document, by id, of every near-duplicate group."""
+    """The first document of every near-duplicate group."""
     docs = with_rows(docs)
-    firsts = simhash_groups(_by_row(docs)).filter("doc_id = component_id")
-    return _only(docs, firsts.select(F.col("doc_id").alias(ROW)), "firsts")
+    copies = simhash_groups(_by_row(docs)).filter("doc_id <> component_id")
+    return _without(docs, copies.select(F.col("doc_id").alias(ROW)), "copies")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     docs = with_rows(docs)
     leaks = find_leaks(_by_row(docs), table(spark, data_dir, "benchmark"))
-    return _only(docs, leaks.filter(F.size("item_ids") == 0).select(F.col("doc_id").alias(ROW)), "unleaked")
+    return _without(docs, leaks.filter(F.size("item_ids") > 0).select(F.col("doc_id").alias(ROW)), "leaked")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents of the mix, each with the number of ``copies`` it is taken with."""
     docs = with_rows(docs)
-    taken = mix_sources(_by_row(docs)).filter("copies > 0").select(F.col("doc_id").alias(ROW), "copies")
+    taken = stage(mix_sources(_by_row(docs)).filter("copies > 0").select(F.col("doc_id").alias(ROW), "copies"), "taken")
     return docs.join(taken, ROW).select(*[c for c in docs.columns if c != ROW], "copies")
 
 
