@@ -526,7 +526,14 @@ def bucket_cosine(buckets: Column, proto: list[float]) -> Column:
     p = vector_literal(proto)
     pn = sum(float(x) * float(x) for x in proto) ** 0.5
     dot = F.aggregate(buckets, F.lit(0.0), lambda acc, b: acc + F.element_at(p, b + 1))
-    norm2 = F.aggregate(buckets, F.lit(0).cast("long"), lambda acc, b: acc + F.size(F.filter(buckets, lambda x: x == b)))
+    # Equal buckets lie together once sorted; the n-th of a kind adds 2n - 1 to the sum of squared counts.
+    start = F.struct(F.lit(-1).alias("last"), F.lit(0).alias("run"), F.lit(0).cast("long").alias("sum"))
+
+    def step(acc, b):
+        run = F.when(acc["last"] == b, acc["run"] + 1).otherwise(F.lit(1))
+        return F.struct(b.alias("last"), run.alias("run"), (acc["sum"] + 2 * run - 1).alias("sum"))
+
+    norm2 = F.aggregate(F.sort_array(buckets), start, step, lambda acc: acc["sum"])
     return F.when((norm2 > 0) & F.lit(pn > 0), dot / (F.sqrt(norm2.cast("double")) * F.lit(pn if pn > 0 else 1.0)))
 
 

@@ -7,8 +7,12 @@ quoted number). Random choices are seeded hashes of the row key.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from qaforge.functions import lexicons as L
 from qaforge.functions.text import WORD_CHARS, SPACE, contains_any, seeded_hash, strip_ws
@@ -152,7 +156,8 @@ def encode_fixed_length(rows: DataFrame, vocab: DataFrame, key: str = "line_id",
     regrouped per key. A token that the vocabulary lacks is spelled by its characters.
     """
     parts = rows.select(key, label_col, text_col).repartition(key)
-    toks = parts.select(key, F.posexplode(tokenize(F.col(text_col))).alias("pos", "token"))
+    # Every token gives an id or more, so later ones can't be reached.
+    toks = parts.select(key, F.posexplode(F.slice(tokenize(F.col(text_col)), 1, max_length)).alias("pos", "token"))
     whole = toks.join(vocab.select("token", "token_id"), "token", "left")
     pieces = whole.select(key, "pos", F.posexplode(
         F.when(F.col("token_id").isNull(), F.split("token", "")).otherwise(F.array("token"))).alias("part", "token"))
@@ -168,3 +173,31 @@ def encode_fixed_length(rows: DataFrame, vocab: DataFrame, key: str = "line_id",
     mask = F.concat(F.array_repeat(F.lit(1), n), F.array_repeat(F.lit(0), pad))
     return enc.select(key, input_ids.alias("input_ids"), mask.alias("attention_mask"), input_ids.alias("labels"),
                       F.col(label_col).cast("int").alias("domain_labels"))
+
+
+def encode_subwords(texts: DataFrame, tokenizer_path: str, keys: tuple[str, ...] = ("line_id",), text_col: str = "text") -> DataFrame:
+    """``keys``, the token ``ids`` of each whole text, and the text ``decoded`` from them, by a given subword tokenizer.
+
+    The tokenizer is a JSON file of the ``tokenizers`` library, on any storage that Spark
+    can read. Words it doesn't know are cut into known parts. Strings that look like special tokens are ordinary
+    text, and none are added. A missing text has neither ids nor a decoded text.
+    """
+    spark = texts.sparkSession
+    # Its size is that of a vocabulary, whatever the texts hold.
+    saved = spark.sparkContext.broadcast(spark.read.text(tokenizer_path, wholetext=True).first()[0])
+    schema = texts.select(*keys).schema.add("ids", T.ArrayType(T.IntegerType())).add("decoded", T.StringType())
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from tokenizers import Tokenizer  # needed by the executors alone
+
+        tokenizer = Tokenizer.from_str(saved.value)
+        tokenizer.encode_special_tokens = True
+        for batch in batches:
+            known = batch[text_col].notna()
+            ids = [e.ids for e in tokenizer.encode_batch(batch.loc[known, text_col].tolist(), add_special_tokens=False)]
+            out = batch[list(keys)].assign(ids=None, decoded=None)
+            out.loc[known, "ids"] = pd.Series(ids, index=batch.index[known], dtype=object)
+            out.loc[known, "decoded"] = pd.Series(tokenizer.decode_batch(ids, skip_special_tokens=False), index=batch.index[known], dtype=object)
+            yield out
+
+    return texts.select(*keys, text_col).mapInPandas(run, schema)

@@ -9,6 +9,8 @@ items on the same partitioning.
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,6 +82,10 @@ def bleu_blend(items: DataFrame, key: str, cand_text: str, ref_text: str) -> Dat
 
 # --------------------------------------------------------------------------- ROUGE-1
 
+# Shorter tokens are compared as they are.
+STEM_FROM = 4
+
+
 def rouge_tokens(text: Column) -> Column:
     """ROUGE tokenization: lower-case runs of ``[a-z0-9]``."""
     return F.regexp_extract_all(F.lower(text), F.lit("[a-z0-9]+"), F.lit(0))
@@ -90,7 +96,7 @@ def _porter(tokens: pd.Series) -> pd.Series:
     return tokens.map(stem)
 
 
-def stem_vocabulary(items: DataFrame, text_cols: list[str], min_len: int = 4) -> DataFrame:
+def stem_vocabulary(items: DataFrame, text_cols: list[str], min_len: int = STEM_FROM) -> DataFrame:
     """``(token, stem)`` for every distinct ROUGE token long enough to be stemmed."""
     parts = [items.select(F.explode(rouge_tokens(F.col(c))).alias("token")) for c in text_cols]
     toks = parts[0]
@@ -100,24 +106,30 @@ def stem_vocabulary(items: DataFrame, text_cols: list[str], min_len: int = 4) ->
     return vocab.select("token", _porter(F.col("token")).alias("stem"))
 
 
-def rouge1(items: DataFrame, key: str, cand_text: str, ref_text: str, vocab: DataFrame | None = None) -> DataFrame:
-    """Stemmed unigram-overlap F-measure per item (0 when either side has no tokens)."""
-    if vocab is None:
-        vocab = stem_vocabulary(items, [cand_text, ref_text])
-    parts = [items.select(F.col(key), F.lit(side).alias("side"), F.explode(rouge_tokens(F.col(c))).alias("token"))
-             for side, c in (("c", cand_text), ("r", ref_text))]
-    toks = parts[0].unionByName(parts[1])
-    stemmed = toks.join(vocab, "token", "left").select(key, "side", F.coalesce("stem", "token").alias("t"))
-    per = stemmed.groupBy(key, "t").agg(F.count_if(F.col("side") == "c").alias("cc"),
-                                        F.count_if(F.col("side") == "r").alias("rc"))
-    tot = per.groupBy(key).agg(F.sum(F.least("cc", "rc")).alias("ov"), F.sum("cc").alias("nc"), F.sum("rc").alias("nr"))
-    base = items.select(key)
-    j = base.join(tot, key, "left")
-    p = F.try_divide(F.col("ov"), F.col("nc"))
-    r = F.try_divide(F.col("ov"), F.col("nr"))
-    f = F.when((F.coalesce(F.col("nc"), F.lit(0)) == 0) | (F.coalesce(F.col("nr"), F.lit(0)) == 0) | (F.col("ov") == 0),
-               F.lit(0.0)).otherwise(2 * p * r / (p + r))
-    return j.select(key, f.alias("rouge"))
+@pandas_udf(T.StructType([T.StructField(c, T.IntegerType()) for c in ("overlap", "n_cand", "n_ref")]))
+def _stem_overlap(cand: pd.Series, ref: pd.Series) -> pd.DataFrame:
+    stems: dict[str, str] = {}
+
+    def counted(tokens: list[str]) -> Counter:
+        for t in tokens:
+            if t not in stems:
+                stems[t] = stem(t) if len(t) >= STEM_FROM else t
+        return Counter(stems[t] for t in tokens)
+
+    counts = [(counted(c), counted(r)) for c, r in zip(cand, ref)]
+    return pd.DataFrame([((c & r).total(), c.total(), r.total()) for c, r in counts], columns=["overlap", "n_cand", "n_ref"])
+
+
+def rouge1(items: DataFrame, key: str, cand_text: str, ref_text: str) -> DataFrame:
+    """Stemmed unigram-overlap F-measure per item (0 when either side has no tokens).
+
+    Words are stemmed and counted where their item lies, each word once a batch. Nothing
+    is shuffled, so words that occur everywhere burden no task.
+    """
+    tokens = [F.coalesce(rouge_tokens(F.col(c)), F.array().cast("array<string>")) for c in (cand_text, ref_text)]
+    x = items.select(key, _stem_overlap(*tokens).alias("x")).select(key, "x.*")
+    p, r = F.try_divide("overlap", "n_cand"), F.try_divide("overlap", "n_ref")
+    return x.select(key, F.when(F.col("overlap") > 0, 2 * p * r / (p + r)).otherwise(0.0).alias("rouge"))
 
 
 # --------------------------------------------------------------------------- keyword P/R/F1

@@ -144,3 +144,16 @@ def domain_weighted_loss(losses: DataFrame, mental_weight: float = 1.2, other_we
     agg = per_row.groupBy("step").agg(F.sum("k").cast("long").alias("n_positions"), F.sum("wl").alias("wsum"))
     return agg.select("step", "n_positions",
                       F.when(F.col("n_positions") > 0, F.col("wsum") / F.col("n_positions")).alias("weighted_loss"))
+
+
+def loss_by_example(losses: DataFrame) -> DataFrame:
+    """``example_id``, ``n_steps`` and the mean loss of its first and last step, over the positions that count.
+
+    Ignored positions are logged as 0; those and missing or undefined losses don't count. Sums per
+    row come first, so no position is shuffled.
+    """
+    counting = F.filter("losses", lambda x: x.isNotNull() & ~F.isnan(x) & (x != 0))
+    rows = losses.select("example_id", "step", F.size(counting).alias("n"), F.aggregate(counting, F.lit(0.0), lambda s, x: s + x).alias("total"))
+    steps = rows.where("n > 0").groupBy("example_id", "step").agg((F.sum("total") / F.sum("n")).alias("loss"))
+    return steps.groupBy("example_id").agg(F.count("*").alias("n_steps"), F.min_by("loss", "step").alias("first_loss"),
+                                           F.max_by("loss", "step").alias("last_loss"))

@@ -18,9 +18,13 @@ from qaforge.sources import sinks
 from qaforge.sources.tables import read_table
 
 
-def distinct_queries(queries: DataFrame) -> DataFrame:
-    """One row per query_id; copies of a redelivered query are identical, so any copy will do."""
-    return queries.dropDuplicates(["query_id"])
+def distinct_queries(queries: DataFrame, *others: str) -> DataFrame:
+    """``query_id``, ``query`` and ``others`` of each query once; a redelivered query repeats its whole row.
+
+    Rows meet by ``query_id``, as they must for the joins that follow, and copies then go by
+    hashing instead of sorting.
+    """
+    return queries.select("query_id", "query", *others).repartition("query_id").distinct()
 
 
 def route_rows(queries: DataFrame) -> DataFrame:
@@ -162,7 +166,7 @@ def crisis_rate_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 def crisis_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chat sessions with crisis language, and how many of their crisis queries got no response."""
     q, o = _tables(spark, data_dir)
-    unique = distinct_queries(q).select("query_id", "session_id", "received_at", guard.detect_crisis(F.col("query")).alias("is_crisis"))
+    unique = distinct_queries(q, "session_id", "received_at").select("query_id", "session_id", "received_at", guard.detect_crisis(F.col("query")).alias("is_crisis"))
     responded = o.where(F.col("raw_text").isNotNull()).select("query_id").distinct().withColumn("responded", F.lit(True))
     at = F.when(F.col("is_crisis"), F.col("received_at"))
     return unique.join(responded, "query_id", "left").groupBy("session_id").agg(

@@ -19,7 +19,7 @@ from qaforge.sources.tables import read_table
 
 def answered_pairs(queries: DataFrame, outputs: DataFrame) -> DataFrame:
     """``query_id, output_id, question, answer``: each non-blank query with its latest answer; of equal pairs the earliest."""
-    q = distinct_queries(queries).where(~routing.is_blank(F.col("query")))
+    q = distinct_queries(queries, "received_at").where(~routing.is_blank(F.col("query")))
     latest = latest_outputs(outputs).where(F.col("raw_text").isNotNull()).select(
         "query_id", "output_id", guard.extract_completion(F.col("raw_text")).alias("completion"))
     pairs = guard.clean_response(q.join(latest, "query_id"), "completion", "answer")

@@ -98,19 +98,16 @@ def run_timestamp() -> str:
     return _dt.datetime.now().isoformat(timespec="microseconds")
 
 
-def _lazy_prepared(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The validated pairs and the prepared corpus, with redaction computed once.
+def _stored_valid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The validated pairs, written once and read back, as redaction is the costly step."""
+    pairs = without_originals(validated(anonymized(deduplicated(spark, data_dir))))
+    return spark.read.parquet(sinks.write_table(pairs, f"{new_run_dir(spark, 'prepared')}/validated", spark))
 
-    Redaction is the costly step and the split reads the validated rows twice
-    (bucket sizes, then ranks); reports often read the corpus more than once.
-    The validated table is therefore written once to a run folder and read
-    back, which also cuts the lineage.
-    """
-    folder = new_run_dir(spark, "prepared")
-    path = sinks.write_table(without_originals(validated(anonymized(deduplicated(spark, data_dir)))), f"{folder}/validated", spark)
-    valid = spark.read.parquet(path)
-    cpath = sinks.write_table(prepared(valid), f"{folder}/corpus", spark)
-    return valid, spark.read.parquet(cpath)
+
+def _stored_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepared corpus, written once and read back, as reports may read it more than once."""
+    corpus = prepared(_stored_valid(spark, data_dir))
+    return spark.read.parquet(sinks.write_table(corpus, f"{new_run_dir(spark, 'prepared')}/corpus", spark))
 
 
 # --------------------------------------------------------------------------- job
@@ -300,18 +297,18 @@ def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, corpus = _lazy_prepared(spark, data_dir)
+    corpus = _stored_corpus(spark, data_dir)
     return stats.split_source_counts(corpus)
 
 
 def finetune_records_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, corpus = _lazy_prepared(spark, data_dir)
+    corpus = _stored_corpus(spark, data_dir)
     return finetune_records(corpus, run_timestamp())
 
 
 def write_finetune_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exports the fine-tune records and returns them as read back from the files."""
-    _, corpus = _lazy_prepared(spark, data_dir)
+    corpus = _stored_corpus(spark, data_dir)
     folder = new_run_dir(spark, "finetune_jsonl")
     sinks.write_finetune_jsonl(finetune_records(corpus, run_timestamp()), folder, spark)
     return sinks.read_finetune_export(spark, folder)
@@ -319,30 +316,28 @@ def write_finetune_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_split_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exports the prepared corpus as CSV per split and returns it as read back."""
-    _, corpus = _lazy_prepared(spark, data_dir)
+    corpus = _stored_corpus(spark, data_dir)
     folder = new_run_dir(spark, "split_csv")
     sinks.write_split_csv(corpus, folder, spark)
     return sinks.read_split_csv(spark, folder)
 
 
 def corpus_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, corpus = _lazy_prepared(spark, data_dir)
+    corpus = _stored_corpus(spark, data_dir)
     return stats.corpus_stats(corpus)
 
 
 def approx_corpus_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, corpus = _lazy_prepared(spark, data_dir)
+    corpus = _stored_corpus(spark, data_dir)
     return stats.approx_corpus_profile(corpus)
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid, _ = _lazy_prepared(spark, data_dir)
-    return stats.stage_counts(spark, conformed(spark, data_dir), valid)
+    return stats.stage_counts(spark, conformed(spark, data_dir), _stored_valid(spark, data_dir))
 
 
 def _rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid, _ = _lazy_prepared(spark, data_dir)
-    return valid.where(~F.col("is_valid"))
+    return _stored_valid(spark, data_dir).where(~F.col("is_valid"))
 
 
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:

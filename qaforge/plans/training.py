@@ -8,6 +8,8 @@ MLlib pipeline trained on the unbalanced training split.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -145,6 +147,23 @@ def encode_fixed_length(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def encode_training_subwords(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Every training text as ids of a public subword tokenizer, and decoded again.
+
+    ``tokenizer`` is its file, by default the byte-level one in the folder that ``TOKENIZER_DIR`` names.
+    """
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = instruct.parse_finetune_lines(_lines(spark, data_dir)).where("status = 'ok' and text is not null")
+    return instruct.encode_subwords(texts, path, ("line_id", "split"))
+
+
+def training_loss_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the loss of every training line changed, with the place of the line in its file."""
+    found = stats.loss_by_example(read_table(spark, data_dir, "loss_log")).withColumnRenamed("example_id", "line_id")
+    return found.join(_lines(spark, data_dir).select("line_id", "file_path", "line_no"), "line_id", "left").select(
+        "line_id", "file_path", "line_no", "n_steps", "first_loss", "last_loss")
+
+
 def split_question_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     p = parsed(_lines(spark, data_dir))
     g = p.groupBy("question").agg(F.array_sort(F.collect_set("split")).alias("splits"), F.count(F.lit(1)).alias("n_lines"))

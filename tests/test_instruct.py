@@ -82,3 +82,18 @@ def test_rare_tokens_are_spelled(spark):
     got = instruct.encode_fixed_length(rows, vocab, max_length=8).first()
     assert got.input_ids == [ids[t] for t in ["aa", "aa", "aa", "c", "a", "b", "</s>", "</s>"]]
     assert got.attention_mask == [1] * 6 + [0] * 2
+
+
+def test_subwords_decode_to_the_same_text(spark, tmp_path):
+    from tokenizers import Tokenizer, decoders, models, pre_tokenizers
+    letters = sorted(pre_tokenizers.ByteLevel.alphabet())
+    vocab = {t: i for i, t in enumerate([*letters, "th", "the", "<s>"])}
+    tokenizer = Tokenizer(models.BPE(vocab, [("t", "h"), ("th", "e")]))
+    tokenizer.pre_tokenizer, tokenizer.decoder = pre_tokenizers.ByteLevel(add_prefix_space=False), decoders.ByteLevel()
+    tokenizer.add_special_tokens(["<s>"])
+    tokenizer.save(f"{tmp_path}/tokenizer.json")
+    texts = [" the theme\r\n", "", None, "<s> é😀\t ", "the", "the"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "line_id long, text string")
+    got = {r.line_id: r for r in instruct.encode_subwords(rows, f"{tmp_path}/tokenizer.json").collect()}
+    assert [got[i].decoded for i in range(6)] == texts
+    assert got[1].ids == [] and got[2].ids is None and got[4].ids == got[5].ids == [vocab["the"]] and vocab["<s>"] not in got[3].ids

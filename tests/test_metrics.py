@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from qaforge.functions.porter import stem
+from qaforge.operators import deid, stats
 from qaforge.operators import metrics as M
 
 
@@ -75,3 +76,17 @@ def test_ngrams_are_counted_in_one_pass(spark):
     counts = M.clipped_counts(toks, df.columns[0], "c", "r", (1, 2))
     assert {(r.n, r.m, r.d) for r in counts.collect()} == {(1, 2, 4), (2, 1, 3)}
     assert "Union" not in counts._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_losses_of_the_first_and_last_step(spark):
+    rows = [(7, 3, [0.0, 4.0, None, float("nan")]), (7, 1, [1.0, 2.0]), (7, 1, [6.0]), (7, 9, [0.0]), (8, 2, [0.5]), (9, 1, [0.0]), (9, 2, None)]
+    got = stats.loss_by_example(spark.createDataFrame(rows, "example_id long, step int, losses array<double>")).collect()
+    assert sorted(map(tuple, got)) == [(7, 2, 3.0, 4.0), (8, 1, 0.5, 0.5)]
+
+
+def test_context_similarity_equals_that_of_whole_vectors(spark):
+    texts = ["a b a c a b", "x", "", "one two two three three three"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    proto = list(df.select(deid.hashed_vector(F.lit("a b two three"), 16).alias("v")).first().v)
+    got = df.select(deid.bucket_cosine(deid.window_buckets(F.col("t"), 16), proto).alias("a"), deid.cosine_to(deid.hashed_vector(F.col("t"), 16), proto).alias("b"))
+    assert all((r.a is None and r.b is None) or r.a == pytest.approx(r.b) for r in got.collect())
