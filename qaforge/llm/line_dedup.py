@@ -172,14 +172,18 @@ def similar_lines(lines: DataFrame, edits: int, min_chars: int, one_edit_chars:
     pairs = (own.join(crowded, "key", "left_anti") if crowds else own).join(sought, "key").filter(F.col("a") != F.col("b"))
     pairs = stage(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = stage(known.join(stage(ids, "line-ids"), "id", "left_semi").select("id", "line", "place"), "line-texts")
+    letters = _letter_parity(F.col("line")).alias("letters")
+    texts = stage(known.join(stage(ids, "line-ids"), "id", "left_semi").select("id", "line", "place", letters), "line-texts")
 
     def side(s: str) -> DataFrame:
-        return texts.select(F.col("id").alias(s), F.col("line").alias(f"line_{s}"), F.col("place").alias(f"place_{s}"))
+        return texts.select(F.col("id").alias(s), *[F.col(c).alias(f"{c}_{s}") for c in ("line", "place", "letters")])
 
     both = pairs.join(side("a"), "a").join(side("b"), "b")
-    shorter = F.least(F.char_length("line_a"), F.char_length("line_b"))
-    similar = both.filter(banded_distance(F.col("line_a"), F.col("line_b"), edits) <= allowed(shorter)).select("line_a", "place_a", "line_b", "place_b")
+    most = allowed(F.least(F.char_length("line_a"), F.char_length("line_b")))
+    # Most pairs only share a segment; their letters tell at a fraction of the cost.
+    alike = F.bit_count(F.col("letters_a").bitwiseXOR(F.col("letters_b"))) <= 2 * most
+    similar = both.filter(F.when(alike, banded_distance(F.col("line_a"), F.col("line_b"), edits) <= most)).select(
+        "line_a", "place_a", "line_b", "place_b")
     if not crowds:
         return similar
 
