@@ -40,7 +40,10 @@ def length_percentiles(df: DataFrame, col: str, probs: tuple[float, ...], prefix
     (one row per distinct length) is small and the result is exact and
     independent of partitioning.
     """
-    hist = df.groupBy(F.length(col).alias("len")).agg(F.count(F.lit(1)).alias("c"))
+    return _percentiles(df.groupBy(F.length(col).alias("len")).agg(F.count(F.lit(1)).alias("c")), probs, prefix)
+
+
+def _percentiles(hist: DataFrame, probs: tuple[float, ...], prefix: str) -> DataFrame:
     w = Window.orderBy("len").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = hist.select("len", F.sum("c").over(w).alias("cum"), F.sum("c").over(Window.partitionBy()).alias("n"))
     aggs = []
@@ -61,6 +64,29 @@ def approx_corpus_profile(corpus: DataFrame, rsd: float = 0.005) -> DataFrame:
     return distinct.join(qp, "_k").join(ap, "_k").drop("_k")
 
 
+def profile_run(texts: DataFrame, fields: tuple[str, ...] = ("question", "answer")) -> DataFrame:
+    """What the profile of a growing corpus needs to know of one run: per field, a sketch of its distinct texts and its lengths.
+
+    The sketch has a fixed size, and lengths are counted, so a row stays small however many
+    texts there are. Profiles of runs are merged by :func:`merged_profile`.
+    """
+    long = texts.select(F.inline(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("text")) for f in fields]))).where("text is not null")
+    sketches = long.groupBy("field").agg(F.hll_sketch_agg("text", 16).alias("texts"))
+    counts = long.groupBy("field", F.length("text").alias("len")).agg(F.count("*").alias("c"))
+    return sketches.join(counts.groupBy("field").agg(F.collect_list(F.struct("len", "c")).alias("lengths")), "field")
+
+
+def merged_profile(runs: DataFrame, fields: tuple[str, ...] = ("question", "answer")) -> DataFrame:
+    """One row with about how many distinct texts the runs have together, and exact length percentiles, per field."""
+    whole = runs.agg(*[F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("field") == f, F.col("texts")))).alias(f"approx_unique_{f}s")
+                       for f in fields]).withColumn("_k", F.lit(1))
+    lengths = runs.select("field", F.inline("lengths")).groupBy("field", "len").agg(F.sum("c").alias("c"))
+    for f in fields:
+        own = _percentiles(lengths.where(F.col("field") == f), (0.5, 0.9, 0.99), f"{f}_length")
+        whole = whole.join(own.withColumn("_k", F.lit(1)), "_k")
+    return whole.drop("_k")
+
+
 def split_source_counts(corpus: DataFrame) -> DataFrame:
     """Rows per (split, source), per split (source null) and in total (both null)."""
     return corpus.rollup("split", "source").agg(F.count(F.lit(1)).alias("n"))

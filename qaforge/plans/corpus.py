@@ -332,6 +332,20 @@ def approx_corpus_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.approx_corpus_profile(corpus)
 
 
+def add_to_profile(spark: SparkSession, texts: DataFrame, folder: str) -> DataFrame:
+    """Adds the profile of one more run to those in ``folder`` and returns the profile of all; only the new texts are read."""
+    stats.profile_run(texts).coalesce(1).write.mode("append").parquet(folder)
+    return stats.merged_profile(spark.read.parquet(folder))
+
+
+def growing_corpus_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile of a corpus to which the prepared pairs of one source are added after those of the other."""
+    corpus, folder = _stored_corpus(spark, data_dir), new_run_dir(spark, "growing_corpus_profile")
+    for source in (L.MENTALCHAT, L.MEDQUAD):
+        profile = add_to_profile(spark, corpus.where(F.col("source") == source), folder)
+    return profile
+
+
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.stage_counts(spark, conformed(spark, data_dir), _stored_valid(spark, data_dir))
 

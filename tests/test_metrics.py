@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from qaforge.functions.porter import stem
 from qaforge.operators import deid, stats
 from qaforge.operators import metrics as M
+from qaforge.plans import corpus
+from qaforge.session import new_run_dir
 
 
 def items(spark, rows):
@@ -90,3 +92,28 @@ def test_context_similarity_equals_that_of_whole_vectors(spark):
     proto = list(df.select(deid.hashed_vector(F.lit("a b two three"), 16).alias("v")).first().v)
     got = df.select(deid.bucket_cosine(deid.window_buckets(F.col("t"), 16), proto).alias("a"), deid.cosine_to(deid.hashed_vector(F.col("t"), 16), proto).alias("b"))
     assert all((r.a is None and r.b is None) or r.a == pytest.approx(r.b) for r in got.collect())
+
+
+def test_profiles_of_runs_add_up(spark):
+    texts = [(f"question {i % 700}" + "x" * (i % 50), "a" * (i % 300) if i % 9 else None) for i in range(3000)]
+    df = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "i long, question string, answer string")
+    folder = new_run_dir(spark, "test_profile")
+    corpus.add_to_profile(spark, df.where("i < 1000"), folder)
+    corpus.add_to_profile(spark, df.where("i >= 5000"), folder)  # an empty run
+    got = corpus.add_to_profile(spark, df.where("i >= 1000"), folder).first().asDict()
+    for f, found in (("question", [q for q, _ in texts]), ("answer", [a for _, a in texts if a is not None])):
+        assert got[f"approx_unique_{f}s"] == pytest.approx(len(set(found)), rel=0.02)
+        lengths = sorted(map(len, found))
+        assert [got[f"{f}_length_p{p}"] for p in (50, 90, 99)] == [lengths[math.ceil(len(lengths) * p / 100) - 1] for p in (50, 90, 99)]
+
+
+def test_corpus_statistics_and_records(spark):
+    rows = [(1, "abc", "four", "mentalchat", "train"), (2, "abc", "sevenxx", "medquad", "train"), (3, "é😀", "four", "medquad", "test")]
+    df = spark.createDataFrame(rows, "row_id long, question string, answer string, source string, split string")
+    s = stats.corpus_stats(df).first()
+    assert (s.total_records, s.mentalchat_records, s.medquad_records, s.unique_questions, s.unique_answers) == (3, 1, 2, 2, 2)
+    assert (s.question_length_min, s.question_length_max, s.answer_length_mean) == (2, 3, 5.0) and s.answer_length_std == pytest.approx(3 ** 0.5)
+    counts = {(r.split, r.source): r.n for r in stats.split_source_counts(df).collect()}
+    assert counts == {("train", "mentalchat"): 1, ("train", "medquad"): 1, ("test", "medquad"): 1, ("train", None): 2, ("test", None): 1, (None, None): 3}
+    record = corpus.finetune_records(df, "2026-01-02T03:04:05").where("row_id = 3").first()
+    assert tuple(record) == (3, "test", "Question: é😀\nAnswer: four", "medquad", "2026-01-02T03:04:05", 2, 4)
