@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from qaforge.functions import lexicons as L
 from qaforge.functions.text import NO_WORD_BEFORE, SPACE, WORD, regex_quote, strip_ws, unicode_regex
 from qaforge.operators.dictionary import term_spans
+from qaforge.operators.nearest import best_similarities
 
 SPAN_TYPE = T.StructType([
     T.StructField("start", T.IntegerType()),
@@ -40,6 +41,7 @@ PERSON_LABELS = ("PERSON", "PATIENT", "DOCTOR", "NAME")
 ORG_LABELS = ("ORG", "ORGANIZATION")
 PLACE_LABELS = ("GPE", "LOCATION", "CITY", "STATE", "COUNTRY")
 CONTEXTUAL_LABELS = ("WORK_OF_ART", "PRODUCT", "EVENT")
+PROTOTYPE_LIMIT = 1000  # context prototypes that are compared within the rows
 ENTITY_RANK = 100  # entity spans sort after pattern spans at equal (start, end)
 
 
@@ -432,7 +434,7 @@ def classify_by_similarity(m: Column, p: Column, threshold: float = 0.4) -> Colu
             .otherwise(F.lit("neutral")))
 
 
-def prototype_vectors(prototypes: DataFrame, dim: int = 256, seed: int = 42, limit: int = 1000):
+def prototype_vectors(prototypes: DataFrame, dim: int = 256, seed: int = 42, limit: int = PROTOTYPE_LIMIT):
     """Hashed vectors of the context prototype sentences, per class (a small reference table)."""
     n = prototypes.count()
     if n > limit:
@@ -544,15 +546,41 @@ def _best(buckets: Column, protos: list[list[float]]) -> Column:
     return sims[0] if len(sims) == 1 else F.greatest(*sims)
 
 
+def _needs_context(span: Column, pattern_labels: tuple[str, ...]) -> Column:
+    """Whether the decision on a span depends on its context class."""
+    return (span["label"].isin(*PERSON_LABELS + ORG_LABELS + PLACE_LABELS + CONTEXTUAL_LABELS)
+            & ~span["label"].isin(*pattern_labels) & ~is_protected_term(span["text"]))
+
+
+def attach_similarities(df: DataFrame, id_col: str, text_col: str, spans_col: str, out_col: str, prototypes: DataFrame,
+                        pattern_labels: tuple[str, ...], dim: int = 256, seed: int = 42, width: int = 200) -> DataFrame:
+    """Adds ``out_col``: by span start, the similarities ``m`` and ``p`` of its window to the medical and personal prototypes.
+
+    For prototypes too many to be compared within the rows; ``id_col`` must be unique.
+    """
+    span = F.col("s")
+    spans = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.explode(spans_col).alias("s")).where(
+        _needs_context(span, pattern_labels))
+    window = context_window(F.col("text"), span["start"], span["end"], width)
+    texts = spans.select(F.concat_ws(":", "id", span["start"]).alias("key"), window_buckets(window, dim, seed).alias("buckets"))
+    best = best_similarities(texts, prototypes.select("context_class", window_buckets(F.col("sentence"), dim, seed).alias("buckets")), dim)
+    of = {c: F.max(F.when(F.col("context_class") == c, F.col("similarity"))) for c in ("medical", "personal")}
+    by_span = best.groupBy("key").agg(of["medical"].alias("m"), of["personal"].alias("p"))
+    by_row = by_span.groupBy(F.substring_index("key", ":", 1).alias("_id")).agg(F.map_from_entries(F.collect_list(
+        F.struct(F.substring_index("key", ":", -1).cast("int"), F.struct("m", "p")))).alias(out_col))
+    return df.join(by_row, F.col(id_col).cast("string") == F.col("_id"), "left").drop("_id")
+
+
 def decide_spans(df: DataFrame, text_col: str, spans_col: str, out_col: str, protos: dict,
                  pattern_labels: tuple[str, ...], threshold: float = 0.4, dim: int = 256, seed: int = 42,
-                 width: int = 200) -> DataFrame:
+                 width: int = 200, similarities: str | None = None) -> DataFrame:
     """Adds ``out_col``: each resolved span with its window, context class and decision.
 
     Each stage is bound to its own column so no lambda recomputes another's
     result; only person, organisation, place and work/product/event spans
     that are not protected get a context class, since no other decision
-    depends on it.
+    depends on it. ``similarities`` names a column of :func:`attach_similarities`
+    that is used in place of ``protos``.
     """
     med = protos.get("medical", [])
     per = protos.get("personal", [])
@@ -562,13 +590,15 @@ def decide_spans(df: DataFrame, text_col: str, spans_col: str, out_col: str, pro
         s.alias("span"), context_window(text, s["start"], s["end"], width).alias("window"))))
 
     def sims(x):
-        label = x["span"]["label"]
-        context_labels = PERSON_LABELS + ORG_LABELS + PLACE_LABELS + CONTEXTUAL_LABELS
-        needs = (label.isin(*context_labels) & ~label.isin(*pattern_labels)
-                 & ~is_protected_term(x["span"]["text"]) & F.lit(bool(med) and bool(per)))
-        b = window_buckets(x["window"], dim, seed)
+        needs = _needs_context(x["span"], pattern_labels) & F.lit(bool(similarities or med and per))
+        if similarities:
+            found = F.try_element_at(F.col(similarities), x["span"]["start"])
+            m, p = found["m"], found["p"]
+        else:
+            b = window_buckets(x["window"], dim, seed)
+            m, p = _best(b, med), _best(b, per)
         return F.struct(x["span"].alias("span"), x["window"].alias("window"), needs.alias("needs"),
-                        F.when(needs, _best(b, med)).alias("m"), F.when(needs, _best(b, per)).alias("p"))
+                        F.when(needs, m).alias("m"), F.when(needs, p).alias("p"))
 
     df = df.withColumn(w2, F.transform(F.col(w1), sims))
     df = df.withColumn(w3, F.transform(F.col(w2), lambda x: F.struct(
@@ -580,13 +610,22 @@ def decide_spans(df: DataFrame, text_col: str, spans_col: str, out_col: str, pro
     return df.drop(w1, w2, w3)
 
 
-def redact_with_entities(df: DataFrame, protos: dict, fields=("question", "answer"),
-                         patterns=None, threshold: float = 0.4) -> DataFrame:
+def context_prototypes(prototypes: DataFrame, dim: int = 256, seed: int = 42, limit: int = PROTOTYPE_LIMIT) -> dict | DataFrame:
+    """Vectors of up to ``limit`` prototypes, else their table, in the form :func:`redact_with_entities` takes."""
+    sizes = {r["context_class"]: r["count"] for r in prototypes.groupBy("context_class").count().collect()}
+    if sum(sizes.values()) <= limit:
+        return prototype_vectors(prototypes, dim, seed, limit)
+    return prototypes if {"medical", "personal"} <= set(sizes) else {}
+
+
+def redact_with_entities(df: DataFrame, protos: dict | DataFrame, fields=("question", "answer"),
+                         patterns=None, threshold: float = 0.4, id_col: str = "row_id") -> DataFrame:
     """Full de-identification: pattern and gazetteer spans, medical-override resolution, context policy.
 
     ``df`` has the gazetteer spans of each field, see :func:`attach_entities`.
     Adds ``<field>_decisions`` (every resolved span with window, context class
     and decision), ``<field>_spans`` (the spans replaced) and ``<field>_redacted``.
+    ``protos`` comes from :func:`context_prototypes`.
     """
     pats = patterns if patterns is not None else usable_patterns()
     labels = tuple(p.label for p in pats)
@@ -594,7 +633,11 @@ def redact_with_entities(df: DataFrame, protos: dict, fields=("question", "answe
     for f in fields:
         all_spans = F.concat(pattern_spans(F.col(f), pats), F.col(f"{f}_entities"))
         out = out.withColumn(f"_{f}_kept", resolve_spans(all_spans, medical_override=True))
-        out = decide_spans(out, f, f"_{f}_kept", f"{f}_decisions", protos, labels, threshold)
+        if isinstance(protos, DataFrame):
+            out = attach_similarities(out, id_col, f, f"_{f}_kept", "_similar", protos, labels)
+            out = decide_spans(out, f, f"_{f}_kept", f"{f}_decisions", {}, labels, threshold, similarities="_similar").drop("_similar")
+        else:
+            out = decide_spans(out, f, f"_{f}_kept", f"{f}_decisions", protos, labels, threshold)
         out = out.withColumn(f"{f}_spans", F.transform(F.filter(F.col(f"{f}_decisions"), lambda d: d["redact"]), lambda d: d["span"]))
         out = out.withColumn(f"{f}_redacted", apply_redactions(F.col(f), F.col(f"{f}_spans"), labels))
         out = out.withColumn(f"{f}_ok", spans_consistent(F.col(f), F.col(f"{f}_spans")))
@@ -606,6 +649,6 @@ __all__ = [
     "CompiledPattern", "compile_patterns", "usable_patterns", "regex_spans", "pattern_spans", "resolve_spans",
     "is_protected_term", "apply_redactions", "redact_pattern_only", "explode_spans", "audit_rows",
     "gazetteer_map", "gazetteer_spans", "attach_entities", "names_relative", "context_window", "hashed_vector", "best_cosine", "classify_by_similarity",
-    "prototype_vectors", "keep_organization", "keep_location", "is_person_name", "should_redact", "decide_spans",
+    "prototype_vectors", "context_prototypes", "attach_similarities", "keep_organization", "keep_location", "is_person_name", "should_redact", "decide_spans",
     "redact_with_entities", "fence",
 ]

@@ -1,9 +1,9 @@
 """Response guardrails as column expressions.
 
 Every step is a built-in string or regex expression, so a guarded table is one
-narrow stage with no Python and no shuffle. The expensive promotional patterns
-(stacked lazy wildcards that can backtrack on long texts) are only run on texts
-that contain all of their literal words.
+narrow stage with no Python and no shuffle. Promotional patterns look for pieces of
+text in order; they are only run on texts that contain all pieces, and rewritten so
+that their time grows with the length of the text alone.
 """
 
 from __future__ import annotations
@@ -40,6 +40,24 @@ def _literal_words(pattern: str) -> list[str]:
     return [p.lower() for p in pieces if p.strip()]
 
 
+PLAIN_PIECES = re.compile(r"(?:[\w ,'-]|\\\.)+(?:\.\*\?(?:[\w ,'-]|\\\.)+)*(?:\\s\*)?")
+
+
+def one_pass(pattern: str) -> tuple[str, str]:
+    """A pattern and its replacement that delete the same text, but never search any part of it again.
+
+    Applies to plain pieces joined by lazy wildcards. The first place of a piece is as good
+    as any later one, so the search needn't come back to it. Where the pieces after the first
+    are missing, they are missing for every later start too: the rest is taken at once and put back.
+    """
+    if not PLAIN_PIECES.fullmatch(pattern):
+        return pattern, ""
+    first, *others = pattern.split(".*?")
+    if not others:
+        return pattern, ""
+    return first + "".join(f"(?>.*?{x})" for x in others) + f"|({first}.*+)", "$1"
+
+
 def strip_promotions(df: DataFrame, src: str, dst: str, patterns=L.PROMOTION_PATTERNS,
                      click_here=L.CLICK_HERE_PATTERN) -> DataFrame:
     """Deletes promotional sentences, then remaining "click here" sentences; collapses white space.
@@ -50,13 +68,14 @@ def strip_promotions(df: DataFrame, src: str, dst: str, patterns=L.PROMOTION_PAT
     cur = src
     for i, p in enumerate(list(patterns) + [click_here]):
         last = i == len(patterns)
-        rx = unicode_regex(p, ignore_case=True, dotall=not last, unix_lines=last)
+        search, put_back = one_pass(p)
+        rx = unicode_regex(search, ignore_case=True, dotall=not last, unix_lines=last)
         low = F.lower(F.col(cur))
         gate = F.lit(True)
         for w in _literal_words(p):
             gate = gate & low.contains(w)
         nxt = f"_{dst}_p{i}"
-        df = df.withColumn(nxt, F.when(gate, F.regexp_replace(F.col(cur), F.lit(rx), F.lit(""))).otherwise(F.col(cur)))
+        df = df.withColumn(nxt, F.when(gate, F.regexp_replace(F.col(cur), F.lit(rx), F.lit(put_back))).otherwise(F.col(cur)))
         cur = nxt
     df = df.withColumn(dst, strip_ws(collapse_ws(F.col(cur))))
     return df.drop(*[f"_{dst}_p{i}" for i in range(len(patterns) + 1)])

@@ -193,17 +193,12 @@ OVERLAP_METRICS = (("bleu", "bleu_score"), ("rouge", "rouge_score"), ("precision
 
 def metric_summary(results: DataFrame) -> DataFrame:
     """Mean, population std and count per metric; empathy over non-null scores only."""
-    stack = [F.struct(F.lit("empathy").alias("metric"), F.col("empathy_score").cast("double").alias("v"))]
-    stack += [F.struct(F.lit(m).alias("metric"), F.coalesce(F.col(c), F.lit(0.0)).cast("double").alias("v"))
-              for m, c in OVERLAP_METRICS]
-    long = results.select(F.explode(F.array(*stack)).alias("x")).select("x.metric", "x.v")
-    agg = long.groupBy("metric").agg(F.avg("v").alias("mean"), F.stddev_pop("v").alias("std"), F.count("v").alias("n"))
-    spark = results.sparkSession
-    names = spark.createDataFrame([(m, i) for i, m in enumerate(["empathy"] + [m for m, _ in OVERLAP_METRICS])],
-                                  "metric string, ord int")
-    return (names.join(agg, "metric", "left").orderBy("ord")
-            .select("metric", F.coalesce("mean", F.lit(0.0)).alias("mean"), F.coalesce("std", F.lit(0.0)).alias("std"),
-                    F.coalesce("n", F.lit(0)).cast("long").alias("n")))
+    values = {"empathy": F.col("empathy_score").cast("double")}
+    values |= {m: F.coalesce(F.col(c), F.lit(0.0)).cast("double") for m, c in OVERLAP_METRICS}
+    sums = results.agg(*[F.struct(
+        F.lit(m).alias("metric"), F.coalesce(F.avg(v), F.lit(0.0)).alias("mean"),
+        F.coalesce(F.stddev_pop(v), F.lit(0.0)).alias("std"), F.count(v).alias("n")).alias(m) for m, v in values.items()])
+    return sums.select(F.inline(F.array(*values)))
 
 
 def domain_distribution(items: DataFrame) -> DataFrame:

@@ -1,5 +1,9 @@
 """Guardrail steps and keyword routing on hand-derived cases."""
 
+import random
+import re
+import time
+
 from pyspark.sql import functions as F
 
 from qaforge.functions import lexicons as L
@@ -123,3 +127,25 @@ def test_bad_row_costs_few_model_calls(spark):
     got = inference.apply_model(df, "k", "t", loader).collect()
     assert len(got) == 1000 and [r.k for r in got if not r.success] == [500] and {r.output for r in got if r.success} == {"A"}
     assert calls.value <= 25
+
+
+def test_promotions_are_found_in_one_pass(spark):
+    """Same result as the lazy patterns, on texts made up of their pieces in any order."""
+    r = random.Random(5)
+    pieces = ["click here to visit", "Click here", "for more", " information", ".", ". ", "\n", "visit", "website", "Web site", "contact us",
+              "to discuss", "Additional resources", "available at", "rest", "click here to"]
+    texts = [" ".join(r.choices(pieces, k=r.randint(1, 25))) for _ in range(400)]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    got = [x.o for x in guard.strip_promotions(df, "t", "o").orderBy("i").collect()]
+    for text, shown in zip(texts, got):
+        for p in L.PROMOTION_PATTERNS:
+            text = re.sub(p, "", text, flags=re.I | re.S)
+        assert shown == " ".join(re.sub(L.CLICK_HERE_PATTERN, "", text, flags=re.I).split())
+
+
+def test_long_texts_with_unfinished_promotions(spark):
+    text = "click here to visit for more " * 40_000 + ". information"
+    df = spark.createDataFrame([(text,)], "t string")
+    started = time.monotonic()
+    assert guard.strip_promotions(df, "t", "o").first().o.endswith("information")
+    assert time.monotonic() - started < 20
