@@ -3,12 +3,18 @@
 Elements are built from the tags, with the closing tags that HTML lets authors
 leave out, and are laid out as they close: blocks on lines of their own, list
 items with bullets or numbers, table cells in aligned columns, preformatted text
-as it is. What a browser doesn't show is left out.
+as it is. Cells that span columns or rows keep the others in their columns. What a
+browser doesn't show is left out, by attributes or by plain rules of the page's own styles.
+
+The time grows with the length of the page, however broken it is: open elements are
+found by name, and as in browsers, elements nested too deeply follow each other instead.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 
@@ -16,9 +22,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?>[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)>""", re.S)
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)(?:((?>[^>"']++|"[^"]*+"|'[^']*+')*+)|([^>]*+))>""", re.S)
+UNQUOTED_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)()>", re.S)
 STYLE_HIDES = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 HIDDEN_ATTRIBUTE = re.compile(r"""(?:^|\s)hidden(?=\s|=|/|$)""", re.I)
+COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
+BRACES = re.compile(r"[{}]|[^{}]+")
+SELECTOR = re.compile(r"([a-z][a-z0-9]*)?([.#][\w-]+)?")
+NAMED = re.compile(r"""(?:^|\s)(class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+SPAN = re.compile(r"""(?:^|\s)(col|row)span\s*=\s*["']?\s*(\d{1,5})""", re.I)
+OPEN = re.compile(r"""(?:^|\s)open(?=\s|=|/|$)""", re.I)
 START = re.compile(r"""\sstart\s*=\s*["']?(\d{1,9})""", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -40,18 +53,28 @@ FOREIGN_UNSEEN = frozenset("desc metadata annotation annotation-xml".split())
 # A slash at the end belongs to an attribute's value if that has no quotes.
 VALUE_SLASH = re.compile(r"""=\s*[^\s"'][^\s]*/$""")
 SCOPE = frozenset("table td th caption button html".split())
+OVER_SCOPE = frozenset("table tr tbody thead tfoot body html".split())
+# Limits of browsers: nested elements, and columns and rows that a cell can span.
+MAX_DEPTH = 512
+MAX_COLUMNS, MAX_ROWS = 1000, 65534
+# After so many tags with an unclosed quote, quotes no longer protect a ">" in the rest of a page.
+MAX_UNCLOSED = 20
+# Lists and quotations within so many others aren't indented further, and cells wider than this don't move the next column.
+MAX_INDENTS = 16
+MAX_WIDTH = 1000
 
 
 class Element:
     """An open element: its laid-out lines so far and the running text after them."""
 
-    __slots__ = ("tag", "lines", "run", "gap", "rows", "count", "seen", "pre", "foreign")
+    __slots__ = ("tag", "lines", "run", "gap", "rows", "count", "seen", "pre", "foreign", "span")
 
     def __init__(self, tag: str, seen: bool, pre: bool, count: int = 1, foreign: bool = False):
         self.tag, self.seen, self.pre, self.count, self.foreign = tag, seen, pre, count, foreign
         self.lines: list[str] = []
         self.run: list[str] = []
-        self.rows: list[list[list[str]]] = []
+        self.rows: list = []  # of a row its cells with their spans, of a table its rows
+        self.span = (1, 1)
         self.gap = False
 
     def flush(self) -> None:
@@ -77,26 +100,56 @@ class Element:
             self.lines = lines
 
 
-def _aligned(rows: list[list[list[str]]]) -> list[str]:
-    """Rows of cells as lines whose columns start at the same place."""
-    widths: list[int] = []
+def _aligned(rows: list[list[tuple[list[str], int, int]]]) -> list[str]:
+    """Rows of cells, with the columns and rows they span, as lines whose columns start at the same place."""
+    widths: dict[int, int] = {}
+    placed: list[dict[int, list[str]]] = []
+    taken: dict[int, int] = {}  # columns held by cells of earlier rows, and for how many more rows
+    wide = []
     for row in rows:
-        for i, cell in enumerate(row):
-            width = max(map(len, cell), default=0)
-            if i == len(widths):
-                widths.append(width)
-            elif width > widths[i]:
-                widths[i] = width
+        cells, column, below = {}, 0, {c: n - 1 for c, n in taken.items() if n > 1}
+        for lines, columns, down in row:
+            while column in taken:
+                column += 1
+            width = min(max(map(len, lines), default=0), MAX_WIDTH)
+            cells[column] = lines
+            if columns == 1:
+                widths[column] = max(widths.get(column, 0), width)
+            else:
+                wide.append((column, columns, width))
+            if down > 1 and column + columns <= MAX_COLUMNS:
+                below.update(dict.fromkeys(range(column, column + columns), down - 1))
+            column += columns
+        placed.append(cells)
+        taken = below
+    # Only columns in which some cell starts are printed. A wide cell may use all that it covers.
+    shown = sorted({c for cells in placed for c in cells})
+    for column, columns, width in wide:
+        covered = shown[bisect_left(shown, column):bisect_left(shown, column + columns)]
+        room = sum(widths.get(c, 0) for c in covered) + 2 * (len(covered) - 1)
+        if width > room:
+            widths[covered[-1]] = widths.get(covered[-1], 0) + width - room
+    starts, at = {}, 0
+    for c in shown:
+        starts[c] = at
+        at += widths.get(c, 0) + 2
     out = []
-    for row in rows:
-        for k in range(max(map(len, row), default=0)):
-            cells = (cell[k] if k < len(cell) else "" for cell in row)
-            out.append("  ".join(c.ljust(w) for c, w in zip(cells, widths)).rstrip())
+    for cells in placed:
+        for k in range(max(map(len, cells.values()), default=0)):
+            line, length = [], 0
+            for c, lines in cells.items():
+                if k < len(lines) and lines[k]:
+                    gap = max(starts[c] - length, 2 if length else 0)
+                    line += [" " * gap, lines[k]]
+                    length += gap + len(lines[k])
+            out.append("".join(line).rstrip())
     return out
 
 
-def _close(stack: list[Element]) -> None:
+def _close(stack: list[Element], places: dict[str, list[int]]) -> None:
+    """Lay out the innermost element; ``places`` has the positions of open elements by name."""
     done, parent = stack.pop(), stack[-1]
+    places[done.tag].pop()
     if not done.seen:
         return
     tag = done.tag
@@ -110,14 +163,14 @@ def _close(stack: list[Element]) -> None:
         return
     done.flush()
     if tag in ("td", "th"):
-        row = next((e for e in reversed(stack) if e.tag in ("tr", "table")), None)
-        if row is not None and row.tag == "tr":
-            row.rows.append([done.lines])
+        row = _last(places, ("tr",))
+        if row > _last(places, ("table",)):
+            stack[row].rows.append((done.lines, *done.span))
             return
     if tag == "tr":
-        table = next((e for e in reversed(stack) if e.tag == "table"), None)
-        cells = [cell[0] for cell in done.rows]
-        if table is not None:
+        cells = done.rows
+        if places["table"]:
+            table = stack[places["table"][-1]]
             # Text outside the cells stands before the table, as in a browser.
             table.flush()
             table.add(done.lines, False)
@@ -129,17 +182,58 @@ def _close(stack: list[Element]) -> None:
     if tag == "table" and done.rows:
         done.add(_aligned(done.rows), False)
     lines = done.lines
+    flat = sum(len(places[t]) for t in ("li", "dd", "blockquote")) >= MAX_INDENTS
     if tag == "li" and lines:
         mark = f"{parent.count}. " if parent.tag == "ol" else "- "
         parent.count += 1
-        lines = [(mark if i == 0 else " " * len(mark) if x else "") + x for i, x in enumerate(lines)]
-    elif tag in ("dd", "blockquote"):
+        if flat:
+            lines[0] = mark + lines[0]
+        else:
+            lines = [(mark if i == 0 else " " * len(mark) if x else "") + x for i, x in enumerate(lines)]
+    elif tag in ("dd", "blockquote") and not flat:
         lines = ["  " + x if x else x for x in lines]
     parent.flush()
     nested = tag in ("ul", "ol") and parent.tag == "li"
     parent.add(lines, tag in SPACED and not nested)
 
 
+def _last(places: dict[str, list[int]], tags) -> int:
+    """The position of the innermost open element of these names, or 0."""
+    return max((places[t][-1] for t in tags if places[t]), default=0)
+
+
+def _spans(attributes: str) -> tuple[int, int]:
+    """How many columns and rows a cell takes; a row span of 0 reaches to the table's end."""
+    given = {m[1].lower(): int(m[2]) for m in SPAN.finditer(attributes)}
+    return min(given.get("col", 1) or 1, MAX_COLUMNS), min(given.get("row", 1) or MAX_ROWS, MAX_ROWS)
+
+
+def _add_rules(sheet: str, hidden: set[tuple[str, str]]) -> None:
+    """Note the tags, classes and ids that a style sheet hides, outside conditions such as the width of the screen."""
+    depth, selectors = 0, ""
+    for piece in BRACES.findall(COMMENT.sub("", sheet)):
+        if piece == "{":
+            depth += 1
+        elif piece == "}":
+            depth = max(depth - 1, 0)
+        elif depth == 0:
+            selectors = piece.rpartition(";")[2].strip()
+        elif depth == 1 and not selectors.startswith("@") and ("display" in piece or "visibility" in piece):
+            names = [(m[1] or "", m[2] or "") for x in selectors.split(",") if (m := SELECTOR.fullmatch(x.strip())) and m[0]]
+            if STYLE_HIDES.search(piece):
+                hidden.update(names)
+            else:
+                hidden.difference_update(names)
+
+
+def _named_hidden(tag: str, attributes: str, hidden: set[tuple[str, str]]) -> bool:
+    names = [""]
+    for m in NAMED.finditer(attributes):
+        value = m[2] or m[3] or m[4] or ""
+        names += ["." + x for x in value.split()] if m[1].lower() == "class" else ["#" + value]
+    return any((t, n) in hidden for n in names for t in ("", tag))
+
+
 def _hides(attributes: str) -> bool:
     """Whether an element's attributes keep it from being shown."""
     low = attributes.lower()
@@ -151,50 +245,51 @@ def _hides(attributes: str) -> bool:
 def render(html: str | None) -> str:
     """The visible text of a page; empty for null, empty and invisible pages."""
     html = (html or "").replace("\0", "")
+    hidden_names: set[tuple[str, str]] = set()
     root = Element("", True, False)
     stack = [root]
-    at = 0
+    places: dict[str, list[int]] = defaultdict(list)
+    at, unclosed = 0, 0
+    # Nothing after the last ">" can be a tag, so it isn't searched for one.
+    end_of_tags = html.rfind(">") + 1
 
     def text(s: str) -> None:
         top = stack[-1]
         if top.seen and s:
             top.run.append(unescape(s) if "&" in s else s)
 
+    def close_from(i: int) -> None:
+        while len(stack) > i:
+            _close(stack, places)
+
     while True:
-        m = TAG.search(html, at)
-        text(html[at:m.start() if m else len(html)])
+        m = (TAG if unclosed < MAX_UNCLOSED else UNQUOTED_TAG).search(html, at, end_of_tags)
         if not m:
+            rest = html[at:]
+            text(rest[:min((i for i in (rest.find("<!"), rest.find("<?")) if i >= 0), default=len(rest))])
             break
+        text(html[at:m.start()])
         at = m.end()
         if not m[2]:
+            if m[0].startswith("<!--") and not m[0].endswith("-->"):
+                break  # an open comment hides the rest
             continue
-        tag, attributes = m[2].lower(), m[3]
+        tag, attributes = m[2].lower(), m[3] or m[4] or ""
+        unclosed += bool(m[4])
         if m[1]:
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i].tag == tag:
-                    while len(stack) > i:
-                        _close(stack)
-                    break
-                if stack[i].tag in SCOPE and tag not in ("table", "tr", "tbody", "thead", "tfoot", "body", "html"):
-                    break
+            i = places[tag][-1] if places[tag] else 0
+            if i and (tag in OVER_SCOPE or i >= _last(places, SCOPE)):
+                close_from(i)
             continue
         if tag in CLOSES:
             closed, until = CLOSES[tag]
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i].tag in closed:
-                    while len(stack) > i:
-                        _close(stack)
-                    break
-                if stack[i].tag in until:
-                    break
-        elif tag in BLOCK:
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i].tag == "p":
-                    while len(stack) > i:
-                        _close(stack)
-                    break
-                if stack[i].tag in SCOPE:
-                    break
+            i = _last(places, closed)
+            if i > _last(places, until):
+                close_from(i)
+        elif tag in BLOCK and places["p"] and places["p"][-1] > _last(places, SCOPE):
+            close_from(places["p"][-1])
+        if len(stack) > MAX_DEPTH:
+            _close(stack, places)
         top = stack[-1]
         if tag == "br":
             if top.seen:
@@ -203,22 +298,27 @@ def render(html: str | None) -> str:
             top.flush()
             top.gap = True
         elif tag not in VOID:
-            hidden = attributes and _hides(attributes)
+            hidden = attributes and _hides(attributes) or tag == "dialog" and not OPEN.search(attributes)
+            hidden = hidden or hidden_names and _named_hidden(tag, attributes, hidden_names)
             start = START.search(attributes) if tag == "ol" and attributes else None
             foreign = tag in FOREIGN or top.foreign and tag != "foreignobject"
             seen = top.seen and tag not in UNSEEN and not hidden and not (foreign and tag in FOREIGN_UNSEEN)
             if foreign and tag == "text" and seen:
                 top.run.append(" ")
+            places[tag].append(len(stack))
             stack.append(Element(tag, seen, top.pre or tag == "pre", int(start[1]) if start else 1, foreign))
+            if tag in ("td", "th") and "span" in attributes.lower():
+                stack[-1].span = _spans(attributes)
             if foreign and attributes.endswith("/") and not VALUE_SLASH.search(attributes):
-                _close(stack)
+                _close(stack, places)
             elif tag in RAW:
                 end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
+                if tag == "style":
+                    _add_rules(html[at:end.start() if end else len(html)], hidden_names)
                 text(html[at:end.start() if end else len(html)])
                 at = end.end() if end else len(html)
-                _close(stack)
-    while len(stack) > 1:
-        _close(stack)
+                _close(stack, places)
+    close_from(1)
     root.flush()
     return "\n".join(root.lines).strip("\n")
 

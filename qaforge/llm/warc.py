@@ -4,6 +4,7 @@ Every response record gives a ``metadata`` record, a JSON object with the HTTP
 status, headers, title and links, and a ``conversion`` record with the page's
 visible text. Both name the response they refer to and repeat its address, date,
 source headers and payload digest, so either can be used without the original.
+Chunked and compressed bodies are unpacked first.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import hashlib
 import json
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from html import unescape
 from urllib.parse import urljoin
@@ -29,7 +31,7 @@ CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w-]+)", re.I)
 PLAIN_PATH = re.compile(r"(?:/[\w%-]+)+")
 SITE = re.compile(r"https?://[^/?#]+")
 SCHEMA = """record_id string, record_type string, refers_to string, target_uri string, warc_date string,
-    payload_digest string, block_digest string, content_type string, headers string, block string"""
+    payload_digest string, block_digest string, content_type string, headers string, block string, source_headers string"""
 
 
 def digest(block: bytes) -> str:
@@ -47,6 +49,44 @@ def parse_http(message: bytes) -> tuple[int | None, list[list[str]], bytes]:
     return int(status[0]) if status and status[0].isdigit() else None, headers, body
 
 
+def unchunk(body: bytes) -> bytes:
+    """The body without chunk sizes; as it is if it has none, as some crawlers remove them but keep the header."""
+    parts, at = [], 0
+    while at < len(body):
+        end = body.find(b"\r\n", at)
+        size = body[at:end].partition(b";")[0].strip() if 0 <= end < at + 1000 else b""
+        if not re.fullmatch(rb"[0-9A-Fa-f]{1,15}", size):
+            return b"".join(parts) if parts else body
+        n = int(size, 16)
+        if n == 0:
+            break
+        parts.append(body[end + 2:end + 2 + n])
+        at = end + 2 + n + 2
+    return b"".join(parts)
+
+
+def decompress(body: bytes, encoding: str) -> bytes:
+    """The body without one content encoding.
+
+    Text that was stored unpacked under its old header stays as it is, a damaged stream gives
+    what can be read of it, and an encoding other than gzip and deflate gives nothing.
+    """
+    if encoding in ("", "identity"):
+        return body
+    if encoding not in ("gzip", "x-gzip", "deflate"):
+        return b""
+    for form in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS) if encoding == "deflate" else (zlib.MAX_WBITS | 32,):
+        unpack, parts = zlib.decompressobj(form), []
+        try:
+            for at in range(0, len(body), 1 << 16):
+                parts.append(unpack.decompress(body[at:at + (1 << 16)]))
+        except zlib.error:
+            pass
+        if any(parts):
+            return b"".join(parts)
+    return body if body.lstrip()[:1] == b"<" else b""
+
+
 def _decoded(body: bytes, headers: list[list[str]]) -> str:
     named = CHARSET.search(next((v for k, v in headers if k.lower() == "content-type"), ""))
     try:
@@ -65,10 +105,19 @@ def _link(href: str, base: str) -> str:
         return href
 
 
-def derive(record_id: str | None, uri: str | None, date: str | None, message: bytes | None) -> list[tuple]:
+def derive(record_id: str | None, uri: str | None, date: str | None, message: bytes | None,
+           payload: str | None = None, record_headers: str | None = None) -> list[tuple]:
     """The metadata and the conversion record of one response."""
     status, headers, body = parse_http(message or b"")
-    html, payload = _decoded(body, headers), digest(body)
+    encodings = {k.lower(): v.lower() for k, v in headers if k.lower() in ("transfer-encoding", "content-encoding")}
+    if "chunked" in encodings.get("transfer-encoding", ""):
+        body = unchunk(body)
+    payload = payload or digest(body)
+    for encoding in reversed(encodings.get("content-encoding", "").split(",")):
+        body = decompress(body, encoding.strip())
+    html = _decoded(body, headers)
+    lines = [x.partition(":") for x in (record_headers or "").splitlines() if ":" in x]
+    source = json.dumps([[k.strip(), v.strip()] for k, _, v in lines] + headers)
     title = TITLE.search(html)
     links = dict.fromkeys(_link(next(x for x in m.groups() if x is not None), uri or "") for m in LINK.finditer(html))
     about = {"status": status, "headers": headers, "title": " ".join(unescape(title[1]).split()) if title else None, "links": list(links)}
@@ -78,18 +127,20 @@ def derive(record_id: str | None, uri: str | None, date: str | None, message: by
         block = text.encode("utf-8", "replace")
         own = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{record_id}#{kind}')}>"
         named = {"WARC-Type": kind, "WARC-Record-ID": own, "WARC-Refers-To": record_id, "WARC-Target-URI": uri, "WARC-Date": date,
-                 "WARC-Payload-Digest": payload, "WARC-Block-Digest": digest(block), "Content-Type": content_type,
-                 "Content-Length": str(len(block))}
+                 "WARC-Payload-Digest": payload, "WARC-Block-Digest": digest(block), "WARC-Source-Headers": source,
+                 "Content-Type": content_type, "Content-Length": str(len(block))}
         lines = "\r\n".join(["WARC/1.0", *[f"{k}: {' '.join(v.split())}" for k, v in named.items() if v is not None]])
-        out.append((own, kind, record_id, uri, date, payload, named["WARC-Block-Digest"], content_type, lines, block.decode()))
+        out.append((own, kind, record_id, uri, date, payload, named["WARC-Block-Digest"], content_type, lines, block.decode(), source))
     return out
 
 
-def build_derivatives(responses: DataFrame) -> DataFrame:
+def build_derivatives(responses: DataFrame, payload_digest: str | None = None, record_headers: str | None = None) -> DataFrame:
     """Two linked records for each response record.
 
     ``responses`` needs ``record_id``, ``target_uri``, ``warc_date`` (strings) and
-    ``http`` (binary: the HTTP message). ``headers`` and ``block`` of the result,
+    ``http`` (binary: the HTTP message). ``payload_digest`` and ``record_headers`` name
+    columns with the source record's own digest, else computed, and its header lines.
+    ``source_headers`` of the result lists these and the HTTP headers. ``headers`` and ``block`` of the result,
     joined by a blank line and followed by two line breaks, are the record as it
     stands in a file. Null columns leave their header out; a null or empty message
     gives records without links and text. Repeated responses give equal records.
@@ -103,4 +154,6 @@ def build_derivatives(responses: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in zip(*rows)] if rows else [pa.array([], pa.string())] * len(names), names)
 
     return responses.select(*[F.col(c).cast("string").alias(c) for c in ("record_id", "target_uri", "warc_date")],
-                            F.col("http").cast("binary").alias("http")).mapInArrow(run, SCHEMA)
+                            F.col("http").cast("binary").alias("http"),
+                            *[(F.col(c) if c else F.lit(None)).cast("string").alias(name) for name, c in
+                              (("payload_digest", payload_digest), ("record_headers", record_headers))]).mapInArrow(run, SCHEMA)
