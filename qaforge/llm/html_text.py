@@ -182,7 +182,7 @@ def _close(stack: list[Element], places: dict[str, list[int]]) -> None:
     if tag == "table" and done.rows:
         done.add(_aligned(done.rows), False)
     lines = done.lines
-    flat = sum(len(places[t]) for t in ("li", "dd", "blockquote")) >= MAX_INDENTS
+    flat = len(places["li"]) + len(places["dd"]) + len(places["blockquote"]) >= MAX_INDENTS
     if tag == "li" and lines:
         mark = f"{parent.count}. " if parent.tag == "ol" else "- "
         parent.count += 1
@@ -199,7 +199,11 @@ def _close(stack: list[Element], places: dict[str, list[int]]) -> None:
 
 def _last(places: dict[str, list[int]], tags) -> int:
     """The position of the innermost open element of these names, or 0."""
-    return max((places[t][-1] for t in tags if places[t]), default=0)
+    last = 0
+    for t in tags:
+        if (at := places[t]) and at[-1] > last:
+            last = at[-1]
+    return last
 
 
 def _spans(attributes: str) -> tuple[int, int]:
@@ -278,13 +282,13 @@ def render(html: str | None) -> str:
         unclosed += bool(m[4])
         if m[1]:
             i = places[tag][-1] if places[tag] else 0
-            if i and (tag in OVER_SCOPE or i >= _last(places, SCOPE)):
+            if i and (i == len(stack) - 1 or tag in OVER_SCOPE or i >= _last(places, SCOPE)):
                 close_from(i)
             continue
         if tag in CLOSES:
             closed, until = CLOSES[tag]
             i = _last(places, closed)
-            if i > _last(places, until):
+            if i and i > _last(places, until):
                 close_from(i)
         elif tag in BLOCK and places["p"] and places["p"][-1] > _last(places, SCOPE):
             close_from(places["p"][-1])
