@@ -10,7 +10,7 @@ of suffixes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,82 +22,38 @@ from qaforge.llm.common import stage
 ANCHOR = 64
 BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 1 << 64)
+# Bytes whose suffixes are sorted in one go; an anchor's surroundings stay together.
+SORTED_TOGETHER = 1 << 19
 
 
-def suffix_order(text: list[int]) -> list[int]:
-    """Start positions of all suffixes in order, in linear time; the last symbol must be the only smallest.
+def suffix_order(text: Sequence[int] | np.ndarray, length: int | None = None) -> list[int] | np.ndarray:
+    """Start positions of all suffixes in order; the last symbol must be the only zero, the smallest.
 
-    A suffix's group is its Lyndon prefix, the longest that is smaller than all its own
-    ends. Groups are completed from the largest down: each member's nearest smaller
-    suffix to the left gets the group's prefix appended to its own. Then, from the
-    smallest suffix up, each suffix puts those that continue with it at the next free
-    place of their group, which orders every group.
+    Suffixes are ranked by their first symbols. The ranks of a suffix and of those that
+    follow at that distance then rank it by several times as many symbols, and so on. With
+    ``length``, suffixes that start with as many equal symbols may come in any order. An array gives an array.
     """
-    n = len(text)
-    symbols = sorted(set(text))
-    of_symbol = {c: g for g, c in enumerate(symbols)}
-    group = [of_symbol[c] for c in text]
-    members: list[list[int]] = [[] for _ in symbols]
-    for i, g in enumerate(group):
-        members[g].append(i)
-    width = [1] * len(symbols)
-    lower = list(range(-1, len(symbols) - 1))
-    upper = [*range(1, len(symbols)), -1]
-
-    # Places not yet in a completed group, as a linked list; index n stands for "none" on both sides.
-    left, right = [*range(-1, n - 1), n - 1], [*range(1, n + 1), 0]
-    then = [0] * n
-    done: list[tuple[int, int]] = []
-    g = len(symbols) - 1
-    while g >= 0:
-        own = [i for i in members[g] if group[i] == g]
-        members[g] = []
-        if own:
-            own.sort()
-            w = width[g]
-            done.append((g, len(own)))
-            points: dict[int, int] = {}
-            for i in own:
-                then[i] = i + w
-                smaller, after = left[i], right[i]
-                left[after] = smaller
-                right[smaller] = after
-                if smaller >= 0:
-                    points[smaller] = points.get(smaller, 0) + 1
-            moved: dict[tuple[int, int], list[int]] = {}
-            for i, times in points.items():
-                moved.setdefault((-times, group[i]), []).append(i)
-            for times, old in sorted(moved):
-                new, above = len(width), upper[old]
-                width.append(width[old] - times * w)
-                members.append(moved[times, old])
-                lower.append(old)
-                upper.append(above)
-                lower[above] = new
-                upper[old] = new
-                for i in members[new]:
-                    group[i] = new
-        g = lower[g]
-
-    free = [0] * len(width)
-    at = 0
-    for g, size in reversed(done):
-        free[g] = at
-        at += size
-    waiting: list[list[int] | None] = [None] * (n + 1)
-    for i, k in enumerate(then):
-        if waiting[k] is None:
-            waiting[k] = [i]
-        else:
-            waiting[k].append(i)
-    order = [0] * n
-    order[0] = n - 1
-    for k in range(n):
-        for i in waiting[order[k]] or ():
-            g = group[i]
-            order[free[g]] = i
-            free[g] += 1
-    return order
+    symbols = np.asarray(text, np.int64)
+    n = len(symbols)
+    rank = (np.cumsum(np.bincount(symbols) > 0) - 1)[symbols]
+    known, length = 1, min(length or n, n)
+    while True:
+        bits = max(int(rank.max()).bit_length(), 1)
+        key = rank.copy()
+        for _ in range(min(63 // bits, -(-length // known)) - 1):
+            rank = np.concatenate([rank[known:], np.zeros(min(known, n), np.int64)])
+            key = key << bits | rank
+        known *= min(63 // bits, -(-length // known))
+        order = np.argsort(key)
+        rank = np.empty(n, np.int64)
+        rank[order] = np.cumsum(_changes(key[order])) - 1
+        if known >= length or rank[order[-1]] == n - 1:
+            return order if isinstance(text, np.ndarray) else order.tolist()
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before; the first does."""
+    return np.concatenate([np.ones(min(len(values), 1), bool), values[1:] != values[:-1]])
 
 
 class _Hashes:
@@ -184,37 +140,32 @@ def _cut(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     return docs.join(places, "row").mapInArrow(run, "anchor bigint, row bigint, start int, copied boolean, data binary")
 
 
-def repeats_in_group(parts: list[tuple[int, int, bool, bytes]], length: int) -> list[tuple[int, int, int]]:
-    """``(row, start, end)`` of the repeats among different byte strings, each given with its row and start.
+def repeats_among(parts: list[tuple[int, int, bool, bytes]], length: int) -> list[tuple[int, int, int]]:
+    """``(row, start, end)`` of the repeats among byte strings, each given with its row and start.
 
     A string that is marked as copied occurs elsewhere too, so one partner is enough.
     """
-    text: list[int] = []
-    starts, rows, places, copied = [], [], [], []
-    for row, start, twice, data in parts:
-        for i in range(len(data) - length + 1):
-            starts.append(len(text) + i)
-            rows.append(row)
-            places.append(start + i)
-            copied.append(twice)
-        text.extend(b + 2 for b in data)
-        text.append(1)
-    text.append(0)
-    order = np.array(suffix_order(text))
-    window = np.full(len(text), -1)
-    window[starts] = np.arange(len(starts))
-    w = window[order]
-    w = w[w >= 0]
+    row, start, copied, data = zip(*parts)
+    sizes = np.array([len(d) for d in data])
+    ends = np.cumsum(sizes + 1)
+    begins = ends - sizes - 1
+    joined = np.frombuffer(b"\0".join(data) + b"\0", np.uint8)
+    text = joined.astype(np.int64) + 2
+    text[ends - 1] = 1
+    text[-1] = 0
+    of = np.repeat(np.arange(len(sizes)), sizes + 1)
+    order = suffix_order(text, length)
+    begin = order[order - begins[of[order]] <= sizes[of[order]] - length]
     # Strings that start with equal windows stand side by side.
-    bytes_ = np.array(text, np.int16)
-    views = np.lib.stride_tricks.sliding_window_view(bytes_, length)
-    begin = np.array(starts)[w]
-    same = np.empty(max(len(begin) - 1, 0), bool)
+    views = np.lib.stride_tricks.sliding_window_view(joined, length)
+    same = np.empty(len(begin) - 1, bool)
     for i in range(0, len(same), 4096):
         j = min(i + 4096, len(same))
-        same[i:j] = (views[begin[i:j]] == views[begin[i + 1:j + 1]]).all(axis=1)
+        near = views[begin[i:j + 1]]
+        same[i:j] = (near[1:] == near[:-1]).all(axis=1)
     run = np.concatenate([[0], np.cumsum(~same)])
-    row, place, twice = np.array(rows)[w], np.array(places)[w], np.array(copied)[w]
+    w = of[begin]
+    row, place, twice = np.array(row)[w], (np.array(start) - begins)[w] + begin, np.array(copied)[w]
     # One place can be in the surroundings of two anchors; a repeat needs two places.
     first = np.flatnonzero(np.concatenate([[True], ~same]))
     elsewhere = (row != row[first][run]) | (place != place[first][run]) | twice
@@ -236,17 +187,17 @@ def _merged(row: np.ndarray, place: np.ndarray, length: int) -> list[tuple[int,
 def _sorted_repeats(regions: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[int, int, bool, bytes]] = []
-        current = None
-        found: list[tuple[int, int, int]] = []
+        size, current = 0, None
         for batch in batches:
             for anchor, *part in zip(*(batch.column(c).to_pylist() for c in ("anchor", "row", "start", "copied", "data"))):
-                if anchor != current:
-                    found += repeats_in_group(held, length) if held else []
-                    held, current = [], anchor
+                if size >= SORTED_TOGETHER and anchor != current:
+                    yield _spans(repeats_among(held, length))
+                    held, size = [], 0
+                current = anchor
                 held.append(tuple(part))
-            yield _spans(found)
-            found = []
-        yield _spans(repeats_in_group(held, length) if held else [])
+                size += len(part[-1])
+        if held:
+            yield _spans(repeats_among(held, length))
 
     return regions.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "row bigint, start int, end int")
 

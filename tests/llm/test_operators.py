@@ -1,6 +1,7 @@
 """Training-data operators on small made-up rows, against plain Python and on odd tables."""
 
 import random
+import time
 import re
 
 import pytest
@@ -14,7 +15,7 @@ from qaforge.llm.line_dedup import banded_distance, repeated_lines, similar_line
 from qaforge.llm.mixing import mix_sources
 from qaforge.llm.quality_rules import apply_quality_rules, binomial_tail
 from qaforge.llm.simhash_dedup import fingerprint, simhash_groups
-from qaforge.llm.suffix_dedup import remove_repeats, suffix_order
+from qaforge.llm.suffix_dedup import remove_repeats, repeats_among, suffix_order
 from qaforge.llm.toxicity import score_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, count long"
@@ -215,6 +216,23 @@ def test_suffix_order():
         assert suffix_order(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+def test_suffix_order_by_first_symbols():
+    r = random.Random(3)
+    for length in (1, 2, 5, 70):
+        text = [r.randint(1, 2) for _ in range(5000)] + [0]
+        starts = [text[i:i + length] for i in suffix_order(text, length)]
+        assert starts == sorted(text[i:i + length] for i in range(len(text)))
+
+
+def test_long_strings_are_sorted_in_reasonable_time():
+    r = random.Random(4)
+    base = bytes(r.choices(b"etaoin shrdlu", k=336))
+    parts = [(i, 0, False, base[:p] + b"#" + base[p + 1:]) for i, p in enumerate(r.choices(range(336), k=1500))]
+    begun = time.process_time()
+    assert len(repeats_among(parts, 200)) > 1400
+    assert time.process_time() - begun < 1.5
+
+
 @pytest.mark.parametrize("most", [2048, 1])
 def test_repeated_strings_against_brute_force(spark, most):
     shared = words(1, 60)
