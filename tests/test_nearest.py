@@ -3,11 +3,12 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from qaforge.operators import deid
-from qaforge.operators.nearest import best_similarities
+from qaforge.operators.nearest import best_similarities, few_at_once
 
 SCHEMA = "context_class string, buckets array<int>"
 
@@ -66,3 +67,9 @@ def test_redaction_is_the_same_with_many_prototypes(spark):
     columns = ["row_id", "question_redacted", "answer_redacted", F.to_json("question_decisions.context_class")]
     few, many = [sorted(map(tuple, x.select(*columns).collect())) for x in (few, many)]
     assert few == many and [r[3] for r in few[:2]] == ['["medical"]', '["personal"]']
+
+
+def test_rows_are_compared_in_small_parts():
+    whole = pd.DataFrame({"key": range(3000)})
+    parts = list(few_at_once(iter([whole, whole[:0]])))
+    assert max(map(len, parts)) <= 128 and pd.concat(parts).equals(whole)
