@@ -20,6 +20,7 @@ from qaforge.operators.deid import fence
 from qaforge.operators.sampling import HASH_BITS
 
 UNK, BOS, EOS = 0, 1, 2
+TEXTS_AT_ONCE = 128
 SPECIAL_TOKENS = ("<unk>", "<s>", "</s>")
 TOKEN_PATTERN = r"</?s>|\[/?INST\]|[" + WORD_CHARS + r"]+|[^" + WORD_CHARS + SPACE + "]"
 
@@ -192,12 +193,19 @@ def encode_subwords(texts: DataFrame, tokenizer_path: str, keys: tuple[str, ...]
 
         tokenizer = Tokenizer.from_str(saved.value)
         tokenizer.encode_special_tokens = True
-        for batch in batches:
+        return encoded_batches(batches, tokenizer, keys, text_col)
+
+    return texts.select(*keys, text_col).mapInPandas(run, schema)
+
+
+def encoded_batches(batches: Iterator[pd.DataFrame], tokenizer, keys: tuple[str, ...], text_col: str) -> Iterator[pd.DataFrame]:
+    """``keys``, ``ids`` and ``decoded`` of a few texts at a time, as encodings take far more memory than their texts."""
+    for whole in batches:
+        for first in range(0, len(whole), TEXTS_AT_ONCE):
+            batch = whole.iloc[first:first + TEXTS_AT_ONCE]
             known = batch[text_col].notna()
             ids = [e.ids for e in tokenizer.encode_batch(batch.loc[known, text_col].tolist(), add_special_tokens=False)]
             out = batch[list(keys)].assign(ids=None, decoded=None)
             out.loc[known, "ids"] = pd.Series(ids, index=batch.index[known], dtype=object)
             out.loc[known, "decoded"] = pd.Series(tokenizer.decode_batch(ids, skip_special_tokens=False), index=batch.index[known], dtype=object)
             yield out
-
-    return texts.select(*keys, text_col).mapInPandas(run, schema)

@@ -1,5 +1,8 @@
 """Fine-tune line parsing, question/answer split, augmentation and encoding laws."""
 
+from types import SimpleNamespace
+
+import pandas as pd
 from pyspark.sql import functions as F
 
 from qaforge.functions import lexicons as L
@@ -97,3 +100,23 @@ def test_subwords_decode_to_the_same_text(spark, tmp_path):
     got = {r.line_id: r for r in instruct.encode_subwords(rows, f"{tmp_path}/tokenizer.json").collect()}
     assert [got[i].decoded for i in range(6)] == texts
     assert got[1].ids == [] and got[2].ids is None and got[4].ids == got[5].ids == [vocab["the"]] and vocab["<s>"] not in got[3].ids
+
+
+def test_few_texts_are_encoded_at_once():
+    class Recorder:
+        """Encodes a text as its length."""
+        largest = 0
+
+        def encode_batch(self, texts, add_special_tokens):
+            self.largest = max(self.largest, len(texts))
+            return [SimpleNamespace(ids=[len(t)]) for t in texts]
+
+        def decode_batch(self, ids, skip_special_tokens):
+            return ["x" * i[0] for i in ids]
+
+    texts = [None if i % 7 == 0 else "x" * (i % 5) for i in range(3000)]
+    whole = pd.DataFrame({"line_id": range(3000), "text": texts})
+    tokenizer = Recorder()
+    got = pd.concat(instruct.encoded_batches(iter([whole]), tokenizer, ("line_id",), "text"))
+    assert tokenizer.largest <= instruct.TEXTS_AT_ONCE < 3000
+    assert got["line_id"].tolist() == list(range(3000)) and got["decoded"].tolist() == texts
