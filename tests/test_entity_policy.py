@@ -3,10 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from qaforge.operators import deid
+from qaforge.operators import deid, dictionary
 from qaforge.operators.dictionary import TermFilter, term_counts, term_spans
 
 
@@ -43,6 +44,14 @@ def test_dictionary_equals_a_plain_search(spark, case, places):
     assert counts == {terms[k]: (sum(x[1] == k for x in expected), len({x[0] for x in expected if x[1] == k})) for k in {x[1] for x in expected}}
 
 
+def test_runs_of_few_texts_are_held_at_once():
+    known = TermFilter(np.full(1 << 15, 255, dtype=np.uint8), 1 << 18, [1])
+    whole = pa.RecordBatch.from_pydict({"row_id": range(3000), "text": ["one two three"] * 2999 + [None]})
+    parts = list(dictionary._found(iter([whole]), known, ["row_id"]))
+    assert max(len(set(p.column("row_id").to_pylist())) for p in parts) <= dictionary.TEXTS_AT_ONCE < 3000
+    assert {i for p in parts for i in p.column("row_id").to_pylist()} == set(range(2999))
+
+
 def test_full_bit_map_only_costs_time(case):
     known = TermFilter(np.full(1 << 15, 255, dtype=np.uint8), 1 << 18, [1, 2, 3])
     text = "the heart (555) the heart"
