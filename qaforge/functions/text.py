@@ -9,6 +9,9 @@ the familiar dialect behave the same on accented and non-Latin text.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from os.path import commonprefix
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -134,3 +137,27 @@ def _quote(s: str) -> str:
 def regex_quote(s: str) -> str:
     """Escape a literal for use inside a Java regular expression."""
     return _quote(s)
+
+
+def regex_any(literals: Iterable[str]) -> str:
+    """A regular expression for any of the literals, longer ones first.
+
+    Common beginnings are written once and single characters as a class, so a search
+    for thousands of words doesn't try each of them at every place.
+    """
+    groups: dict[str, list[str]] = {}
+    for x in sorted(set(literals)):
+        groups.setdefault(x[:1], []).append(x)
+    optional = "?" if groups.pop("", None) else ""
+    if groups and all(g == [c] for c, g in groups.items()):
+        return "[" + "".join("\\" + c if c in r"\[]^-&" else c for c in groups) + "]" + optional
+    options = []
+    for group in groups.values():
+        start = commonprefix(group)
+        options.append(regex_quote(start) + (regex_any(x[len(start):] for x in group) if len(group) > 1 else ""))
+    return "(?:" + "|".join(options) + ")" + optional
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` evaluated once per row, however often the body names it."""
+    return F.transform(F.array(value), body)[0]

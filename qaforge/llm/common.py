@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,11 +22,6 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` evaluated once per row, however often the body names it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def space_words(text: Column) -> Column:
     """The maximal runs of non-blank characters of a text, ASCII blanks only; none for null."""
     trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(ASCII_SPACE))

@@ -20,7 +20,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from qaforge.llm.common import ASCII_SPACE, let, stage
+from qaforge.functions.text import let
+from qaforge.llm.common import ASCII_SPACE, stage
 
 
 def _segment(length: Column, i: int, parts: int) -> tuple[Column, Column]:

@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from qaforge.llm.common import ASCII_SPACE, let, space_words, stage
+from qaforge.functions.text import let
+from qaforge.llm.common import ASCII_SPACE, space_words, stage
 
 WINDOW = 5
 STEPS = 24

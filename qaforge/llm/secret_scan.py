@@ -24,7 +24,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from qaforge.llm.common import let, stage
+from qaforge.functions.text import let
+from qaforge.llm.common import stage
 
 # Java tests a class of single characters faster than one of ranges.
 ENCODED = string.ascii_letters + string.digits + "+/_-"

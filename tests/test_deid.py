@@ -5,6 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from qaforge.functions import lexicons as L
+from qaforge.functions.text import regex_any
 from qaforge.operators import deid
 
 # Made-up identifiers for the tests; none belongs to anyone.
@@ -117,3 +118,11 @@ def test_spans_of_both_fields_are_found_once(spark):
         (1, "answer", 5, "b@example.com"), (1, "question", 4, "a@example.com")]
     plan = deid.explode_spans(spans, "row_id")._jdf.queryExecution().optimizedPlan().toString()
     assert not [step for step in plan.splitlines() if "Filter" in step and "regexp" in step]
+
+
+def test_literals_with_common_beginnings_make_one_search():
+    words = ["ab", "abc", "abd", "b", "x-y", "x-", "]", "^", "(a", "\U0001f600"]
+    pattern = regex_any(words)
+    assert pattern.count("ab") == 1
+    found = re.findall(pattern, "abcabdabeb x-y x-] ^ (a \U0001f600")
+    assert found == ["abc", "abd", "ab", "b", "x-y", "x-", "]", "^", "(a", "\U0001f600"]
