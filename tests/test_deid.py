@@ -2,11 +2,14 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from qaforge.functions import lexicons as L
 from qaforge.functions.text import regex_any
 from qaforge.operators import deid
+from qaforge.plans import deidentify
+from qaforge.sources.tables import SCHEMAS
 
 # Made-up identifiers for the tests; none belongs to anyone.
 SAMPLE = ("Contact email@example.com or call 555-123-4567 or 555.123.4567 or (555) 123-4567. "
@@ -126,3 +129,27 @@ def test_literals_with_common_beginnings_make_one_search():
     assert pattern.count("ab") == 1
     found = re.findall(pattern, "abcabdabeb x-y x-] ^ (a \U0001f600")
     assert found == ["abc", "abd", "ab", "b", "x-y", "x-", "]", "^", "(a", "\U0001f600"]
+
+
+@pytest.fixture(scope="module")
+def pairs_dir(spark, tmp_path_factory):
+    # All names and addresses are made up for these tests.
+    folder = str(tmp_path_factory.mktemp("pairs"))
+    for name, rows in {
+        "counsel_pairs": [(1, "", "Write to a@example.com or Ann Lee", "Ann Lee and b@example.com, c@example.com"), (2, "", None, "none")],
+        "faq_pairs": [(3, "", "What is it?", "Nothing", "", "")],
+        "entity_terms": [(1, "Ann Lee", "PERSON")],
+        "context_prototypes": [(1, "medical", "the dose of a drug"), (2, "personal", "my friend and I")],
+    }.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def scans(df):
+    return df._jdf.queryExecution().optimizedPlan().toString().count("Relation [")
+
+
+def test_person_names_of_both_fields_are_decided_in_one_pass(spark, pairs_dir):
+    found = deidentify.person_name_flags(spark, pairs_dir)
+    assert sorted((r.row_id, r.field, r.start, r.is_name) for r in found.collect()) == [(1, "answer", 0, True), (1, "question", 26, True)]
+    assert scans(found) == 2
