@@ -253,10 +253,9 @@ def context_windows(spark: SparkSession, data_dir: str, width: int = 200) -> Dat
 def apply_redactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each non-null text with its spans replaced by placeholders and the number replaced."""
     red = anonymized(deduplicated(spark, data_dir))
-    parts = [red.where(F.col(f).isNotNull()).select(
-        "row_id", F.lit(f).alias("field"), F.col(f"{f}_redacted").alias("redacted"),
-        F.size(f"{f}_spans").cast("int").alias("n_redactions")) for f in FIELDS]
-    return parts[0].unionByName(parts[1])
+    texts = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).isNotNull().alias("given"), F.col(f"{f}_redacted").alias("redacted"),
+                               F.size(f"{f}_spans").cast("int").alias("n_redactions")) for f in FIELDS])
+    return red.select("row_id", F.inline(texts)).where("given").drop("given")
 
 
 def anonymize_qa_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

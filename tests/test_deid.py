@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from qaforge.functions import lexicons as L
 from qaforge.functions.text import regex_any
 from qaforge.operators import deid
-from qaforge.plans import deidentify
+from qaforge.plans import corpus, deidentify
 from qaforge.sources.tables import SCHEMAS
 
 # Made-up identifiers for the tests; none belongs to anyone.
@@ -153,3 +153,11 @@ def test_person_names_of_both_fields_are_decided_in_one_pass(spark, pairs_dir):
     found = deidentify.person_name_flags(spark, pairs_dir)
     assert sorted((r.row_id, r.field, r.start, r.is_name) for r in found.collect()) == [(1, "answer", 0, True), (1, "question", 26, True)]
     assert scans(found) == 2
+
+
+def test_both_fields_are_redacted_in_one_pass(spark, pairs_dir):
+    found = corpus.apply_redactions(spark, pairs_dir)
+    assert sorted((r.row_id, r.field, r.redacted, r.n_redactions) for r in found.collect()) == [
+        (1, "answer", "Ann Lee and [EMAIL], [EMAIL]", 2), (1, "question", "Write to [EMAIL] or Ann Lee", 1),
+        (3, "answer", "Nothing", 0), (3, "question", "What is it?", 0)]
+    assert scans(found) == 2
