@@ -1,11 +1,12 @@
 """Removes lines that repeat an earlier line of the corpus, up to a few edits.
 
-Similar lines are found by a segment-partition join. A line is cut into
-``max_edits + 1`` segments; a line within that many edits must hold one of them
-unchanged, at nearly the same place. So every line is indexed by its segments and
-looked up by the substrings that could match a segment of a line of its own length
-or slightly less. Short lines may differ by a single edit and have two segments. Pairs
-are verified by a banded, bit-parallel edit distance.
+Similar lines are found by a segment-partition join. A line has ``max_edits + 1``
+segments, counted from its start or, in its second half, from its end; a line within
+that many edits must hold one of them unchanged, at nearly the same place. So every line
+is indexed by its segments and looked up by the substrings that could match one of
+an equally long or slightly shorter line. Long lines of similar length have equally long
+segments, which keeps these substrings few. Short lines may differ by a single edit and
+have two segments. Pairs are verified by a banded, bit-parallel edit distance.
 
 Where very many lines share a segment, such as notices that differ in a number, they
 aren't paired with each other. Each is tested against the lines before it, some hundred at
@@ -24,33 +25,37 @@ from qaforge.functions.text import let
 from qaforge.llm.common import ASCII_SPACE, stage
 
 
-def _segment(length: Column, i: int, parts: int) -> tuple[Column, Column]:
-    """Start (from 1) and length of segment ``i`` of a line cut into even parts, longer ones last."""
-    short = F.floor(length / parts).cast("int")
-    long_ones = (length - short * parts).cast("int")
-    before = F.greatest(F.lit(i - parts) + long_ones, F.lit(0))
-    return F.lit(1) + short * i + before, short + F.when(F.lit(i) >= F.lit(parts) - long_ones, 1).otherwise(0)
+def _width(length: Column, edits: int) -> Column:
+    """Length of a line's segments. Between a line and one ``edits`` shorter it takes two values at most."""
+    even = F.floor(F.greatest(length, F.lit(0)) / (edits + 1)).cast("int")
+    return F.when(even < 16, even).otherwise(even - even % 8)
 
 
-def _segment_keys(line: Column, n: Column, edits: int) -> Column:
-    return F.array(*[F.xxhash64(n, F.lit(i), F.substring(line, *_segment(n, i, edits + 1))) for i in range(edits + 1)])
-
-
-def _probe_keys(line: Column, n: Column, edits: int) -> Column:
-    """Keys of the substrings that can equal a segment of an equally long or shorter line.
+def _keys(line: Column, n: Column, edits: int, width: Column, moves: bool) -> Column:
+    """Keys of a line's segments of the given width; with ``moves``, also of the substrings to which edits can move them.
 
-    With segment ``i`` matched, at most ``i`` edits lie before it and at most
-    ``edits - i`` after it, which bounds how far it can have moved.
+    One segment is unchanged with at most ``i`` edits before it and ``edits - i`` after
+    it, ``i`` being its number. It is counted from the end that it is closer to.
     """
     keys = []
-    for shorter in range(edits + 1):
-        for i in range(edits + 1):
-            start, width = _segment(n - shorter, i, edits + 1)
-            for move in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
-                keys.append(F.xxhash64(n - shorter, F.lit(i), F.substring(line, start + move, width)))
+    for i in range(edits + 1):
+        start = 1 + width * i if 2 * i <= edits else n + 1 - width * (edits + 1 - i)
+        most = min(i, edits - i) if moves else 0
+        keys += [F.xxhash64(width, F.lit(edits), F.lit(i), F.substring(line, start + move, width)) for move in range(-most, most + 1)]
     return F.array(*keys)
 
 
+def _segment_keys(line: Column, n: Column, edits: int) -> Column:
+    return _keys(line, n, edits, _width(n, edits), False)
+
+
+def _probe_keys(line: Column, n: Column, edits: int) -> Column:
+    """Keys of the substrings that can equal a segment of an equally long or shorter line."""
+    width, less = _width(n, edits), _width(n - edits, edits)
+    none = F.array().cast("array<bigint>")
+    return F.concat(_keys(line, n, edits, width, True), F.when(less < width, _keys(line, n, edits, less, True)).otherwise(none))
+
+
 def _letter_parity(line: Column) -> Column:
     """A bit per class of characters: whether the line holds an odd number of them. An edit flips two at most."""
     return F.aggregate(F.split(line, ""), F.lit(0), lambda s, c: s.bitwiseXOR(
@@ -154,8 +159,8 @@ def similar_lines(lines: DataFrame, edits: int, min_chars: int, one_edit_chars:
     line that is similar to earlier ones is paired with at least one of them, not with all.
     """
     least = min_chars if one_edit_chars is None or edits < 1 else min(one_edit_chars, min_chars)
-    known = lines.filter(F.char_length("line") >= least).withColumn("id", F.xxhash64("line"))
-    n = F.char_length("line")
+    known = lines.filter(F.char_length("line") >= least).withColumns({"id": F.xxhash64("line"), "n": F.char_length("line")})
+    n = F.col("n")
     own_keys, sought_keys = (f(F.col("line"), n, edits) for f in (_segment_keys, _probe_keys))
     if least < min_chars:
         # The shorter line of a pair decides; one of min_chars also seeks those that are a character shorter.
@@ -166,13 +171,21 @@ def similar_lines(lines: DataFrame, edits: int, min_chars: int, one_edit_chars:
     def allowed(length: Column) -> Column:
         return F.when(length < min_chars, 1).otherwise(edits) if least < min_chars else F.lit(edits)
 
-    own = known.select(F.explode(own_keys).alias("key"), F.col("id").alias("a"))
-    sought = known.select(F.explode(sought_keys).alias("key"), F.col("id").alias("b"))
-    crowded = stage(own.groupBy("key").count().filter(F.col("count") > crowd).select("key"), "crowded-keys")
+    own = known.select(F.explode(own_keys).alias("key"), F.col("id").alias("a"), F.col("n").alias("n_a"))
+    sought = known.select(F.explode(sought_keys).alias("key"), F.col("id").alias("b"), F.col("n").alias("n_b"))
+    crowded = stage(own.groupBy("key", "n_a").count().filter(F.col("count") > crowd).select("key", "n_a"), "crowded-keys")
     crowds = not crowded.isEmpty()
-    pairs = (own.join(crowded, "key", "left_anti") if crowds else own).join(sought, "key").filter(F.col("a") != F.col("b"))
-    pairs = stage(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    if crowds:
+        # A single row without a line stands for a crowd and meets all who seek it.
+        own = own.join(crowded, ["key", "n_a"], "left_anti").unionByName(crowded.withColumn("a", F.lit(None).cast("bigint")))
+    # The optimizer doesn't know how many keys a line has, so it would send all of them to every executor.
+    met = own.hint("merge").join(sought, "key").filter(
+        F.col("n_b").between(F.col("n_a"), F.col("n_a") + edits) & (F.col("a").isNull() | (F.col("n_a") < F.col("n_b")) | (F.col("a") < F.col("b"))))
+    one = F.col("a").isNotNull()
+    met = stage(met.select(F.when(~one, F.xxhash64("key", "n_a")).alias("crowd"), F.when(~one, F.col("n_a") == F.col("n_b")).alias("indexed"),
+                           F.when(one, F.least("a", "b")).alias("a"), F.when(one, F.greatest("a", "b")).otherwise(F.col("b")).alias("b")).distinct(), "line-pairs")
+    pairs = met.filter("crowd is null").select("a", "b")
+    ids = met.select(F.explode(F.array("a", "b")).alias("id")).filter("id is not null").distinct()
     letters = _letter_parity(F.col("line")).alias("letters")
     texts = stage(known.join(stage(ids, "line-ids"), "id", "left_semi").select("id", "line", "place", letters), "line-texts")
 
@@ -188,12 +201,10 @@ def similar_lines(lines: DataFrame, edits: int, min_chars: int, one_edit_chars:
     if not crowds:
         return similar
 
-    def members(keys: Column, name: str) -> DataFrame:
-        of_crowds = known.select("line", "place", F.explode(keys).alias("key")).join(crowded, "key", "left_semi")
-        return stage(of_crowds.withColumn("letters", _letter_parity(F.col("line"))), name)
-
     # The longer line of a pair seeks the shorter one, but either may be the earlier one.
-    shorter_ones, longer_ones = members(own_keys, "crowd-own"), members(sought_keys, "crowd-sought")
+    members = met.filter("crowd is not null").select(F.col("crowd").alias("key"), "indexed", F.col("b").alias("id"))
+    longer_ones = stage(members.join(texts, "id").drop("id"), "crowd-members")
+    shorter_ones = longer_ones.filter("indexed")
     return similar.unionByName(_earlier_hits(longer_ones, shorter_ones, edits, allowed, cell)).unionByName(
         _earlier_hits(shorter_ones, longer_ones, edits, allowed, cell))
 

@@ -11,7 +11,7 @@ from qaforge.llm import html_text, warc
 from qaforge.llm.common import stage
 from qaforge.llm.decontamination import find_leaks
 from qaforge.llm.license_scan import TEMPLATES, scan_licenses
-from qaforge.llm.line_dedup import banded_distance, repeated_lines, similar_lines, without_repeated_lines
+from qaforge.llm.line_dedup import _probe_keys, banded_distance, repeated_lines, similar_lines, without_repeated_lines
 from qaforge.llm.mixing import mix_sources
 from qaforge.llm.quality_rules import apply_quality_rules, binomial_tail
 from qaforge.llm.simhash_dedup import fingerprint, simhash_groups
@@ -152,6 +152,24 @@ def test_short_lines_may_differ_by_one_edit(spark):
     assert {x.doc_id: x.repeated for x in repeated_lines(docs).collect()} == {1: [], 2: [0]}
 
 
+def test_long_lines_have_few_keys_and_lose_no_pair(spark):
+    r = random.Random(8)
+    lines = []
+    for _ in range(200):
+        a = "".join(r.choices("abcdefgh ", k=r.randint(60, 200)))
+        b = list(a)
+        for _ in range(2):
+            k = r.randrange(len(b))
+            b[k:k + 1] = r.choice(["", "x", b[k] + "é"])
+        lines += [a, "".join(b)]
+    table = stage(spark.createDataFrame([(x, i) for i, x in enumerate(dict.fromkeys(lines))], "line string, i long").select(
+        "line", F.col("i").cast("decimal(30,0)").alias("place")), "test-long")
+    found = similar_lines(table, 2, 40, 20).collect()
+    assert {frozenset((x.line_a, x.line_b)) for x in found} == {frozenset(p) for p in zip(lines[::2], lines[1::2]) if p[0] != p[1]}
+    n = F.char_length("line")
+    assert table.select(F.avg(F.size(_probe_keys(F.col("line"), n, 2)))).first()[0] < 7
+
+
 @pytest.mark.parametrize("crowd", [4, 32])
 def test_lines_that_differ_in_a_number_are_not_paired_with_each_other(spark, crowd):
     r = random.Random(12)
