@@ -22,8 +22,9 @@ from qaforge.llm.common import stage
 ANCHOR = 64
 BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 1 << 64)
-# Bytes whose suffixes are sorted in one go; an anchor's surroundings stay together.
-SORTED_TOGETHER = 1 << 19
+# Bytes whose suffixes are sorted in one go; an anchor's surroundings stay together. Few suffixes have short
+# ranks, of which more fit into a number, so that they take fewer rounds.
+SORTED_TOGETHER = 1 << 16
 
 
 def suffix_order(text: Sequence[int] | np.ndarray, length: int | None = None) -> list[int] | np.ndarray:
