@@ -22,6 +22,30 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+# 64-bit words of the largest bit map of ``maybe_among``.
+MAP_WORDS = 1 << 20
+
+
+def maybe_among(rows: DataFrame, key: Column, wanted: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows whose ``key`` may be in the only column of ``wanted``, a stored table without nulls; with ``how="left_anti"``, the others.
+
+    No wanted row is missed, and about one in twenty others passes. A join that needs few rows of a
+    large table takes this first, so that it doesn't shuffle the rest. All executors get a bit map
+    with 16 bits per wanted key; beyond ``MAP_WORDS`` it stops growing and lets more rows pass.
+    """
+    words = min(max(wanted.count() // 4, 1), MAP_WORDS)
+
+    def place(value: Column) -> tuple[Column, Column]:
+        code = F.xxhash64(value)
+        return F.pmod(F.shiftright(code, 6), F.lit(words).cast("bigint")), code.bitwiseAND(63).cast("int")
+
+    word, bit = place(F.col(wanted.columns[0]))
+    marks = wanted.select(word.alias("_map_word"), F.call_function("shiftleft", F.lit(1).cast("bigint"), bit).alias("_map_bit")).groupBy("_map_word").agg(
+        F.bit_or("_map_bit").alias("_map_bits"))
+    word, bit = place(key)
+    return rows.join(F.broadcast(marks), (word == F.col("_map_word")) & (F.getbit("_map_bits", bit) == 1), how)
+
+
 def space_words(text: Column) -> Column:
     """The maximal runs of non-blank characters of a text, ASCII blanks only; none for null."""
     trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(ASCII_SPACE))

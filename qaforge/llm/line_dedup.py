@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from qaforge.functions.text import let
-from qaforge.llm.common import ASCII_SPACE, stage
+from qaforge.llm.common import ASCII_SPACE, maybe_among, stage
 
 
 def _width(length: Column, edits: int) -> Column:
@@ -185,9 +185,10 @@ def similar_lines(lines: DataFrame, edits: int, min_chars: int, one_edit_chars:
     met = stage(met.select(F.when(~one, F.xxhash64("key", "n_a")).alias("crowd"), F.when(~one, F.col("n_a") == F.col("n_b")).alias("indexed"),
                            F.when(one, F.least("a", "b")).alias("a"), F.when(one, F.greatest("a", "b")).otherwise(F.col("b")).alias("b")).distinct(), "line-pairs")
     pairs = met.filter("crowd is null").select("a", "b")
-    ids = met.select(F.explode(F.array("a", "b")).alias("id")).filter("id is not null").distinct()
+    ids = stage(met.select(F.explode(F.array("a", "b")).alias("id")).filter("id is not null").distinct(), "line-ids")
     letters = _letter_parity(F.col("line")).alias("letters")
-    texts = stage(known.join(stage(ids, "line-ids"), "id", "left_semi").select("id", "line", "place", letters), "line-texts")
+    # Few lines share a segment with another; the texts of the rest stay where they are.
+    texts = stage(maybe_among(known, F.col("id"), ids).join(ids, "id", "left_semi").select("id", "line", "place", letters), "line-texts")
 
     def side(s: str) -> DataFrame:
         return texts.select(F.col("id").alias(s), *[F.col(c).alias(f"{c}_{s}") for c in ("line", "place", "letters")])
@@ -249,5 +250,8 @@ def without_repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 40,
     found = stage(found.select(F.struct("row", "repeated").alias("_repeats_of_row")), "repeated-lines")
     cut = F.col("_repeats_of_row.repeated")
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains(cut, i)), "\n")
-    joined = docs.join(found, F.xxhash64(F.col("doc_id").cast("bigint"), "text") == F.col("_repeats_of_row.row"), "left")
-    return joined.withColumn("text", F.when(cut.isNull(), F.col("text")).otherwise(kept)).select(*docs.columns)
+    row, rows = F.xxhash64(F.col("doc_id").cast("bigint"), "text"), found.select("_repeats_of_row.row")
+    joined = maybe_among(docs, row, rows).join(found, row == F.col("_repeats_of_row.row"), "left")
+    changed = joined.withColumn("text", F.when(cut.isNull(), F.col("text")).otherwise(kept)).select(*docs.columns)
+    # Documents without repeats aren't shuffled.
+    return changed.unionByName(maybe_among(docs, row, rows, "left_anti"))

@@ -7,8 +7,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from qaforge.llm import html_text, warc
-from qaforge.llm.common import stage
+from qaforge.llm import common, html_text, warc
+from qaforge.llm.common import maybe_among, stage
 from qaforge.llm.decontamination import find_leaks
 from qaforge.llm.license_scan import TEMPLATES, scan_licenses
 from qaforge.llm.line_dedup import _probe_keys, banded_distance, repeated_lines, similar_lines, without_repeated_lines
@@ -182,6 +182,29 @@ def test_lines_that_differ_in_a_number_are_not_paired_with_each_other(spark, cro
     assert {max((x.place_a, x.line_a), (x.place_b, x.line_b))[1] for x in pairs} == want and 20 < len(want) < 600
 
 
+def test_few_unwanted_rows_pass_the_bit_map(spark, monkeypatch):
+    rows, wanted = spark.range(50_000), stage(spark.range(0, 50_000, 25).withColumnRenamed("id", "of"), "test-wanted")
+    passed = {r.id for r in maybe_among(rows, F.col("id"), wanted).collect()}
+    assert passed >= set(range(0, 50_000, 25)) and len(passed) < 7_000
+    assert {r.id for r in maybe_among(rows, F.col("id"), wanted, "left_anti").collect()} == set(range(50_000)) - passed
+    assert maybe_among(rows, F.col("id"), wanted.limit(0)).count() == 0
+    # A map that is too small for its keys lets more pass, but loses none.
+    monkeypatch.setattr(common, "MAP_WORDS", 4)
+    assert maybe_among(rows, F.col("id"), wanted).join(wanted, F.col("id") == F.col("of")).count() == 2_000
+
+
+def test_lines_are_cut_without_shuffling_documents_that_have_no_repeats(spark):
+    docs = spark.createDataFrame([(i, words(i % 50 if i % 10 == 0 else i + 100, 12)) for i in range(2000)], "doc_id long, text string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        cut = without_repeated_lines(docs)
+        assert cut.filter("text = ''").count() == 195
+        plan = cut._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.startswith("Union") and "LeftAnti" in plan
+
+
 def test_repeated_lines_are_cut_after_the_first(spark):
     line = "This notice stands at the end of every page, number 17."
     docs = spark.createDataFrame([(1, f"one\n{line}"), (2, f"two\n{line.replace('17', '18')}\n\nthree"), (3, line)], "doc_id long, text string")
