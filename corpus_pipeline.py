@@ -70,7 +70,16 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """The documents of the mix, each with the number of ``copies`` it is taken with."""
     docs = with_rows(docs)
     taken = stage(mix_sources(_by_row(docs)).filter("copies > 0").select(F.col("doc_id").alias(ROW), "copies"), "taken")
-    return docs.join(taken, ROW).select(*[c for c in docs.columns if c != ROW], "copies")
+    # Neighbouring rows have their copies in the bits of one number. So the list is short enough to be sent to the texts,
+    # which would all be shuffled otherwise.
+    bits = (taken.agg(F.max("copies")).first()[0] or 1).bit_length()
+    at = F.col(ROW) % (64 // bits)
+    block, shift = F.col(ROW) - at, (at * bits).cast("int")
+    packed = stage(taken.groupBy(block.alias("_block")).agg(F.bit_or(
+        F.call_function("shiftleft", F.col("copies").cast("bigint"), shift)).alias("_copies")), "packed-copies")
+    copies = F.call_function("shiftrightunsigned", F.col("_copies"), shift).bitwiseAND((1 << bits) - 1).cast("int")
+    return docs.join(packed, block == F.col("_block")).withColumn("copies", copies).filter("copies > 0").select(
+        *[c for c in docs.columns if c != ROW], "copies")
 
 
 STAGES = [

@@ -2,7 +2,11 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from qaforge.llm.common import stage
+from qaforge.llm.mixing import mix_sources
 
 
 def words(seed, n):
@@ -31,3 +35,20 @@ def test_every_row_is_judged_by_itself(spark, tmp_path):
     copies = docs.filter("doc_id is null or doc_id = 5000")
     assert corpus_pipeline.keep_one_of_near_copies(spark, copies, str(tmp_path)).count() == 6
     assert corpus_pipeline.mix_to_weights(spark, copies, str(tmp_path)).count() == 9
+
+
+def test_texts_are_not_shuffled_to_learn_their_copies(spark):
+    text = F.repeat(F.lit("word "), (F.col("id") % 7 + 1).cast("int"))
+    docs = stage(spark.range(40_000).select(F.col("id").alias("doc_id"), text.alias("text"), F.when(F.col("id") % 9 < 2, "a").when(
+        F.col("id") % 9 < 5, "b").otherwise("c").alias("source")).withColumn(corpus_pipeline.ROW, F.col("doc_id") + (1 << 33)), "test-docs")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "30k")
+    try:
+        mixed = corpus_pipeline.mix_to_weights(spark, docs, "")
+        plan = mixed._jdf.queryExecution().executedPlan().toString()
+        got = {(r.doc_id, r.copies) for r in mixed.collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    numbered = docs.withColumn("doc_id", F.col(corpus_pipeline.ROW))
+    assert got == {(r.doc_id - (1 << 33), r.copies) for r in mix_sources(numbered).filter("copies > 0").collect()}
+    assert {c for _, c in got} == {1, 2, 3}
