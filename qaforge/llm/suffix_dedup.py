@@ -1,11 +1,11 @@
 """Removes byte strings that occur more than once in a corpus, by sorting suffixes.
 
-Only a small part of a corpus can hold repeats. Every window of ``length`` bytes has
-anchors: the places where the hash of a short string inside it is smallest. Equal
-windows have equal anchors, so only the surroundings of anchors that occur twice
-matter. Surroundings that are equal as a whole repeat each other. The different
-ones of one anchor are sorted together: equal windows are neighbours in the order
-of suffixes.
+Only a small part of a corpus can hold repeats. Every window of ``length`` bytes has an
+anchor: the smallest hash of a short string inside it. Equal windows have equal anchors,
+and neighbouring windows mostly share theirs. Such a run of windows is a region. Only
+regions whose anchor occurs twice matter. Regions that are equal as a whole repeat each
+other. The different ones of one anchor are sorted together: equal windows are
+neighbours in the order of suffixes.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from qaforge.llm.common import stage
@@ -22,7 +22,7 @@ from qaforge.llm.common import stage
 ANCHOR = 64
 BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 1 << 64)
-# Bytes whose suffixes are sorted in one go; an anchor's surroundings stay together. Few suffixes have short
+# Bytes whose suffixes are sorted in one go; an anchor's regions stay together. Few suffixes have short
 # ranks, of which more fit into a number, so that they take fewer rounds.
 SORTED_TOGETHER = 1 << 16
 
@@ -30,26 +30,39 @@ SORTED_TOGETHER = 1 << 16
 def suffix_order(text: Sequence[int] | np.ndarray, length: int | None = None) -> list[int] | np.ndarray:
     """Start positions of all suffixes in order; the last symbol must be the only zero, the smallest.
 
+    With ``length``, suffixes that start with as many equal symbols may come in any order. An array gives an array.
+    """
+    order = _sorted_suffixes(np.asarray(text, np.int64), length or len(text))[0]
+    return order if isinstance(text, np.ndarray) else order.tolist()
+
+
+def _sorted_suffixes(symbols: np.ndarray, length: int, places: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Suffixes in the order of their first ``length`` symbols, and whether these differ from those of the one before.
+
     Suffixes are ranked by their first symbols. The ranks of a suffix and of those that
-    follow at that distance then rank it by several times as many symbols, and so on. With
-    ``length``, suffixes that start with as many equal symbols may come in any order. An array gives an array.
+    follow at that distance then rank it by several times as many symbols, and so on. Only
+    the last of these rounds can do with the suffixes at ``places``.
     """
-    symbols = np.asarray(text, np.int64)
     n = len(symbols)
     rank = (np.cumsum(np.bincount(symbols) > 0) - 1)[symbols]
-    known, length = 1, min(length or n, n)
+    known, length = 1, min(length, n)
     while True:
         bits = max(int(rank.max()).bit_length(), 1)
-        key = rank.copy()
-        for _ in range(min(63 // bits, -(-length // known)) - 1):
-            rank = np.concatenate([rank[known:], np.zeros(min(known, n), np.int64)])
-            key = key << bits | rank
-        known *= min(63 // bits, -(-length // known))
+        reach = min(known * (63 // bits), length)
+        last = places is not None and reach == length
+        at = places if last else np.arange(n)
+        padded = np.concatenate([rank, np.zeros(reach, np.int64)])
+        key = rank[at] if last else rank
+        # The last rank may overlap the one before, so that no symbol after the first ``length`` counts.
+        for start in [*range(known, reach - known, known), reach - known] if reach > known else []:
+            key = key << bits | (padded[at + start] if last else padded[start:start + n])
         order = np.argsort(key)
+        new = _changes(key[order])
+        if reach == length:
+            return at[order], new
+        known = reach
         rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(_changes(key[order])) - 1
-        if known >= length or rank[order[-1]] == n - 1:
-            return order if isinstance(text, np.ndarray) else order.tolist()
+        rank[order] = np.cumsum(new) - 1
 
 
 def _changes(values: np.ndarray) -> np.ndarray:
@@ -80,65 +93,68 @@ class _Hashes:
         return h ^ (h >> np.uint64(29))
 
 
-def _extreme(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
-    """Smallest or largest of each ``width`` neighbouring values."""
+def _least(values: np.ndarray, width: int) -> np.ndarray:
+    """Smallest of each ``width`` neighbouring values."""
     size = 1
-    out = values
     while size * 2 <= width:
-        out = pick(out[: len(out) - size], out[size:])
+        values = np.minimum(values[:len(values) - size], values[size:])
         size *= 2
-    return pick(out[: len(out) - (width - size)], out[width - size:]) if size < width else out
+    return np.minimum(values[:len(values) - (width - size)], values[width - size:]) if size < width else values
 
 
-def anchors(text: str | None, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places of a text's anchors, their hashes and those of their surroundings."""
-    data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8).astype(np.uint64)
+def regions(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of a text's regions, their anchors and the hashes of their bytes."""
+    data = np.frombuffer(text, np.uint8).astype(np.uint64)
     n = len(data)
     if n < length:
-        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64)
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64)
     hashes = _Hashes(data)
     own = hashes.at(slice(0, n + 1 - ANCHOR), slice(ANCHOR, n + 1))
-    span = length - ANCHOR + 1
-    least = _extreme(own, span, np.minimum)
-    edge = np.zeros(span - 1, np.uint64)
-    chosen = _extreme(np.concatenate([edge, least, edge]), span, np.maximum)
-    at = np.flatnonzero(chosen == own)
-    start, end = np.maximum(at - (length - ANCHOR), 0), np.minimum(at + length, n)
-    return at, own[at], hashes.at(start, end) ^ (end - start).astype(np.uint64)
+    least = _least(own, length - ANCHOR + 1)
+    # A region ends where another string is the smallest, or where the first of several equal ones is left behind.
+    start = np.flatnonzero(_changes(least) | np.concatenate([[False], own[:len(least) - 1] == least[:-1]]))
+    end = np.append(start[1:], len(least)) + length - 1
+    return start, end, least[start], hashes.at(start, end) ^ (end - start).astype(np.uint64)
 
 
-def _anchor_table(docs: DataFrame, length: int) -> DataFrame:
+def region_table(docs: DataFrame, length: int) -> DataFrame:
+    """The regions of all texts, and whether a copy is known already.
+
+    Of copies in neighbouring texts only the first keeps its anchor. The others get one of their
+    own, so that a passage that stands in very many texts doesn't bring all its rows together.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, 256):
                 part = batch.slice(first, 256)
-                found = [anchors(t.as_py(), length) for t in part.column("text")]
+                found = [regions(t.as_py(), length) for t in part.column("data")]
                 rows = np.repeat(part.column("row").to_numpy(), [len(x[0]) for x in found])
-                at, own, around = (np.concatenate([x[i] for x in found]) for i in range(3))
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (rows, at.astype(np.int32), own.view(np.int64), around.view(np.int64))],
-                                                 ["row", "at", "anchor", "around"])
+                start, end, anchor, content = (np.concatenate([x[i] for x in found]) for i in range(4))
+                _, kept, of, n = np.unique(content, return_index=True, return_inverse=True, return_counts=True)
+                others = np.ones(len(content), bool)
+                others[kept] = False
+                anchor[others] = (rows[others].view(np.uint64) ^ start[others].astype(np.uint64)) * np.uint64(BASE)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
+                    rows, start.astype(np.int32), end.astype(np.int32), anchor.view(np.int64), content.view(np.int64), n[of] > 1)],
+                    ["row", "start", "end", "anchor", "content", "copied"])
 
-    return docs.mapInArrow(run, "row bigint, at int, anchor bigint, around bigint")
+    return docs.mapInArrow(run, "row bigint, start int, end int, anchor bigint, content bigint, copied boolean")
 
 
-def _cut(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """The surroundings of wanted anchors as bytes, with the place where they start."""
+def _cut(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The wanted regions with their bytes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["anchor", "row", "start", "copied", "data"]
+        names = ["anchor", "kinds", "row", "start", "copied", "data"]
         for batch in batches:
             for first in range(0, batch.num_rows, 256):
                 part = batch.slice(first, 256)
-                out = []
-                for row, text, places in zip(*(part.column(c).to_pylist() for c in ("row", "text", "places"))):
-                    data = text.encode("utf-8", "surrogatepass")
-                    for p in places:
-                        start = max(p["at"] - (length - ANCHOR), 0)
-                        out.append((p["anchor"], row, start, p["copied"], data[start:p["at"] + length]))
+                out = [(p["anchor"], p["kinds"], row, p["start"], p["copied"], data[p["start"]:p["end"]])
+                       for row, data, places in zip(*(part.column(c).to_pylist() for c in ("row", "data", "places"))) for p in places]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (
-                    pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.binary()))], names)
+                    pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.binary()))], names)
 
-    places = wanted.groupBy("row").agg(F.collect_list(F.struct("at", "anchor", "copied")).alias("places"))
-    return docs.join(places, "row").mapInArrow(run, "anchor bigint, row bigint, start int, copied boolean, data binary")
+    places = wanted.groupBy("row").agg(F.collect_list(F.struct("anchor", "kinds", "start", "end", "copied")).alias("places"))
+    return docs.join(places, "row").mapInArrow(run, "anchor bigint, kinds bigint, row bigint, start int, copied boolean, data binary")
 
 
 def repeats_among(parts: list[tuple[int, int, bool, bytes]], length: int) -> list[tuple[int, int, int]]:
@@ -150,42 +166,27 @@ def repeats_among(parts: list[tuple[int, int, bool, bytes]], length: int) -> lis
     sizes = np.array([len(d) for d in data])
     ends = np.cumsum(sizes + 1)
     begins = ends - sizes - 1
-    joined = np.frombuffer(b"\0".join(data) + b"\0", np.uint8)
-    text = joined.astype(np.int64) + 2
+    text = np.frombuffer(b"\0".join(data) + b"\0", np.uint8).astype(np.int64) + 2
     text[ends - 1] = 1
     text[-1] = 0
-    of = np.repeat(np.arange(len(sizes)), sizes + 1)
-    order = suffix_order(text, length)
-    begin = order[order - begins[of[order]] <= sizes[of[order]] - length]
-    # Strings that start with equal windows stand side by side.
-    views = np.lib.stride_tricks.sliding_window_view(joined, length)
-    same = np.empty(len(begin) - 1, bool)
-    for i in range(0, len(same), 4096):
-        j = min(i + 4096, len(same))
-        near = views[begin[i:j + 1]]
-        same[i:j] = (near[1:] == near[:-1]).all(axis=1)
-    run = np.concatenate([[0], np.cumsum(~same)])
-    w = of[begin]
-    row, place, twice = np.array(row)[w], (np.array(start) - begins)[w] + begin, np.array(copied)[w]
-    # One place can be in the surroundings of two anchors; a repeat needs two places.
-    first = np.flatnonzero(np.concatenate([[True], ~same]))
-    elsewhere = (row != row[first][run]) | (place != place[first][run]) | twice
-    repeated = np.bincount(run, weights=elsewhere, minlength=len(first))[run] > 0
-    return _merged(row[repeated & ~twice], place[repeated & ~twice], length)
-
-
-def _merged(row: np.ndarray, place: np.ndarray, length: int) -> list[tuple[int, int, int]]:
-    if not len(row):
+    windows = np.maximum(sizes - length + 1, 0)
+    of = np.repeat(np.arange(len(sizes)), windows)
+    places = np.arange(len(of)) + (begins - np.cumsum(windows) + windows)[of]
+    if not len(places):
         return []
-    order = np.lexsort((place, row))
-    row, place = row[order], place[order]
-    new = np.concatenate([[True], (row[1:] != row[:-1]) | (place[1:] > place[:-1] + length)])
-    begin = np.flatnonzero(new)
-    end = np.concatenate([begin[1:], [len(row)]]) - 1
-    return list(zip(row[begin].tolist(), place[begin].tolist(), (place[end] + length).tolist()))
-
-
-def _sorted_repeats(regions: DataFrame, length: int) -> DataFrame:
+    # Strings that start with equal windows stand side by side.
+    order, new = _sorted_suffixes(text, length, places)
+    found = np.zeros(len(text), bool)
+    found[order[~(new & np.append(new[1:], True))]] = True
+    found = found[places] & ~np.array(copied)[of]
+    of, places = of[found], places[found]
+    first = _changes(of) | (np.diff(places, prepend=0) > length)
+    last = np.append(first[1:], True)[:len(first)]
+    of, shift = of[first], (np.array(start) - begins)[of[first]]
+    return list(zip(np.array(row)[of].tolist(), (places[first] + shift).tolist(), (places[last] + shift + length).tolist()))
+
+
+def _sorted_repeats(cut: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[int, int, bool, bytes]] = []
         size, current = 0, None
@@ -200,7 +201,7 @@ def _sorted_repeats(regions: DataFrame, length: int) -> DataFrame:
         if held:
             yield _spans(repeats_among(held, length))
 
-    return regions.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "row bigint, start int, end int")
+    return cut.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "row bigint, start int, end int")
 
 
 def _spans(found: list[tuple[int, int, int]]) -> pa.RecordBatch:
@@ -208,8 +209,8 @@ def _spans(found: list[tuple[int, int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(row, pa.int64()), pa.array(start, pa.int32()), pa.array(end, pa.int32())], ["row", "start", "end"])
 
 
-def _counted_repeats(regions: DataFrame, length: int) -> DataFrame:
-    """Repeats of anchors with too many different surroundings for one task: equal windows are counted by key."""
+def _counted_repeats(cut: DataFrame, length: int) -> DataFrame:
+    """Repeats of anchors with too many different regions for one task: equal windows are counted by key."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, start, twice, data in zip(*(batch.column(c).to_pylist() for c in ("row", "start", "copied", "data"))):
@@ -217,7 +218,7 @@ def _counted_repeats(regions: DataFrame, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array([row] * len(keys), pa.int64()), pa.array(
                     range(start, start + len(keys)), pa.int32()), pa.array([twice] * len(keys))], ["key", "row", "start", "copied"])
 
-    windows = regions.mapInArrow(run, "key bigint, row bigint, start int, copied boolean")
+    windows = cut.mapInArrow(run, "key bigint, row bigint, start int, copied boolean")
     shared = windows.groupBy("key").agg(F.min("row").alias("r0"), F.max("row").alias("r1"), F.min("start").alias("s0"),
                                         F.max("start").alias("s1"), F.max(F.col("copied").cast("int")).alias("c")).filter("r0 <> r1 or s0 <> s1 or c = 1")
     return windows.filter("not copied").join(shared.select("key"), "key").select(
@@ -231,45 +232,35 @@ def remove_repeats(docs: DataFrame, length: int = 200, most: int = 2048) -> Data
     ``spans`` (start and end of the removed runs) and ``kept`` (the remaining bytes). All
     copies go, the first too; repeats are judged on the whole input and never reach over
     the end of a document. Null texts are empty and shorter texts stay whole. Repeated
-    rows are copies of each other. Anchors with more than ``most`` different surroundings
+    rows are copies of each other. Anchors with more than ``most`` different regions
     are compared by counting instead of sorting. An empty table gives no rows.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    named = docs.withColumn("row", F.xxhash64("doc_id", "text"))
-    found = _anchor_table(named.select("row", "text"), length)
-    twice = found.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
-    members = stage(found.join(twice, "anchor"), "repeated-anchors")
-
-    # One member stands for all with equal surroundings. These are copies unless all are the same place,
-    # as when an anchor occurs twice in a text that is hardly longer than a window.
-    members = members.withColumn("start", F.greatest(F.col("at") - (length - ANCHOR), F.lit(0)))
-    kinds = stage(members.groupBy("anchor", "around").agg(
-        F.min(F.struct("row", "start", "at")).alias("p"), F.max(F.struct("row", "start")).alias("last")).select(
-        "anchor", "around", "p.row", "p.at", (F.struct("p.row", "p.start") != F.col("last")).alias("copied")), "surroundings")
-    copies = members.join(kinds.filter("copied").select("anchor", "around"), ["anchor", "around"])
-    copied = copies.select("row", "start", (F.col("at") + length).alias("end"))
-    rows = named.groupBy("row").agg(F.count("*").alias("n"), F.max(F.octet_length("text")).alias("end"))
-    equal_rows = rows.filter((F.col("n") > 1) & (F.col("end") >= length)).select("row", F.lit(0).alias("start"), "end")
-
-    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("copied").alias("all")).filter("not all")
-    wanted = kinds.join(mixed.select("anchor", "kinds"), "anchor").select("anchor", "row", "at", "kinds", "copied")
-    wanted = stage(wanted, "to-sort")
-    texts = named.select("row", "text")
-    few = _sorted_repeats(_cut(texts, wanted.filter(F.col("kinds") <= most), length), length)
-    many = _counted_repeats(_cut(texts, wanted.filter(F.col("kinds") > most), length), length)
-    spans = stage(copied.unionByName(equal_rows).unionByName(few).unionByName(many), "spans")
-    return _without(named, _joined_spans(spans))
-
-
-def _joined_spans(spans: DataFrame) -> DataFrame:
-    """Per row the sorted runs that its spans cover; touching spans are one run."""
-    def add(runs: Column, s: Column) -> Column:
-        last = F.element_at(runs, -1)
-        grown = F.concat(F.slice(runs, 1, F.size(runs) - 1), F.array(F.struct(last["start"].alias("start"), F.greatest(last["end"], s["end"]).alias("end"))))
-        return F.when((F.size(runs) > 0) & (F.get(runs, F.size(runs) - 1)["end"] >= s["start"]), grown).otherwise(F.concat(runs, F.array(s)))
-
-    listed = spans.groupBy("row").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    return listed.select("row", F.aggregate("spans", F.array().cast("array<struct<start:int,end:int>>"), add).alias("spans"))
+    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("data"))
+    named = docs.withColumn("row", F.xxhash64("doc_id", "data"))
+    texts = named.select("row", "data")
+
+    # Of equal regions, which are copies of each other, the first stands for all among the others of its anchor.
+    near = Window.partitionBy("anchor").orderBy("content")
+    found = region_table(texts, length).withColumn("before", F.lag("content").over(near)).withColumn("after", F.lead("content").over(near))
+    first, last = (F.coalesce(F.col(c) != F.col("content"), F.lit(True)) for c in ("before", "after"))
+    found = found.filter("copied or before is not null or after is not null").select(
+        "anchor", "row", "start", "end", first.alias("first"), (F.col("copied") | ~(first & last)).alias("copied"))
+    alike = Window.partitionBy("anchor")
+    found = found.withColumn("kinds", F.count_if("first").over(alike)).withColumn("mixed", ~F.min("copied").over(alike))
+    found = stage(found, "repeated-anchors")
+    copied = found.filter("copied").select("row", "start", "end")
+    cut = stage(_cut(texts, found.filter("first and mixed and kinds > 1")), "to-sort")
+    few = _sorted_repeats(cut.filter(F.col("kinds") <= most), length)
+    many = _counted_repeats(cut.filter(F.col("kinds") > most), length)
+    return _without(named, stage(copied.unionByName(few).unionByName(many), "spans"))
+
+
+def _joined(spans: np.ndarray) -> list[tuple[int, int]]:
+    """The runs that spans cover. A span is one number, its start in the upper half; touching spans are one run."""
+    spans = np.sort(spans)
+    start, end = spans >> 32, np.maximum.accumulate(spans & 0xFFFFFFFF)
+    new = np.flatnonzero(start[1:] > end[:-1])
+    return list(zip([int(start[0]), *start[new + 1].tolist()], [*end[new].tolist(), int(end[-1])]))
 
 
 def _without(named: DataFrame, spans: DataFrame) -> DataFrame:
@@ -277,13 +268,16 @@ def _without(named: DataFrame, spans: DataFrame) -> DataFrame:
         schema = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
                             ("kept", pa.binary())])
         for batch in batches:
-            out = []
-            for doc_id, text, spans_ in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "spans"))):
-                data = text.encode("utf-8", "surrogatepass")
-                runs = [{"start": s["start"], "end": min(s["end"], len(data))} for s in spans_ or ()]
-                edges = [0, *(x for s in runs for x in (s["start"], s["end"])), len(data)]
-                out.append({"doc_id": doc_id, "n_bytes": len(data), "spans": runs, "kept": b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))})
-            yield pa.RecordBatch.from_pylist(out, schema)
-
-    return named.join(spans, "row", "left").select("doc_id", "text", "spans").mapInArrow(
+            for first in range(0, batch.num_rows, 256):
+                out = []
+                part = batch.slice(first, 256)
+                for doc_id, data, found in zip(part.column("doc_id").to_pylist(), part.column("data").to_pylist(), part.column("spans")):
+                    runs = _joined(found.values.to_numpy()) if found.is_valid else []
+                    edges = [0, *(x for r in runs for x in r), len(data)]
+                    out.append({"doc_id": doc_id, "n_bytes": len(data), "spans": [{"start": a, "end": b} for a, b in runs],
+                                "kept": b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))})
+                yield pa.RecordBatch.from_pylist(out, schema)
+
+    span = F.shiftleft(F.col("start").cast("bigint"), 32) + F.col("end")
+    return named.join(spans.groupBy("row").agg(F.collect_set(span).alias("spans")), "row", "left").select("doc_id", "data", "spans").mapInArrow(
         run, "doc_id bigint, n_bytes bigint, spans array<struct<start:int,end:int>>, kept binary")

@@ -15,7 +15,7 @@ from qaforge.llm.line_dedup import _probe_keys, banded_distance, repeated_lines,
 from qaforge.llm.mixing import mix_sources
 from qaforge.llm.quality_rules import apply_quality_rules, binomial_tail
 from qaforge.llm.simhash_dedup import fingerprint, simhash_groups
-from qaforge.llm.suffix_dedup import remove_repeats, repeats_among, suffix_order
+from qaforge.llm.suffix_dedup import region_table, regions, remove_repeats, repeats_among, suffix_order
 from qaforge.llm.toxicity import score_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, count long"
@@ -274,6 +274,23 @@ def test_long_strings_are_sorted_in_reasonable_time():
     assert time.process_time() - begun < 1.5
 
 
+def test_each_window_is_compared_in_one_region_only():
+    for text in (words(3, 400).encode(), b"ab" * 300, words(4, 9).encode() * 12, b"x" * 200):
+        start, end, anchor, _ = regions(text, 200)
+        assert [p for a, b in zip(start, end) for p in range(a, b - 199)] == list(range(len(text) - 199))
+        of = {}
+        for a, b, key in zip(start.tolist(), end.tolist(), anchor.tolist()):
+            assert all(of.setdefault(text[p:p + 200], key) == key for p in range(a, b - 199))
+
+
+def test_passage_in_very_many_texts_does_not_gather_in_one_group(spark):
+    passage = words(5, 60)
+    docs = spark.range(0, 2000, 1, 2).select(F.col("id").alias("row"), F.concat(F.lit(passage), F.col("id").cast("string")).cast("binary").alias("data"))
+    found = region_table(docs, 200)
+    assert found.filter("copied").count() >= 2000
+    assert found.filter("copied").groupBy("anchor").count().agg(F.max("count")).first()[0] <= 20
+
+
 @pytest.mark.parametrize("most", [2048, 1])
 def test_repeated_strings_against_brute_force(spark, most):
     shared = words(1, 60)
